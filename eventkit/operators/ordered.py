@@ -52,3 +52,74 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return (joined.withColumn(out, F.col(tmp_loc) + F.col(tmp_off))
             .drop(tmp_b, tmp_v, tmp_loc, tmp_off, "_rs_kb",
                   *[f"_rs_k{i}" for i in range(len(keys))]))
+
+
+def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       bucket: Column, preceding: int) -> DataFrame:
+    """Salt ``keys`` with ``bucket`` and copy in the rows a bounded frame needs.
+
+    Returns the rows of ``df`` with ``_b`` (the bucket) and ``_carry`` false,
+    plus, for every non-empty bucket, copies of the ``preceding`` rows of the
+    same key that come just before the bucket, with ``_carry`` true and ``_b``
+    set to the bucket that needs them.  A window partitioned by
+    (*keys, ``_b``) with a frame of at most ``preceding`` rows back then gives
+    the same values as the unsalted window on the non-carry rows.
+    """
+    keys = list(keys)
+    base = df.withColumn("_b", bucket)
+    w_desc = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).desc() for c in order])
+    tails = (base.withColumn("_tn", F.row_number().over(w_desc))
+             .where(F.col("_tn") <= preceding))
+    counts = tails.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_tc"))
+    w_keys = Window.partitionBy(*keys).orderBy("_b")
+    starts = counts.withColumn(
+        "_m", F.coalesce(F.sum("_tc").over(w_keys.rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0)).cast("long"))
+    # Number tail rows 0.. along the key's order: bucket start index plus rank in bucket.
+    tails_idx = (tails.join(starts.select(*keys, "_b", "_m", "_tc"), on=[*keys, "_b"])
+                 .withColumn("_idx", F.col("_m") + F.col("_tc") - F.col("_tn"))
+                 .drop("_m", "_tc", "_tn"))
+    wanted = (starts.where(F.col("_m") > 0)
+              .select(*keys, F.col("_b").alias("_nb"),
+                      F.explode(F.sequence(F.greatest(F.col("_m") - preceding, F.lit(0)),
+                                           F.col("_m") - 1)).alias("_idx")))
+    carried = (tails_idx.join(wanted, on=[*keys, "_idx"])
+               .withColumn("_b", F.col("_nb")).drop("_nb", "_idx")
+               .withColumn("_carry", F.lit(True)))
+    own = base.withColumn("_carry", F.lit(False))
+    return own.unionByName(carried.select(*own.columns))
+
+
+def with_trailing_rows(df: DataFrame, keys: Sequence[str], ts: str, span_seconds: float,
+                       bucket_seconds: int) -> DataFrame:
+    """Salt ``keys`` with a time bucket and copy in the rows a trailing time frame needs.
+
+    A row is copied (``_carry`` true) into the next bucket when it lies within
+    ``span_seconds`` of that bucket's start.  With ``bucket_seconds >=
+    span_seconds`` a range frame of ``span`` back, partitioned by
+    (*keys, ``_b``), then sees every row it would see unsalted.
+    """
+    if bucket_seconds < span_seconds:
+        raise ValueError("bucket must be at least as wide as the trailing span")
+    width = bucket_seconds * 1_000_000
+    span = int(round(span_seconds * 1_000_000))
+    us = F.unix_micros(F.col(ts))
+    base = df.withColumn("_b", F.floor(us / F.lit(width)).cast("long"))
+    own = base.withColumn("_carry", F.lit(False))
+    carried = (base.where(us >= (F.col("_b") + 1) * F.lit(width) - F.lit(span))
+               .withColumn("_b", F.col("_b") + 1).withColumn("_carry", F.lit(True)))
+    return own.unionByName(carried)
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
+                  bucket: Column, prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<col>`` for each of ``cols``: the value on the key's previous row.
+
+    Salted by ``bucket`` (monotone along ``order``) with
+    :func:`with_previous_rows`, so a key with many rows spreads over tasks.
+    """
+    salted = with_previous_rows(df, keys, order, bucket, 1)
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    for c in cols:
+        salted = salted.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    return salted.where(~F.col("_carry")).drop("_b", "_carry")

@@ -7,10 +7,12 @@ src_partition, then src_offset, which is a total order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkit.operators import patterns
+from eventkit.operators.ordered import (running_sum, time_bucket, with_previous_rows,
+                                        with_trailing_rows)
 from eventkit.session import utc_session
 from eventkit.sources.tables import sensor_records
 
@@ -73,3 +75,180 @@ def hot_streak_repeating_alerts(spark: SparkSession, base_dir: str,
     alerts = patterns.hot_streak_repeating(readings, "device_id", "reading_ts", SENSOR_TIES,
                                            F.col("temperature") >= HOT_AT, limit)
     return alerts.select(*ALERT_COLUMNS)
+
+
+def threshold_alert_messages(spark: SparkSession, base_dir: str,
+                             threshold: float = 26) -> DataFrame:
+    """An alert message for every reading at or above ``threshold``."""
+    utc_session(spark)
+    alerts = patterns.threshold_alert(sensor_records(spark, base_dir), "temperature",
+                                      "device_id", threshold)
+    return alerts.select("device_id", "reading_ts", "src_partition", "src_offset", "message")
+
+
+THRESHOLD_ALERT_MESSAGES_SQL = """
+SELECT DISTINCT device_id, reading_ts, src_partition, src_offset,
+       'Temperature Rise Detected: ' || temperature || ' on machine name: ' || device_id AS message
+FROM sensor_readings WHERE temperature >= 26
+"""
+
+
+def device_daily_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and UTC day: count, first and last time of once-per-streak alerts."""
+    alerts = hot_streak_once_alerts(spark, base_dir)
+    return (alerts.groupBy("device_id", F.to_date("reading_ts").alias("alert_day"))
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.min("reading_ts").alias("first_alert_ts"),
+                 F.max("reading_ts").alias("last_alert_ts")))
+
+
+DEVICE_DAILY_ALERT_SUMMARY_SQL = f"""
+SELECT device_id, CAST(reading_ts AS DATE) AS alert_day, COUNT(*) AS alerts,
+       MIN(reading_ts) AS first_alert_ts, MAX(reading_ts) AS last_alert_ts
+FROM ({HOT_STREAK_ONCE_ALERTS_SQL}) a GROUP BY 1, 2
+"""
+
+
+def device_window_summary(spark: SparkSession, base_dir: str, size: str = "3 seconds") -> DataFrame:
+    """Per device and event-time tumbling window: readings, first and last time."""
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir)
+    return (recs.groupBy("device_id", F.window("reading_ts", size).alias("w"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.min("reading_ts").alias("first_ts"), F.max("reading_ts").alias("last_ts"))
+            .select("device_id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "readings", "first_ts", "last_ts"))
+
+
+DEVICE_WINDOW_SUMMARY_SQL = """
+SELECT device_id,
+       make_timestamp((epoch_us(reading_ts) // 3000000) * 3000000) AS window_start,
+       make_timestamp((epoch_us(reading_ts) // 3000000) * 3000000 + 3000000) AS window_end,
+       COUNT(*) AS readings, MIN(reading_ts) AS first_ts, MAX(reading_ts) AS last_ts
+FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY 1, 2, 3
+"""
+
+
+def device_arrival_window_avg(spark: SparkSession, base_dir: str,
+                              size: str = "20 seconds") -> DataFrame:
+    """Average temperature per device over tumbling windows of arrival time."""
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir).where(F.col("temperature").isNotNull())
+    return (recs.groupBy("device_id", F.window("arrival_ts", size).alias("w"))
+            .agg(F.count("temperature").alias("readings"),
+                 F.avg("temperature").alias("avg_temperature"))
+            .select("device_id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "readings", "avg_temperature"))
+
+
+DEVICE_ARRIVAL_WINDOW_AVG_SQL = """
+SELECT device_id,
+       make_timestamp((epoch_us(arrival_ts) // 20000000) * 20000000) AS window_start,
+       make_timestamp((epoch_us(arrival_ts) // 20000000) * 20000000 + 20000000) AS window_end,
+       COUNT(temperature) AS readings, AVG(temperature) AS avg_temperature
+FROM (SELECT DISTINCT * FROM sensor_readings) WHERE temperature IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def device_rolling_max(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
+    """Max temperature over each reading and the device's ``preceding`` earlier readings.
+
+    The device is salted with 10-minute buckets; each bucket receives copies
+    of the readings just before it, so a busy device spreads over many tasks.
+    """
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir).select(
+        "device_id", "reading_ts", "src_partition", "src_offset", "temperature")
+    order = ["reading_ts", "src_partition", "src_offset"]
+    salted = with_previous_rows(recs, ["device_id"], order,
+                                time_bucket(F.col("reading_ts")), preceding)
+    w = (Window.partitionBy("device_id", "_b").orderBy(*order)
+         .rowsBetween(-preceding, Window.currentRow))
+    return (salted.withColumn("rolling_max", F.max("temperature").over(w))
+            .where(~F.col("_carry"))
+            .select("device_id", "reading_ts", "src_partition", "src_offset", "temperature",
+                    "rolling_max"))
+
+
+DEVICE_ROLLING_MAX_SQL = """
+SELECT device_id, reading_ts, src_partition, src_offset, temperature,
+       MAX(temperature) OVER (PARTITION BY device_id ORDER BY reading_ts, src_partition, src_offset
+                              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_max
+FROM (SELECT DISTINCT * FROM sensor_readings)
+"""
+
+
+def trailing_minute_stats(spark: SparkSession, base_dir: str, span_seconds: int = 60) -> DataFrame:
+    """Count and max temperature over the device's readings in the trailing ``span``.
+
+    Range frame on event time, salted by time buckets as wide as ``span``
+    (at least a minute); each bucket receives copies of the readings within
+    ``span`` before it.
+    """
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir).select(
+        "device_id", "reading_ts", "src_partition", "src_offset", "temperature")
+    bucket = max(600, int(span_seconds))
+    salted = with_trailing_rows(recs, ["device_id"], "reading_ts", span_seconds, bucket)
+    span_us = int(span_seconds * 1_000_000)
+    w = (Window.partitionBy("device_id", "_b").orderBy(F.unix_micros("reading_ts"))
+         .rangeBetween(-span_us, 0))
+    return (salted.withColumn("readings", F.count(F.lit(1)).over(w))
+            .withColumn("max_temp", F.max("temperature").over(w))
+            .where(~F.col("_carry"))
+            .select("device_id", "src_partition", "src_offset", "reading_ts", "readings",
+                    "max_temp"))
+
+
+TRAILING_MINUTE_STATS_SQL = """
+SELECT device_id, src_partition, src_offset, reading_ts,
+       COUNT(*) OVER w AS readings, MAX(temperature) OVER w AS max_temp
+FROM (SELECT DISTINCT * FROM sensor_readings)
+WINDOW w AS (PARTITION BY device_id ORDER BY reading_ts
+             RANGE BETWEEN INTERVAL 60 SECOND PRECEDING AND CURRENT ROW)
+"""
+
+
+def running_sums_rows_and_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running temperature sums per device, by rows and by range (time ties share a value)."""
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir).select(
+        "device_id", "src_partition", "src_offset", "reading_ts", "temperature")
+    order = [F.col("reading_ts"), F.col("src_partition"), F.col("src_offset")]
+    by_rows = running_sum(recs, ["device_id"], order, F.coalesce("temperature", F.lit(0)),
+                          "sum_rows", time_bucket(F.col("reading_ts")))
+    # The range form: the total of all readings with time <= this time is the
+    # rows sum at the last reading of the same time.
+    w_tie = Window.partitionBy("device_id", "reading_ts")
+    last_of_tie = F.max_by("sum_rows", F.struct("src_partition", "src_offset")).over(w_tie)
+    return (by_rows.withColumn("sum_range", last_of_tie)
+            .select("device_id", "src_partition", "src_offset", "reading_ts",
+                    F.col("sum_rows").cast("long").alias("sum_rows"),
+                    F.col("sum_range").cast("long").alias("sum_range")))
+
+
+RUNNING_SUMS_ROWS_AND_RANGE_SQL = """
+SELECT device_id, src_partition, src_offset, reading_ts,
+       COALESCE(SUM(temperature) OVER (PARTITION BY device_id
+           ORDER BY reading_ts, src_partition, src_offset
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS sum_rows,
+       COALESCE(SUM(temperature) OVER (PARTITION BY device_id ORDER BY reading_ts
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS sum_range
+FROM (SELECT DISTINCT * FROM sensor_readings)
+"""
+
+
+def integer_avg_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average temperature per device with truncating integer division; 0 with no values."""
+    from eventkit.operators.aggregates import integer_avg
+    utc_session(spark)
+    return integer_avg(sensor_records(spark, base_dir), ["device_id"], "temperature",
+                       count_name="readings", sum_name="temp_sum", avg_name="avg_temp")
+
+
+INTEGER_AVG_TEMPERATURE_SQL = """
+SELECT device_id, COUNT(temperature) AS readings, COALESCE(SUM(temperature), 0) AS temp_sum,
+       CASE WHEN COUNT(temperature) = 0 THEN 0
+            ELSE trunc(SUM(temperature) / COUNT(temperature))::BIGINT END AS avg_temp
+FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY device_id
+"""

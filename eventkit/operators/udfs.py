@@ -63,4 +63,5 @@ def top2(df: DataFrame, keys: Sequence[str], col: str, pad: bool = True) -> Data
 
 def repeat_rows(df: DataFrame, n: int = 2) -> DataFrame:
     """Every row ``n`` times, with ``copy`` 1..n."""
-    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n))).cast("int"))
+    return (df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n))))
+            .withColumn("copy", F.col("copy").cast("int")))

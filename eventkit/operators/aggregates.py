@@ -123,3 +123,11 @@ def dedup_first(df: DataFrame, key: str, order: Sequence[str], ts: str,
     return folded.select(key, F.posexplode("_kept").alias("_pos", "_r")).select(
         key, *[F.col(f"_r.{c}").alias(c) for c in others],
         (F.col("_pos") + 1).cast("int").alias("copy_no"))
+
+
+def word_count(df: DataFrame, col: str, pattern: str, lower: bool = True,
+               word: str = "word", count: str = "occurrences") -> DataFrame:
+    """Split ``col`` on ``pattern`` (optionally lower-cased first), drop empty tokens, count."""
+    text = F.lower(F.col(col)) if lower else F.col(col)
+    tokens = df.where(F.col(col).isNotNull()).select(F.explode(F.split(text, pattern)).alias(word))
+    return tokens.where(F.col(word) != "").groupBy(word).agg(F.count(F.lit(1)).alias(count))

@@ -299,8 +299,8 @@ def salary_first_match_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = java_split(F.col("payload"), ",")
     entries = (msgs.select("kpartition", "koffset", parts.alias("_p"))
                .where(F.size("_p") >= 2)
-               .select("kpartition", "koffset", F.col("_p")[0].alias("name"),
-                       F.col("_p")[1].alias("_m"))
+               .select("kpartition", "koffset", F.get("_p", 0).alias("name"),
+                       F.get("_p", 1).alias("_m"))
                .where(F.col("_m").rlike("^[+-]?[0-9]+$"))
                .withColumn("months", F.col("_m").try_cast("int"))
                .where(F.col("months").isNotNull()))

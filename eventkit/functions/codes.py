@@ -7,6 +7,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LEVEL_LABELS = {"1": "等级1", "2": "等级2", "3": "等级3"}  # status code -> level label
+UNKNOWN_LABEL = "未知"  # label of every other code
+
 
 def map_codes(code: Column, mapping: dict[str, str], default: str | None = None) -> Column:
     """The label of ``code`` in ``mapping``; ``default`` for other codes and null."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventkit.functions.codes import LEVEL_LABELS as STATUS_LABELS
+from eventkit.functions.codes import UNKNOWN_LABEL, map_codes
 from eventkit.functions.times import instant_to_wall, millis_path, seconds_path, wall_to_instant
 from eventkit.operators import aggregates, joins
 from eventkit.operators.ordered import running_sum
@@ -302,13 +304,10 @@ SELECT w AS word, COUNT(*) AS occurrences FROM (
 """
 
 
-STATUS_LABELS = {"1": "等级1", "2": "等级2", "3": "等级3"}  # star code -> level label
-UNKNOWN_LABEL = "未知"
 
 
 def status_code_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Star codes 1 to 3 mapped to level labels, everything else to the unknown label."""
-    from eventkit.functions.codes import map_codes
     utc_session(spark)
     reviews = read_table(spark, base_dir, "order_reviews").select("review_id", "stars")
     label = map_codes(F.col("stars").cast("string"), STATUS_LABELS, UNKNOWN_LABEL)
@@ -384,3 +383,16 @@ SELECT COUNT(*) AS uv, SUM(pv) AS pv, MAX(mx) AS max_no, COALESCE(MIN(mn), 1.0)
 FROM (SELECT user_id, COUNT(*) AS pv, MAX(amount) AS mx, MIN(amount) AS mn
       FROM goods_orders GROUP BY user_id)
 """
+
+
+def register_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the library's SQL functions for the session and use them by name in SQL."""
+    from eventkit.functions.registry import register_functions
+    utc_session(spark)
+    register_functions(spark, temporary=True)
+    read_table(spark, base_dir, "order_reviews").createOrReplaceTempView("order_reviews_v")
+    return spark.sql("""
+        SELECT r.review_id, r.stars, status_label(CAST(r.stars AS STRING)) AS label,
+               java_mod(r.review_id, 7) AS bucket, w.word, w.length
+        FROM order_reviews_v r, LATERAL split_words(r.review_text, '[^A-Za-z0-9_]+') w
+    """)

@@ -14,12 +14,10 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from eventkit.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=8, app_name="eventkit-tests")
+    root = tempfile.mkdtemp(prefix="eventkit-tests-")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="eventkit-tests",
+                            spark__checkpoint__dir=root)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="eventkit-tests-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
     yield session
     session.stop()
 

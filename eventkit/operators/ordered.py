@@ -25,33 +25,52 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def _safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add null-free copies of the key columns (value or a constant, plus a null flag).
+
+    Joins and windows on these plain columns keep the hash partitioning of the
+    first shuffle, so later joins on the same keys move only the small side.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType.simpleString()
+        df = (df.withColumn(f"_sk{i}", F.coalesce(F.col(k), F.lit(0).cast(dtype)))
+              .withColumn(f"_sn{i}", F.col(k).isNull()))
+        cols += [f"_sk{i}", f"_sn{i}"]
+    return df, cols
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                value: Column, out: str, bucket: Column,
+                value: Column, out: str, bucket: Column | str,
                 inclusive: bool = True) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` along ``order``.
 
-    ``bucket`` must not decrease along ``order`` within a key (a time bucket
-    of the leading order column).  ``inclusive`` counts the current row.
+    ``bucket`` (a column, or the name of an existing column) must not
+    decrease along ``order`` within a key, such as a time bucket of the
+    leading order column.  The rows are shuffled once, by (keys, bucket), for
+    the local sums; bucket totals are a partial aggregate of the input (one
+    row per key and bucket crosses the network), get a prefix over buckets,
+    and are joined back to the rows without moving them again.
+    ``inclusive`` counts the current row.
     """
-    keys = list(keys)
-    tmp_b, tmp_v, tmp_loc, tmp_tot, tmp_off = "_rs_b", "_rs_v", "_rs_loc", "_rs_tot", "_rs_off"
-    base = df.withColumn(tmp_b, bucket).withColumn(tmp_v, value)
+    if isinstance(bucket, str):
+        b, base = bucket, df
+    else:
+        b, base = "_rs_b", df.withColumn("_rs_b", bucket)
+    base, sk = _safe_keys(base.withColumn("_rs_v", value), keys)
     frame_end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*keys, tmp_b).orderBy(*order)
+    w_local = (Window.partitionBy(*sk, b).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = base.withColumn(tmp_loc, F.coalesce(F.sum(tmp_v).over(w_local), F.lit(0)))
-    totals = base.groupBy(*keys, tmp_b).agg(F.coalesce(F.sum(tmp_v), F.lit(0)).alias(tmp_tot))
-    w_prev = Window.partitionBy(*keys).orderBy(tmp_b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, tmp_b,
-                            F.coalesce(F.sum(tmp_tot).over(w_prev), F.lit(0)).alias(tmp_off))
-    renamed = offsets.select(*[F.col(k).alias(f"_rs_k{i}") for i, k in enumerate(keys)],
-                             F.col(tmp_b).alias("_rs_kb"), tmp_off)
-    cond = [local[k].eqNullSafe(renamed[f"_rs_k{i}"]) for i, k in enumerate(keys)]
-    cond.append(local[tmp_b] == renamed["_rs_kb"])
-    joined = local.join(renamed, on=cond, how="inner")
-    return (joined.withColumn(out, F.col(tmp_loc) + F.col(tmp_off))
-            .drop(tmp_b, tmp_v, tmp_loc, tmp_off, "_rs_kb",
-                  *[f"_rs_k{i}" for i in range(len(keys))]))
+    local = base.withColumn("_rs_loc", F.coalesce(F.sum("_rs_v").over(w_local), F.lit(0)))
+    # Bucket totals straight from the input: a map-side partial aggregate.
+    totals = base.groupBy(*sk, b).agg(F.coalesce(F.sum("_rs_v"), F.lit(0)).alias("_rs_tot"))
+    w_prev = Window.partitionBy(*sk).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*sk, b, F.coalesce(F.sum("_rs_tot").over(w_prev), F.lit(0))
+                            .alias("_rs_off"))
+    result = (local.join(offsets, on=[*sk, b], how="inner")
+              .withColumn(out, F.col("_rs_loc") + F.col("_rs_off"))
+              .drop("_rs_v", "_rs_loc", "_rs_off", *sk))
+    return result if isinstance(bucket, str) else result.drop(b)
 
 
 def with_previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -112,14 +131,32 @@ def with_trailing_rows(df: DataFrame, keys: Sequence[str], ts: str, span_seconds
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                  bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  bucket: Column | str, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the value on the key's previous row.
 
-    Salted by ``bucket`` (monotone along ``order``) with
-    :func:`with_previous_rows`, so a key with many rows spreads over tasks.
+    The rows are shuffled once, by (keys, bucket), and ``lag`` runs inside each
+    bucket.  Only the first row of a bucket lacks its predecessor; it comes
+    from a per-bucket summary (the last row of each bucket, one row per key
+    and bucket, a partial aggregate of the input) shifted by one bucket and
+    joined back without moving the rows again.  ``bucket`` must not decrease
+    along ``order``.
     """
-    salted = with_previous_rows(df, keys, order, bucket, 1)
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    if isinstance(bucket, str):
+        b, base = bucket, df
+    else:
+        b, base = "_pv_b", df.withColumn("_pv_b", bucket)
+    base, sk = _safe_keys(base, keys)
+    w = Window.partitionBy(*sk, b).orderBy(*order)
+    local = base.withColumn("_pv_rn", F.row_number().over(w))
+    for c in cols:
+        local = local.withColumn(f"_pv_{c}", F.lag(c).over(w))
+    last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(o) for o in order]))
+    ends = base.groupBy(*sk, b).agg(last.alias("_pv_last"))
+    w_b = Window.partitionBy(*sk).orderBy(b)
+    carry = ends.select(*sk, b, F.lag("_pv_last").over(w_b).alias("_pv_carry"))
+    out = local.join(carry, on=[*sk, b], how="inner")
     for c in cols:
-        salted = salted.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    return salted.where(~F.col("_carry")).drop("_b", "_carry")
+        out = out.withColumn(f"{prefix}{c}", F.when(F.col("_pv_rn") == 1, F.col(f"_pv_carry.{c}"))
+                             .otherwise(F.col(f"_pv_{c}")))
+    out = out.drop("_pv_rn", "_pv_carry", *[f"_pv_{c}" for c in cols], *sk)
+    return out if isinstance(bucket, str) else out.drop(b)

@@ -300,7 +300,12 @@ FROM f
 
 
 def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400) -> DataFrame:
-    """Running count of a user's views of a page, restarting after ``ttl`` without a view."""
+    """Running count of a user's views of a page, restarting after ``ttl`` without a view.
+
+    Restarts come from the previous view (salted by hour), islands are a
+    salted running count of restarts, and the count is the position inside
+    the island.
+    """
     ev = (_events(spark, base_dir).where(F.col("user_id").isNotNull())
           .select("user_id", "page", "event_id", "action_ts"))
     keys = ["user_id", "page"]
@@ -309,20 +314,13 @@ def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400)
     restart = (F.col("prev_action_ts").isNull() |
                (F.unix_micros("action_ts") - F.unix_micros("prev_action_ts")
                 > F.lit(ttl_seconds * 1_000_000)))
-    marked = prev.withColumn("_restart", F.when(restart, 1).otherwise(0)).withColumn("_one", F.lit(1))
+    marked = prev.withColumn("_restart", F.when(restart, 1).otherwise(0))
     order = [F.col("action_ts"), F.col("event_id")]
-    numbered = running_sum(marked, keys, order, F.col("_one"), "_pos",
-                           time_bucket(F.col("action_ts"), 3600))
-    islands = running_sum(numbered, keys, order, F.col("_restart"), "_island",
+    islands = running_sum(marked, keys, order, F.col("_restart"), "_island",
                           time_bucket(F.col("action_ts"), 3600))
-    starts = (islands.groupBy(*keys, "_island").agg(F.min("_pos").alias("_start"))
-              .select(F.col("user_id").alias("_u"), F.col("page").alias("_p"),
-                      F.col("_island").alias("_i"), "_start"))
-    joined = islands.join(starts, on=[F.col("user_id") == F.col("_u"),
-                                      F.col("page").eqNullSafe(F.col("_p")),
-                                      F.col("_island") == F.col("_i")])
-    return joined.select("user_id", "page", "event_id", "action_ts",
-                         (F.col("_pos") - F.col("_start") + 1).cast("long").alias("running_count"))
+    w = Window.partitionBy("user_id", "page", "_island").orderBy(*order)
+    return islands.select("user_id", "page", "event_id", "action_ts",
+                          F.row_number().over(w).cast("long").alias("running_count"))
 
 
 COUNT_WITH_TTL_SQL = """

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventkit.operators.ordered import running_sum, time_bucket
+from eventkit.operators.ordered import running_sums, time_bucket
 
 ADDS = ("+I", "+U")
 REMOVES = ("-U", "-D")
@@ -19,10 +19,8 @@ def running_totals_changelog(df: DataFrame, key: str, order: Sequence[Column], t
     """Count and total per key as a changelog: '+I' after the first row, then
     '-U' (previous state) and '+U' (new state) for each later row, with ``seq``.
     """
-    base = df.withColumn("_one", F.lit(1))
-    counted = running_sum(base, [key], order, F.col("_one"), "seq", time_bucket(F.col(ts)))
-    totaled = running_sum(counted, [key], order, F.col(amount), "_total",
-                          time_bucket(F.col(ts)))
+    totaled = running_sums(df, [key], order, {"seq": F.lit(1), "_total": F.col(amount)},
+                           time_bucket(F.col(ts)))
     dtype = "decimal(17,2)"
     after = F.struct(F.col("seq").cast("long").alias("payments"),
                      F.col("_total").cast(dtype).alias("total_amount"))

@@ -42,7 +42,7 @@ def _safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 value: Column, out: str, bucket: Column | str,
-                inclusive: bool = True) -> DataFrame:
+                inclusive: bool = True, agg: str = "sum") -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` along ``order``.
 
     ``bucket`` (a column, or the name of an existing column) must not
@@ -51,25 +51,46 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     the local sums; bucket totals are a partial aggregate of the input (one
     row per key and bucket crosses the network), get a prefix over buckets,
     and are joined back to the rows without moving them again.
-    ``inclusive`` counts the current row.
+    ``inclusive`` counts the current row.  With ``agg="max"`` it is a running
+    maximum instead (null until a value is seen).  With no keys the whole
+    input is one sequence; it is still split by bucket, and only the bucket
+    table (one row per bucket) is ordered in one place.
     """
+    return running_sums(df, keys, order, {out: value}, bucket, inclusive, agg)
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                 values: dict[str, Column], bucket: Column | str, inclusive: bool = True,
+                 agg: str = "sum") -> DataFrame:
+    """Several running aggregates of the same kind in one pass (see ``running_sum``)."""
     if isinstance(bucket, str):
         b, base = bucket, df
     else:
         b, base = "_rs_b", df.withColumn("_rs_b", bucket)
-    base, sk = _safe_keys(base.withColumn("_rs_v", value), keys)
+    names = list(values)
+    for i, n in enumerate(names):
+        base = base.withColumn(f"_rs_v{i}", values[n])
+    base, sk = _safe_keys(base, keys)
+    fn = {"sum": F.sum, "max": F.max}[agg]
+    zero = F.lit(0) if agg == "sum" else F.lit(None)
     frame_end = Window.currentRow if inclusive else -1
     w_local = (Window.partitionBy(*sk, b).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = base.withColumn("_rs_loc", F.coalesce(F.sum("_rs_v").over(w_local), F.lit(0)))
+    local = base
+    for i in range(len(names)):
+        local = local.withColumn(f"_rs_l{i}", F.coalesce(fn(f"_rs_v{i}").over(w_local), zero))
     # Bucket totals straight from the input: a map-side partial aggregate.
-    totals = base.groupBy(*sk, b).agg(F.coalesce(F.sum("_rs_v"), F.lit(0)).alias("_rs_tot"))
-    w_prev = Window.partitionBy(*sk).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*sk, b, F.coalesce(F.sum("_rs_tot").over(w_prev), F.lit(0))
-                            .alias("_rs_off"))
-    result = (local.join(offsets, on=[*sk, b], how="inner")
-              .withColumn(out, F.col("_rs_loc") + F.col("_rs_off"))
-              .drop("_rs_v", "_rs_loc", "_rs_off", *sk))
+    totals = base.groupBy(*sk, b).agg(*[F.coalesce(fn(f"_rs_v{i}"), zero).alias(f"_rs_t{i}")
+                                        for i in range(len(names))])
+    w_prev = (Window.partitionBy(*sk) if sk else Window).orderBy(b).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*sk, b, *[F.coalesce(fn(f"_rs_t{i}").over(w_prev), zero)
+                                      .alias(f"_rs_o{i}") for i in range(len(names))])
+    result = local.join(offsets, on=[*sk, b], how="inner")
+    for i, n in enumerate(names):
+        lo, off = F.col(f"_rs_l{i}"), F.col(f"_rs_o{i}")
+        result = result.withColumn(n, lo + off if agg == "sum" else F.greatest(lo, off))
+    result = result.drop(*sk, *[f"_rs_{x}{i}" for x in "vlo" for i in range(len(names))])
     return result if isinstance(bucket, str) else result.drop(b)
 
 

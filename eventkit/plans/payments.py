@@ -344,3 +344,38 @@ SELECT trim(currency) AS currency, COUNT(*) AS updates, MIN(rate) AS min_rate,
        MAX(rate) AS max_rate, MAX(rate_time) AS last_time
 FROM currency_rates WHERE rate IS NOT NULL GROUP BY 1
 """
+
+
+def payment_amount_casts(spark: SparkSession, base_dir: str, m: int = 7) -> DataFrame:
+    """Cents, remainder with the dividend's sign, text forms and a narrowing decimal cast."""
+    pay = _payments(spark, base_dir)
+    cents = (F.col("t_amount") * 100).cast("bigint")
+    return pay.select("t_id", "t_amount", cents.alias("cents"), (cents % F.lit(m)).alias("rem"),
+                      F.col("t_amount").cast("string").alias("amount_text"),
+                      F.col("t_amount").try_cast("decimal(5,2)").alias("amount_5_2"),
+                      F.date_format("t_time", "yyyy-MM-dd HH:mm:ss.SSS").alias("time_text"))
+
+
+PAYMENT_AMOUNT_CASTS_SQL = """
+SELECT t_id, t_amount, CAST(t_amount * 100 AS BIGINT) AS cents,
+       CAST(t_amount * 100 AS BIGINT) % 7 AS rem, CAST(t_amount AS VARCHAR) AS amount_text,
+       TRY_CAST(t_amount AS DECIMAL(5,2)) AS amount_5_2,
+       strftime(t_time, '%Y-%m-%d %H:%M:%S.%g') AS time_text
+FROM payments
+"""
+
+
+def shopper_pages_by_key(spark: SparkSession, base_dir: str, city: str | None = None,
+                         after: int | None = None, size: int = 100) -> DataFrame:
+    """One key-ordered page of shoppers (of a city) after a key, with ``has_next``."""
+    from eventkit.operators.ordering import page_by_key
+    shop = _shoppers(spark, base_dir).select("customer_id", "name", "city")
+    if city is not None:
+        shop = shop.where(F.lower(F.trim("city")) == city.strip().lower())
+    return page_by_key(shop, "customer_id", after, size)
+
+
+SHOPPER_PAGES_BY_KEY_SQL = """
+SELECT customer_id, name, city, (SELECT COUNT(*) FROM shoppers) > 100 AS has_next
+FROM shoppers ORDER BY customer_id LIMIT 100
+"""

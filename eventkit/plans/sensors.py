@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkit.operators import patterns
-from eventkit.operators.ordered import (running_sum, time_bucket, with_previous_rows,
-                                        with_trailing_rows)
+from eventkit.operators.ordered import (running_sum, running_sums, time_bucket,
+                                        with_previous_rows, with_trailing_rows)
 from eventkit.session import utc_session
 from eventkit.sources.tables import sensor_records
 
@@ -252,3 +252,112 @@ SELECT device_id, COUNT(temperature) AS readings, COALESCE(SUM(temperature), 0)
             ELSE trunc(SUM(temperature) / COUNT(temperature))::BIGINT END AS avg_temp
 FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY device_id
 """
+
+
+def early_fire_every_n_rows(spark: SparkSession, base_dir: str, size_seconds: int = 20,
+                            every: int = 11) -> DataFrame:
+    """Un-keyed windows of the feed: running temperature sum at every n-th record and at the end.
+
+    The window is the key of a salted running sum (one-second buckets), so a
+    busy window spreads over many tasks; window totals are partial aggregates.
+    """
+    utc_session(spark)
+    size_us = size_seconds * 1_000_000
+    recs = sensor_records(spark, base_dir).select(
+        "reading_ts", "src_partition", "src_offset", "temperature").withColumn(
+        "_ws", F.floor(F.unix_micros("reading_ts") / F.lit(size_us)).cast("long"))
+    order = [F.col("reading_ts"), F.col("src_partition"), F.col("src_offset")]
+    bucket = time_bucket(F.col("reading_ts"), 1)
+    summed = running_sums(recs, ["_ws"], order,
+                          {"_rn": F.lit(1), "_sum": F.coalesce("temperature", F.lit(0))}, bucket)
+    ends = recs.groupBy("_ws").agg(F.count(F.lit(1)).alias("_n"),
+                                   F.coalesce(F.sum("temperature"), F.lit(0)).alias("_total"))
+    fired = (summed.join(ends, "_ws")
+             .where((F.col("_rn") % every == 0) & (F.col("_rn") != F.col("_n")))
+             .select("_ws", F.col("_rn").alias("fired_at_row"), F.col("_sum").alias("running_sum"),
+                     F.lit(False).alias("is_final")))
+    final = ends.select("_ws", F.col("_n").alias("fired_at_row"),
+                        F.col("_total").alias("running_sum"), F.lit(True).alias("is_final"))
+    out = fired.unionByName(final)
+    return out.select(F.timestamp_micros(F.col("_ws") * size_us).alias("window_start"),
+                      F.timestamp_micros((F.col("_ws") + 1) * size_us).alias("window_end"),
+                      F.col("fired_at_row").cast("long"), F.col("running_sum").cast("long"),
+                      "is_final")
+
+
+EARLY_FIRE_EVERY_N_ROWS_SQL = """
+WITH r AS (SELECT *, epoch_us(reading_ts) // 20000000 AS w FROM (SELECT DISTINCT * FROM sensor_readings)),
+n AS (SELECT w, ROW_NUMBER() OVER o AS rn, SUM(COALESCE(temperature, 0)) OVER (o ROWS UNBOUNDED PRECEDING) AS s,
+             COUNT(*) OVER (PARTITION BY w) AS cnt
+      FROM r WINDOW o AS (PARTITION BY w ORDER BY reading_ts, src_partition, src_offset))
+SELECT make_timestamp(w * 20000000) AS window_start, make_timestamp((w + 1) * 20000000) AS window_end,
+       rn AS fired_at_row, s AS running_sum, rn = cnt AS is_final
+FROM n WHERE rn % 11 = 0 OR rn = cnt
+"""
+
+
+def idle_device_window_counts(spark: SparkSession, base_dir: str,
+                              size: str = "1 minute") -> DataFrame:
+    """Per device and one-minute event-time window, the number of records."""
+    utc_session(spark)
+    return (sensor_records(spark, base_dir).groupBy("device_id", F.window("reading_ts", size)
+                                                    .alias("w"))
+            .agg(F.count(F.lit(1)).alias("readings"))
+            .select("device_id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "readings"))
+
+
+IDLE_DEVICE_WINDOW_COUNTS_SQL = """
+SELECT device_id, date_trunc('minute', reading_ts) AS window_start,
+       date_trunc('minute', reading_ts) + INTERVAL 1 MINUTE AS window_end, COUNT(*) AS readings
+FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY 1, 2, 3
+"""
+
+
+def late_reading_report(spark: SparkSession, base_dir: str, delay_seconds: float = 0) -> DataFrame:
+    """Per UTC day: readings, readings behind the watermark on arrival, and the largest lag.
+
+    The watermark before a record is the greatest event time among records
+    that arrived earlier, minus ``delay``: an exclusive running maximum over
+    the whole feed in arrival order, computed per one-minute arrival bucket
+    and combined through a per-bucket table.
+    """
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir).select("reading_ts", "arrival_ts", "src_partition",
+                                                  "src_offset")
+    order = [F.col("arrival_ts"), F.col("src_partition"), F.col("src_offset")]
+    seen = running_sum(recs, [], order, F.unix_micros("reading_ts"), "_max_before",
+                       time_bucket(F.col("arrival_ts"), 60), inclusive=False, agg="max")
+    wm = F.col("_max_before") - F.lit(int(delay_seconds * 1_000_000))
+    behind = wm - F.unix_micros("reading_ts")
+    late = F.col("_max_before").isNotNull() & (behind > 0)
+    return (seen.groupBy(F.to_date("reading_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(late, 1)).alias("late"),
+                 F.max(F.when(late, F.floor(behind / 1000))).cast("long").alias("max_behind_ms")))
+
+
+LATE_READING_REPORT_SQL = """
+WITH r AS (SELECT *, MAX(epoch_us(reading_ts)) OVER (ORDER BY arrival_ts, src_partition, src_offset
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+           FROM (SELECT DISTINCT * FROM sensor_readings))
+SELECT CAST(reading_ts AS DATE) AS day, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE epoch_us(reading_ts) < wm) AS late,
+       MAX((wm - epoch_us(reading_ts)) // 1000) FILTER (WHERE epoch_us(reading_ts) < wm)
+         AS max_behind_ms
+FROM r GROUP BY 1
+"""
+
+
+def partition_by_parity(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
+    """Records placed in the partition chosen by the rule device_id mod n (no rehashing)."""
+    from eventkit.operators.transforms import partition_by_rule
+    utc_session(spark)
+    recs = sensor_records(spark, base_dir).select("device_id", "src_partition", "src_offset")
+    return partition_by_rule(recs, F.pmod(F.col("device_id"), F.lit(n)), n)
+
+
+PARTITION_BY_PARITY_SQL = """
+SELECT DISTINCT device_id, src_partition, src_offset, CAST(device_id % 2 AS INTEGER) AS part_no
+FROM sensor_readings
+"""

@@ -12,8 +12,12 @@ CASES = [
     (sensors.device_daily_alert_summary, sensors.DEVICE_DAILY_ALERT_SUMMARY_SQL),
     (sensors.device_rolling_max, sensors.DEVICE_ROLLING_MAX_SQL),
     (sensors.device_window_summary, sensors.DEVICE_WINDOW_SUMMARY_SQL),
+    (sensors.early_fire_every_n_rows, sensors.EARLY_FIRE_EVERY_N_ROWS_SQL),
     (sensors.hot_streak_once_alerts, sensors.HOT_STREAK_ONCE_ALERTS_SQL),
+    (sensors.idle_device_window_counts, sensors.IDLE_DEVICE_WINDOW_COUNTS_SQL),
     (sensors.integer_avg_temperature, sensors.INTEGER_AVG_TEMPERATURE_SQL),
+    (sensors.late_reading_report, sensors.LATE_READING_REPORT_SQL),
+    (sensors.partition_by_parity, sensors.PARTITION_BY_PARITY_SQL),
     (sensors.running_sums_rows_and_range, sensors.RUNNING_SUMS_ROWS_AND_RANGE_SQL),
     (sensors.threshold_alert_messages, sensors.THRESHOLD_ALERT_MESSAGES_SQL),
     (sensors.trailing_minute_stats, sensors.TRAILING_MINUTE_STATS_SQL),
@@ -41,10 +45,12 @@ CASES = [
     (payments.large_payments_with_names, payments.LARGE_PAYMENTS_WITH_NAMES_SQL),
     (payments.materialize_changelog, payments.MATERIALIZE_CHANGELOG_SQL),
     (payments.paying_shoppers, payments.PAYING_SHOPPERS_SQL),
+    (payments.payment_amount_casts, payments.PAYMENT_AMOUNT_CASTS_SQL),
     (payments.rate_snapshot_as_of, payments.RATE_SNAPSHOT_AS_OF_SQL),
     (payments.repeat_rows_twice, payments.REPEAT_ROWS_TWICE_SQL),
     (payments.salary_first_match_lookup, payments.SALARY_FIRST_MATCH_LOOKUP_SQL),
     (payments.shopper_name_parts, payments.SHOPPER_NAME_PARTS_SQL),
+    (payments.shopper_pages_by_key, payments.SHOPPER_PAGES_BY_KEY_SQL),
     (payments.signup_plus_999_days, payments.SIGNUP_PLUS_999_DAYS_SQL),
     (payments.upsert_latest_payment, payments.UPSERT_LATEST_PAYMENT_SQL),
     (orders.area_order_stats, orders.AREA_ORDER_STATS_SQL),

@@ -121,3 +121,9 @@ def test_once_matches_sql(spark, small_dir):
     got = spark_rows(sensors.hot_streak_once_alerts(spark, small_dir))
     want = duck_rows(duck(small_dir), sensors.HOT_STREAK_ONCE_ALERTS_SQL)
     assert_same(got, want)
+
+
+def test_parity_rows_sit_in_their_partition(spark, small_dir):
+    df = sensors.partition_by_parity(spark, small_dir)
+    wrong = df.where(F.spark_partition_id() != F.col("part_no")).count()
+    assert df.rdd.getNumPartitions() == 2 and wrong == 0

@@ -26,11 +26,14 @@ def write_time_buckets(df: DataFrame, path: str, ts: str, pattern: str = "yyyy-M
                        bucket_col: str = "bucket") -> None:
     """One output folder per time bucket (``ts`` formatted with ``pattern``).
 
-    Rows are clustered by bucket before the write so each task writes few
-    files; the bucket column becomes the folder name.
+    Rows are range-partitioned by (bucket, time) before the write: each task
+    writes files for one or two buckets, and a busy bucket is spread over as
+    many tasks as its size needs instead of landing in one.  The bucket
+    column becomes the folder name.
     """
     out = df.withColumn(bucket_col, F.date_format(F.col(ts), pattern))
-    out.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
+    (out.repartitionByRange(bucket_col, ts).write.mode("errorifexists")
+     .partitionBy(bucket_col).parquet(path))
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

@@ -74,3 +74,29 @@ def session_early_firing(spark: SparkSession, source: str) -> DataFrame:
     """3 min gap sessions with partial counts every minute of event time and a final count."""
     return _run_stateful(spark, source, lambda ev: lateness.session_early_firing(
         ev, "user_id", "action_ts", unique="event_id"), "session-early")
+
+
+SENSOR_SCHEMA = ("device_id BIGINT, reading_ts TIMESTAMP, temperature BIGINT, arrival_ts TIMESTAMP, "
+                 "src_partition INT, src_offset BIGINT")
+
+
+def hot_alert_stream(spark: SparkSession, source: str, alerts_out: str, events_out: str,
+                     checkpoint_root: str, kind: str = "once", limit: float = 2.0,
+                     delay: str = "4 hours", max_files: int = 1) -> None:
+    """Run the sensor feed in ``source`` through a hot-reading matcher as two streams.
+
+    Alerts go to ``alerts_out``; the deduplicated readings go to
+    ``events_out``.  Both commit with their checkpoints under
+    ``checkpoint_root``, so running the job again after a stop resumes
+    without lost or repeated rows.
+    """
+    from eventkit.streaming.patterns import stream_hot_alerts
+    utc_session(spark)
+    feed = read_stream(spark, source, SENSOR_SCHEMA, max_files)
+    alerts = stream_hot_alerts(feed, kind, limit, delay=delay)
+    events = (feed.withWatermark("reading_ts", delay)
+              .dropDuplicates(["src_partition", "src_offset", "reading_ts"]))
+    q1 = write_files(alerts, alerts_out, f"{checkpoint_root}/alerts")
+    q2 = write_files(events, events_out, f"{checkpoint_root}/events")
+    run(q1)
+    run(q2)

@@ -90,3 +90,42 @@ def test_sql_functions_by_name(spark):
     assert [(w.word, w.length) for w in words] == [("a", 1), ("bb", 2)]
     register_functions(spark, temporary=False)
     assert spark.sql("SELECT status_label('1') x").first().x == "等级1"
+
+
+def _arrival_chunks(spark, base, chunks=5):
+    """sensor_readings split into files by arrival time, plus a far-future reading per
+    device (made up for the test) that moves the watermark past every real reading."""
+    src = tempfile.mkdtemp(prefix="sensor-stream-") + "/s"
+    df = read_table(spark, base, "sensor_readings")
+    lo, hi = df.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    step = (hi - lo) / chunks
+    for i in range(chunks):
+        cond = F.col("arrival_ts") >= F.lit(lo + step * i)
+        if i < chunks - 1:
+            cond = cond & (F.col("arrival_ts") < F.lit(lo + step * (i + 1)))
+        df.where(cond).coalesce(1).write.mode("append").parquet(src)
+    far = dt.datetime(2030, 1, 1)
+    sentinel = (df.select("device_id").distinct()
+                .select("device_id", F.lit(far).alias("reading_ts"), F.lit(0).cast("long")
+                        .alias("temperature"), F.lit(far).alias("arrival_ts"),
+                        F.lit(-1).alias("src_partition"), F.lit(-1).cast("long")
+                        .alias("src_offset")))
+    sentinel.coalesce(1).write.mode("append").parquet(src)
+    return src
+
+
+def test_stream_matchers_equal_batch(spark, small_dir):
+    from eventkit.plans import sensors
+    src = _arrival_chunks(spark, small_dir)
+    batch = {"once": sensors.hot_streak_once_alerts, "again": sensors.hot_again_alerts,
+             "repeat": sensors.hot_streak_repeating_alerts}
+    for kind, job in batch.items():
+        root = tempfile.mkdtemp(prefix=f"alerts-{kind}-")
+        streams.hot_alert_stream(spark, src, root + "/a", root + "/e", root + "/c", kind)
+        streams.hot_alert_stream(spark, src, root + "/a", root + "/e", root + "/c", kind)
+        got = spark_rows(spark.read.parquet(root + "/a").select(
+            "device_id", "reading_ts", "temperature", "src_partition", "src_offset",
+            "first_hot_ts"))
+        assert_same(got, spark_rows(job(spark, small_dir)))
+        events = spark.read.parquet(root + "/e").where("src_partition >= 0")
+        assert events.count() == read_table(spark, small_dir, "sensor_readings").distinct().count()

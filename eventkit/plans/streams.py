@@ -100,3 +100,42 @@ def hot_alert_stream(spark: SparkSession, source: str, alerts_out: str, events_o
     q2 = write_files(events, events_out, f"{checkpoint_root}/events")
     run(q1)
     run(q2)
+
+
+PAYMENTS_SCHEMA = "t_id BIGINT, t_time TIMESTAMP, t_customer_id BIGINT, t_amount DECIMAL(7,2)"
+SHOPPERS_SCHEMA = "customer_id BIGINT, name STRING, city STRING, signup_ts TIMESTAMP"
+
+
+def dedup_join_stream(spark: SparkSession, payments_src: str, shoppers_src: str, out: str,
+                      checkpoint: str, horizon: str | None = None) -> None:
+    """Distinct payments joined to shoppers, both read as streams; append-only output.
+
+    Without ``horizon`` the distinct and join state keep every key (the
+    semantics of an unbounded changelog join); with it, both are bounded by a
+    watermark on transaction time.
+    """
+    utc_session(spark)
+    pay = read_stream(spark, payments_src, PAYMENTS_SCHEMA, 1)
+    shop = read_stream(spark, shoppers_src, SHOPPERS_SCHEMA, 1)
+    if horizon:
+        pay = pay.withWatermark("t_time", horizon)
+    pay = pay.dropDuplicates(["t_id", "t_time", "t_customer_id", "t_amount"])
+    joined = pay.join(shop, pay["t_customer_id"] == shop["customer_id"], "inner").select(
+        "t_id", F.col("name").alias("c_name"),
+        F.col("t_amount").try_cast("decimal(5,2)").alias("t_amount"))
+    run(write_files(joined, out, checkpoint))
+
+
+def session_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                   gap: str = "3 minutes", delay: str = "6 hours") -> None:
+    """Gap sessions per user from a watermarked stream, each emitted once when it closes."""
+    utc_session(spark)
+    ev = (read_stream(spark, source, ACTION_LOG_SCHEMA, 1).where(F.col("user_id").isNotNull())
+          .withWatermark("action_ts", delay).dropDuplicates(["event_id", "action_ts"]))
+    sessions = (ev.groupBy("user_id", F.session_window("action_ts", gap).alias("s"))
+                .agg(F.min("action_ts").alias("session_start"),
+                     F.max("action_ts").alias("last_event_ts"),
+                     F.count(F.lit(1)).alias("events"))
+                .select("user_id", "session_start", "last_event_ts",
+                        F.col("s.end").alias("session_end"), "events"))
+    run(write_files(sessions, out, checkpoint))

@@ -129,3 +129,35 @@ def test_stream_matchers_equal_batch(spark, small_dir):
         assert_same(got, spark_rows(job(spark, small_dir)))
         events = spark.read.parquet(root + "/e").where("src_partition >= 0")
         assert events.count() == read_table(spark, small_dir, "sensor_readings").distinct().count()
+
+
+def test_dedup_join_stream_equals_batch(spark, small_dir):
+    from eventkit.plans import payments
+    root = tempfile.mkdtemp(prefix="djoin-")
+    pay = read_table(spark, small_dir, "payments")
+    cut = F.lit("2026-03-09 00:00:00").cast("timestamp")
+    pay.where(F.col("t_time") < cut).write.parquet(root + "/p")
+    pay.where(F.col("t_time") >= cut).write.mode("append").parquet(root + "/p")
+    read_table(spark, small_dir, "shoppers").write.parquet(root + "/s")
+    for _ in range(2):
+        streams.dedup_join_stream(spark, root + "/p", root + "/s", root + "/o", root + "/c")
+    got = spark_rows(spark.read.parquet(root + "/o"))
+    assert_same(got, spark_rows(payments.dedup_join_payments(spark, small_dir)))
+
+
+def test_session_stream_equals_batch(spark, small_dir):
+    from eventkit.plans import actions
+    root = tempfile.mkdtemp(prefix="sess-")
+    ev = read_table(spark, small_dir, "action_log")
+    lo, hi = ev.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    mid = lo + (hi - lo) / 2
+    ev.where(F.col("arrival_ts") < F.lit(mid)).coalesce(1).write.parquet(root + "/i")
+    ev.where(F.col("arrival_ts") >= F.lit(mid)).coalesce(1).write.mode("append").parquet(root + "/i")
+    far = dt.datetime(2030, 1, 1)
+    # one made-up far-future event that closes every real session
+    spark.createDataFrame([(-1, -1, "a", "/", "x", far, far)],
+                          streams.ACTION_LOG_SCHEMA).write.mode("append").parquet(root + "/i")
+    streams.session_stream(spark, root + "/i", root + "/o", root + "/c")
+    got = spark_rows(spark.read.parquet(root + "/o").where("user_id >= 0").select(
+        "user_id", "session_start", "last_event_ts", "session_end", "events"))
+    assert_same(got, spark_rows(actions.user_sessions(spark, small_dir)))

@@ -57,3 +57,31 @@ def tag_lines(df: DataFrame, line: str, host: str | None, app: str | None,
     parts = [F.coalesce(F.lit(v).cast("string"), F.lit(unset)) for v in (host, app, file)]
     return df.where(F.col(line).isNotNull()).withColumn(
         "tagged", F.concat_ws("|", *parts, F.col(line)))
+
+
+def project(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Select computed columns by name: renames, arithmetic, constants."""
+    return df.select(*[e.alias(name) for name, e in exprs.items()])
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows satisfying ``predicate`` (a column or SQL text); pushed to the scan when possible."""
+    return df.where(predicate)
+
+
+def compose_views(spark, views: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register DataFrames as temporary views and run SQL (CTEs, derived tables) over them."""
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def split_stream(df: DataFrame, routes: dict[str, Column], default: str) -> dict[str, DataFrame]:
+    """One DataFrame per route (first matching condition wins), plus ``default``.
+
+    Each output is a filter on the routed input, so writing them in one pass
+    means caching or writing the routed input once and partitioning by route.
+    """
+    routed = route(df, None, routes, default)
+    names = [*routes, default]
+    return {n: routed.where(F.col("route") == n) for n in names}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,3 +66,34 @@ def repeat_rows(df: DataFrame, n: int = 2) -> DataFrame:
     """Every row ``n`` times, with ``copy`` 1..n."""
     return (df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n))))
             .withColumn("copy", F.col("copy").cast("int")))
+
+
+def scalar_udf(fn, return_type: str, **params):
+    """A vectorized one-column function: ``fn(series, **params)`` per Arrow batch.
+
+    Constructor-style parameters are bound once and shipped with the function.
+    Register it for SQL with ``spark.udf.register(name, scalar_udf(...))``.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf(return_type)
+    def apply(col: pd.Series) -> pd.Series:
+        return fn(col, **params)
+
+    return apply
+
+
+def integer_avg_udf():
+    """Truncating average as a grouped pandas aggregate, for use in ``groupBy().agg``."""
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("long")
+    def avg(v: pd.Series) -> int:
+        v = v.dropna()
+        if len(v) == 0:
+            return 0
+        total = int(v.sum())
+        q = abs(total) // len(v)
+        return q if total >= 0 else -q
+
+    return avg

@@ -163,3 +163,23 @@ def test_json_paths_against_python(spark, odd_dir):
         assert r.tags == walk(doc, ["ext", "tags"])
         want = [walk(doc, p.split(".")) for p in messages.DEFAULT_PATHS]
         assert multi[(kp, ko)] == want
+
+
+def test_user_style_functions(spark):
+    from eventkit.operators import transforms, udfs
+    # small made-up rows for the test, with a null and a negative total
+    df = spark.createDataFrame([(1, 5), (1, -12), (2, None), (3, 7), (3, 8)], "k long, v long")
+    scaled = udfs.scalar_udf(lambda s, factor: s * factor, "long", factor=3)
+    assert [r.x for r in df.select(scaled("v").alias("x")).orderBy("k", "x").collect()] == \
+        [-36, 15, None, 21, 24]
+    avg = udfs.integer_avg_udf()
+    got = {r.k: r.a for r in df.groupBy("k").agg(avg("v").alias("a")).collect()}
+    assert got == {1: -3, 2: 0, 3: 7}
+    routes = transforms.split_stream(df, {"small": F.col("v") < 6}, "other")
+    assert routes["small"].count() == 2 and routes["other"].count() == 3
+    out = transforms.compose_views(spark, {"t": df}, "WITH s AS (SELECT k, v FROM t) "
+                                   "SELECT COUNT(*) n FROM s WHERE v IS NOT NULL")
+    assert out.first().n == 4
+    top = udfs.top2(df, ["k"], "v")
+    assert sorted(tuple(r) for r in top.collect()) == [
+        (1, 1, 5), (1, 2, -12), (3, 1, 8), (3, 2, 7)]

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def drop_redeliveries(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per record identity; copies are identical rows by contract."""
+    """One row per record identity; the copies of a record are identical rows."""
     return df.dropDuplicates(keys)
 
 

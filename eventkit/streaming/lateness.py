@@ -53,7 +53,7 @@ def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_
     """Tumbling counts per key that fire at the watermark and again for each late row.
 
     ``fired_rows_total`` adds the window's whole count at every firing, so a
-    window that fires twice contributes twice (the reference behaviour).
+    window that fires twice contributes twice (it totals fired rows, not distinct rows).
     """
     size, lateness = size_s * MS, lateness_s * MS
     shift = lateness + size

@@ -1,4 +1,4 @@
-"""Scalar functions and the jobs built on them, checked against plain-Python references."""
+"""Scalar functions and the jobs built on them, checked against plain-Python versions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Message decoders, changelogs, cells, graphs and file jobs against plain-Python references."""
+"""Message decoders, changelogs, cells, graphs and file jobs against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -116,7 +116,7 @@ def test_error_lines_messages(spark, odd_dir):
     assert sorted(got) == sorted(want)
 
 
-def _cdc_reference(base):
+def _cdc_expected(base):
     rows = []
     for kp, ko, p in _topic(base, "products_binlog"):
         try:
@@ -147,7 +147,7 @@ def _cdc_reference(base):
 
 
 def test_cdc_changelog_and_mirror(spark, odd_dir):
-    want = _cdc_reference(odd_dir)
+    want = _cdc_expected(odd_dir)
     got = [tuple(r) for r in messages.products_cdc_changelog(spark, odd_dir).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     state = {}

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job that has an SQL statement of its result gives the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -56,7 +56,7 @@ def test_scenarios(spark, kind, temps, limit, want):
 
 
 def _brute(rows, limit_us, kind):
-    """Row-by-row reference scan of one device's ordered (key, us, hot, row) list."""
+    """Row-by-row scan of one device's ordered (key, us, hot, row) list."""
     out = []
     start = None
     prev_cool = False

@@ -167,8 +167,23 @@ def _sequential_matches(df: DataFrame, key: str, ts: str, ties: Sequence[str], h
 
 
 def hot_again(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
-              limit_seconds: float = 2.0) -> DataFrame:
-    """Chained matches over all hot readings of a key; cool readings are ignored."""
+              limit_seconds: float = 2.0, chunk_seconds: int | None = 3600,
+              max_rows_per_scan: int = 5_000_000) -> DataFrame:
+    """Chained matches over all hot readings of a key; cool readings are ignored.
+
+    The busiest key's hot-reading count is measured first (one small
+    aggregate).  Up to ``max_rows_per_scan`` it runs as one ordered scan per
+    key; beyond it, or with ``max_rows_per_scan=0``, the scan is split by
+    time chunks of ``chunk_seconds`` (see ``hot_again_by_chunks``), which
+    gives the same rows and keeps a dominant key parallel.
+    """
+    if chunk_seconds and max_rows_per_scan > 0:
+        busiest = (df.where(hot).groupBy(key).count()
+                   .agg(F.max("count").alias("m")).first().m) or 0
+        if busiest <= max_rows_per_scan:
+            chunk_seconds = None
+    if chunk_seconds:
+        return hot_again_by_chunks(df, key, ts, ties, hot, limit_seconds, chunk_seconds)
     return _sequential_matches(df, key, ts, ties, hot, limit_seconds, per_run=False,
                                bucket_seconds=600)
 
@@ -178,3 +193,161 @@ def hot_streak_repeating(df: DataFrame, key: str, ts: str, ties: Sequence[str],
     """Chained matches within runs of consecutive hot readings; a cool one cancels."""
     return _sequential_matches(df, key, ts, ties, hot, limit_seconds, per_run=True,
                                bucket_seconds=bucket_seconds)
+
+
+def _chain_ends(times: np.ndarray, limit_us: int) -> tuple[np.ndarray, list, list]:
+    """For every entry index e of a chunk, where the chain started at e ends.
+
+    Returns the completion index of an attempt started at each index, and for
+    each entry e in 0..n the end state: kind 0 (idle) or 1 (an attempt open
+    since time t).
+    """
+    n = len(times)
+    comp = np.maximum(np.searchsorted(times, times + limit_us, side="left"),
+                      np.arange(1, n + 1))
+    kind = [0] * (n + 1)
+    t_end = [0] * (n + 1)
+    for e in range(n - 1, -1, -1):
+        j = int(comp[e])
+        if j >= n:
+            kind[e], t_end[e] = 1, int(times[e])
+        else:
+            kind[e], t_end[e] = kind[j + 1], t_end[j + 1]
+    return comp, kind, t_end
+
+
+def _chunk_batches(batches: Iterator[pd.DataFrame], keys: list[str]
+                   ) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Sorted Arrow batches regrouped so that no chunk is split across frames.
+
+    Yields (frame, chunk starts, chunk ends).  The last chunk of a batch is
+    held back and prepended to the next one, so memory holds one batch plus
+    one chunk, and per-chunk work is index arithmetic on numpy arrays.
+    """
+    carry = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        else:
+            pdf = pdf.reset_index(drop=True)
+        kc = pdf[keys].to_numpy()
+        change = np.r_[True, (kc[1:] != kc[:-1]).any(axis=1)]
+        starts = np.flatnonzero(change)
+        ends = np.r_[starts[1:], len(pdf)]
+        carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
+        if len(starts) > 1:
+            yield pdf.iloc[:starts[-1]], starts[:-1], ends[:-1]
+    if carry is not None:
+        yield carry, np.array([0]), np.array([len(carry)])
+
+
+def hot_again_by_chunks(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
+                        limit_seconds: float = 2.0, chunk_seconds: int = 600) -> DataFrame:
+    """``hot_again`` split by (key, time chunk), exact, for keys with very many readings.
+
+    The matcher has no reset point: an attempt open at a chunk boundary
+    changes the whole chunk.  But an attempt carried in from an earlier chunk
+    can only complete among the readings in the chunk's first ``limit`` (a
+    chunk is at least ``limit`` wide), so a chunk has few possible entries.
+
+    1. Per chunk, the chain from every possible entry is summarized (its end
+       state), in one pass over the chunk's sorted readings.
+    2. Per key, the chunk summaries (one small row per chunk) are composed in
+       time order, giving each chunk its actual entry and carried attempt.
+    3. Per chunk, the chain is replayed from that entry and completions are
+       emitted.
+    """
+    limit_us = _interval_micros(limit_seconds)
+    width_us = max(chunk_seconds * 1_000_000, limit_us, 1)
+    cols = df.columns
+    rows = (df.withColumn("_hot", hot).where(F.col("_hot")).drop("_hot")
+            .withColumn("_us", F.unix_micros(F.col(ts)))
+            .withColumn("_c", F.floor(F.col("_us") / F.lit(width_us)).cast("long")))
+    order = [key, "_c", "_us", *ties]
+    key_type = df.schema[key].dataType
+    summary_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("_c", T.LongType()),
+        T.StructField("idle_kind", T.IntegerType()), T.StructField("idle_t", T.LongType()),
+        T.StructField("head_ts", T.ArrayType(T.LongType())),
+        T.StructField("head_kind", T.ArrayType(T.IntegerType())),
+        T.StructField("head_t", T.ArrayType(T.LongType()))])
+    plan_schema = T.StructType([
+        T.StructField(key, key_type), T.StructField("_c", T.LongType()),
+        T.StructField("entry", T.IntegerType()), T.StructField("done_at", T.IntegerType()),
+        T.StructField("carried", T.LongType())])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, starts, ends in _chunk_batches(batches, [key, "_c"]):
+            us = frame["_us"].to_numpy(dtype=np.int64)
+            ks, cs = frame[key].to_numpy(), frame["_c"].to_numpy()
+            out = []
+            for s0, e0 in zip(starts, ends):
+                t = us[s0:e0]
+                c = int(cs[s0])
+                _, kind, t_end = _chain_ends(t, limit_us)
+                h = min(int(np.searchsorted(t, c * width_us + limit_us, side="left")), len(t) - 1)
+                out.append((ks[s0], c, kind[0], t_end[0], t[:h + 1].tolist(), kind[1:h + 2],
+                            t_end[1:h + 2]))
+            yield pd.DataFrame(out, columns=summary_schema.fieldNames())
+
+    summaries = (rows.repartition(key, "_c").sortWithinPartitions(*order)
+                 .mapInPandas(summarize, summary_schema))
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_c")
+        open_t = None
+        out = []
+        for k, c, ik, it, head_ts, head_kind, head_t in zip(
+                pdf[key], pdf["_c"], pdf["idle_kind"], pdf["idle_t"], pdf["head_ts"],
+                pdf["head_kind"], pdf["head_t"]):
+            if open_t is None:
+                out.append((k, c, 0, -1, None))
+                open_t = int(it) if ik == 1 else None
+                continue
+            j = int(np.searchsorted(np.asarray(head_ts, dtype=np.int64), open_t + limit_us,
+                                    side="left"))
+            if j >= len(head_ts):
+                out.append((k, c, -1, -1, None))
+                continue
+            out.append((k, c, j + 1, j, open_t))
+            open_t = int(head_t[j]) if head_kind[j] == 1 else None
+        return pd.DataFrame(out, columns=plan_schema.fieldNames())
+
+    plans = summaries.groupBy(key).applyInPandas(compose, plan_schema)
+    out_schema = _scan_schema(df)
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, starts, ends in _chunk_batches(batches, [key, "_c"]):
+            us = frame["_us"].to_numpy(dtype=np.int64)
+            entries = frame["entry"].to_numpy()
+            dones = frame["done_at"].to_numpy()
+            carried = frame["carried"].to_numpy()
+            picks, firsts = [], []
+            for s0, e0 in zip(starts, ends):
+                t = us[s0:e0]
+                entry, done_at = int(entries[s0]), int(dones[s0])
+                if done_at >= 0:
+                    picks.append(s0 + done_at)
+                    firsts.append(int(carried[s0]))
+                if entry < 0:
+                    continue
+                n = len(t)
+                i = entry
+                while i < n:
+                    j = max(int(np.searchsorted(t, t[i] + limit_us, side="left")), i + 1)
+                    if j >= n:
+                        break
+                    picks.append(s0 + j)
+                    firsts.append(int(t[i]))
+                    i = j + 1
+            if picks:
+                res = frame.iloc[picks][cols].copy()
+                res["first_hot_ts"] = pd.to_datetime(np.array(firsts, dtype="int64"),
+                                                     unit="us", utc=True)
+                yield res
+
+    with_plan = rows.join(plans, [key, "_c"])
+    return (with_plan.repartition(key, "_c").sortWithinPartitions(*order)
+            .mapInPandas(replay, out_schema))

@@ -127,3 +127,16 @@ def test_parity_rows_sit_in_their_partition(spark, small_dir):
     df = sensors.partition_by_parity(spark, small_dir)
     wrong = df.where(F.spark_partition_id() != F.col("part_no")).count()
     assert df.rdd.getNumPartitions() == 2 and wrong == 0
+
+
+@pytest.mark.parametrize("chunk", [3600, 2])
+def test_chunked_chain_equals_row_scan(spark, odd_dir, chunk):
+    readings = (sensors.sensor_records(spark, odd_dir).where(F.col("temperature").isNotNull())
+                .select("device_id", "reading_ts", "temperature", "src_partition", "src_offset"))
+    hot = F.col("temperature") >= 50
+    ties = ["src_partition", "src_offset"]
+    split = patterns.hot_again(readings, "device_id", "reading_ts", ties, hot, 2.0, chunk, 0)
+    whole = patterns.hot_again(readings, "device_id", "reading_ts", ties, hot, 2.0, None)
+    cols = sensors.ALERT_COLUMNS
+    assert_same(spark_rows(split.select(*cols)), spark_rows(whole.select(*cols)))
+    assert split.count() > 0

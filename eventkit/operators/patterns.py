@@ -189,10 +189,33 @@ def hot_again(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column
 
 
 def hot_streak_repeating(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
-                         limit_seconds: float = 2.0, bucket_seconds: int = 600) -> DataFrame:
-    """Chained matches within runs of consecutive hot readings; a cool one cancels."""
-    return _sequential_matches(df, key, ts, ties, hot, limit_seconds, per_run=True,
-                               bucket_seconds=bucket_seconds)
+                         limit_seconds: float = 2.0, bucket_seconds: int = 600,
+                         chunk_seconds: int | None = 3600,
+                         max_rows_per_scan: int = 5_000_000) -> DataFrame:
+    """Chained matches within runs of consecutive hot readings; a cool one cancels.
+
+    Runs are numbered with a salted running count of cool readings, and each
+    (key, run) is scanned on its own.  When the longest run exceeds
+    ``max_rows_per_scan`` readings, runs are split by time chunks exactly as
+    in ``hot_again_by_chunks``, so a key that stays hot for a very long time
+    still spreads over many tasks.
+    """
+    if chunk_seconds and max_rows_per_scan > 0:
+        runs = with_run_numbers(df, key, ts, ties, hot, bucket_seconds).where(F.col("_hot"))
+        longest = (runs.groupBy(key, "_run").count().agg(F.max("count").alias("m"))
+                   .first().m) or 0
+        if longest <= max_rows_per_scan:
+            chunk_seconds = None
+    if not chunk_seconds:
+        return _sequential_matches(df, key, ts, ties, hot, limit_seconds, per_run=True,
+                                   bucket_seconds=bucket_seconds)
+    runs = (with_run_numbers(df, key, ts, ties, hot, bucket_seconds)
+            .withColumn("_run_key", F.concat_ws(":", F.col(key).cast("string"),
+                                                F.col("_run").cast("string")))
+            .drop("_run"))
+    split = hot_again_by_chunks(runs.drop("_hot"), "_run_key", ts, ties, hot, limit_seconds,
+                                chunk_seconds)
+    return split.select(*df.columns, "first_hot_ts")
 
 
 def _chain_ends(times: np.ndarray, limit_us: int) -> tuple[np.ndarray, list, list]:

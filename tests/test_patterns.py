@@ -140,3 +140,16 @@ def test_chunked_chain_equals_row_scan(spark, odd_dir, chunk):
     cols = sensors.ALERT_COLUMNS
     assert_same(spark_rows(split.select(*cols)), spark_rows(whole.select(*cols)))
     assert split.count() > 0
+
+
+def test_chunked_runs_equal_row_scan(spark, odd_dir):
+    readings = (sensors.sensor_records(spark, odd_dir).where(F.col("temperature").isNotNull())
+                .select("device_id", "reading_ts", "temperature", "src_partition", "src_offset"))
+    hot = F.col("temperature") >= 50
+    ties = ["src_partition", "src_offset"]
+    split = patterns.hot_streak_repeating(readings, "device_id", "reading_ts", ties, hot, 2.0,
+                                          600, 2, 0)
+    whole = patterns.hot_streak_repeating(readings, "device_id", "reading_ts", ties, hot, 2.0,
+                                          600, None)
+    cols = sensors.ALERT_COLUMNS
+    assert_same(spark_rows(split.select(*cols)), spark_rows(whole.select(*cols)))

@@ -198,13 +198,14 @@ def hot_streak_repeating(df: DataFrame, key: str, ts: str, ties: Sequence[str],
     (key, run) is scanned on its own.  When the longest run exceeds
     ``max_rows_per_scan`` readings, runs are split by time chunks exactly as
     in ``hot_again_by_chunks``, so a key that stays hot for a very long time
-    still spreads over many tasks.
+    still spreads over many tasks.  The check uses the busiest key's hot
+    readings, an upper bound of its longest run.
     """
     if chunk_seconds and max_rows_per_scan > 0:
-        runs = with_run_numbers(df, key, ts, ties, hot, bucket_seconds).where(F.col("_hot"))
-        longest = (runs.groupBy(key, "_run").count().agg(F.max("count").alias("m"))
-                   .first().m) or 0
-        if longest <= max_rows_per_scan:
+        # A run is never longer than its key's hot readings: one small aggregate.
+        busiest = (df.where(hot).groupBy(key).count()
+                   .agg(F.max("count").alias("m")).first().m) or 0
+        if busiest <= max_rows_per_scan:
             chunk_seconds = None
     if not chunk_seconds:
         return _sequential_matches(df, key, ts, ties, hot, limit_seconds, per_run=True,

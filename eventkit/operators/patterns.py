@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,23 +56,36 @@ def with_run_numbers(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot:
 
 
 def hot_streak_once(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
-                    limit_seconds: float = 2.0, bucket_seconds: int = 600) -> DataFrame:
+                    limit_seconds: float = 2.0, bucket_seconds: int = 600,
+                    max_rows_per_window: int = 5_000_000) -> DataFrame:
     """Completing readings of once-per-streak matches, with ``first_hot_ts``.
 
     Runs are numbered by the count of cool readings so far; run r >= 1 starts
     with its cool reading and continues with hot readings only.  Its first
     hot reading is the smallest hot one in the order, and the match completes
     at the smallest later hot reading at least ``limit`` after it.
+
+    The first hot reading of each run is a window minimum per (key, run) when
+    the busiest key has at most ``max_rows_per_window`` readings (one pass);
+    beyond that it is an aggregate joined back, so a single endless run is
+    split by adaptive skew handling instead of landing in one task.
     """
     pos = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(ties)])
     runs = with_run_numbers(df, key, ts, ties, hot, bucket_seconds).where(F.col("_run") >= 1)
     hot_rows = runs.where(F.col("_hot")).withColumn("_pos", pos)
-    firsts = (hot_rows.groupBy(key, "_run")
-              .agg(F.min("_pos").alias("_first")))
+    busiest = 0
+    if max_rows_per_window > 0:
+        busiest = (df.groupBy(key).count().agg(F.max("count").alias("m")).first().m) or 0
+    if 0 < max_rows_per_window and busiest <= max_rows_per_window:
+        with_first = hot_rows.withColumn(
+            "_first", F.min("_pos").over(Window.partitionBy(key, "_run")))
+    else:
+        firsts = hot_rows.groupBy(key, "_run").agg(F.min("_pos").alias("_first"))
+        with_first = hot_rows.join(firsts, on=[key, "_run"], how="inner")
     limit_us = _interval_micros(limit_seconds)
-    cand = (hot_rows.join(firsts, on=[key, "_run"], how="inner")
-            .where((F.col("_pos") > F.col("_first")) &
-                   (F.unix_micros(F.col(ts)) >= F.unix_micros(F.col("_first.t")) + F.lit(limit_us))))
+    cand = with_first.where(
+        (F.col("_pos") > F.col("_first")) &
+        (F.unix_micros(F.col(ts)) >= F.unix_micros(F.col("_first.t")) + F.lit(limit_us)))
     cols = [c for c in df.columns if c != key]
     best = (cand.groupBy(key, "_run")
             .agg(F.min(F.struct("_pos", *[F.col(c) for c in cols], F.col("_first.t").alias("fh")))

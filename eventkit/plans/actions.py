@@ -299,12 +299,15 @@ FROM f
 """
 
 
-def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400) -> DataFrame:
+def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400,
+                   max_rows_per_window: int = 5_000_000) -> DataFrame:
     """Running count of a user's views of a page, restarting after ``ttl`` without a view.
 
-    Restarts come from the previous view (salted by hour), islands are a
-    salted running count of restarts, and the count is the position inside
-    the island.
+    Restarts come from the previous view (salted by hour).  When no
+    (user, page) has more than ``max_rows_per_window`` views, islands are a
+    salted running count of restarts and the count is the row number inside
+    the island; otherwise the count is the view's position minus the position
+    of the latest restart, both salted running aggregates.
     """
     ev = (_events(spark, base_dir).where(F.col("user_id").isNotNull())
           .select("user_id", "page", "event_id", "action_ts"))
@@ -316,11 +319,23 @@ def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400)
                 > F.lit(ttl_seconds * 1_000_000)))
     marked = prev.withColumn("_restart", F.when(restart, 1).otherwise(0))
     order = [F.col("action_ts"), F.col("event_id")]
-    islands = running_sum(marked, keys, order, F.col("_restart"), "_island",
-                          time_bucket(F.col("action_ts"), 3600))
-    w = Window.partitionBy("user_id", "page", "_island").orderBy(*order)
+    busiest = (ev.groupBy(*keys).count().agg(F.max("count").alias("m")).first().m) or 0
+    if busiest <= max_rows_per_window:
+        islands = running_sum(marked, keys, order, F.col("_restart"), "_island",
+                              time_bucket(F.col("action_ts"), 3600))
+        w = Window.partitionBy("user_id", "page", "_island").orderBy(*order)
+        count = F.row_number().over(w)
+    else:
+        # Position of each view, then the position of the latest restart: both
+        # salted passes, so one endless island still spreads over tasks.
+        numbered = running_sum(marked, keys, order, F.lit(1), "_pos",
+                               time_bucket(F.col("action_ts"), 3600))
+        islands = running_sum(numbered, keys, order,
+                              F.when(F.col("_restart") == 1, F.col("_pos")), "_start",
+                              time_bucket(F.col("action_ts"), 3600), agg="max")
+        count = F.col("_pos") - F.col("_start") + 1
     return islands.select("user_id", "page", "event_id", "action_ts",
-                          F.row_number().over(w).cast("long").alias("running_count"))
+                          count.cast("long").alias("running_count"))
 
 
 COUNT_WITH_TTL_SQL = """

@@ -314,20 +314,23 @@ FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY 1, 2, 3
 """
 
 
-def late_reading_report(spark: SparkSession, base_dir: str, delay_seconds: float = 0) -> DataFrame:
+def late_reading_report(spark: SparkSession, base_dir: str, delay_seconds: float = 0,
+                        bucket_seconds: int = 1) -> DataFrame:
     """Per UTC day: readings, readings behind the watermark on arrival, and the largest lag.
 
     The watermark before a record is the greatest event time among records
     that arrived earlier, minus ``delay``: an exclusive running maximum over
-    the whole feed in arrival order, computed per one-minute arrival bucket
-    and combined through a per-bucket table.
+    the whole feed in arrival order, computed per arrival bucket (one second
+    by default, so a bucket stays small at any volume) and combined through a
+    per-bucket table of one row per bucket.
     """
     utc_session(spark)
     recs = sensor_records(spark, base_dir).select("reading_ts", "arrival_ts", "src_partition",
                                                   "src_offset")
     order = [F.col("arrival_ts"), F.col("src_partition"), F.col("src_offset")]
     seen = running_sum(recs, [], order, F.unix_micros("reading_ts"), "_max_before",
-                       time_bucket(F.col("arrival_ts"), 60), inclusive=False, agg="max")
+                       time_bucket(F.col("arrival_ts"), bucket_seconds), inclusive=False,
+                       agg="max")
     wm = F.col("_max_before") - F.lit(int(delay_seconds * 1_000_000))
     behind = wm - F.unix_micros("reading_ts")
     late = F.col("_max_before").isNotNull() & (behind > 0)

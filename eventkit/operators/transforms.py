@@ -32,13 +32,12 @@ def snowflake_ids(df: DataFrame, ts: str, order_col: str, datacenter: int, worke
     return with_seq.withColumn(out, sid).drop("_seq")
 
 
-def route(df: DataFrame, route_col: Column, routes: dict[str, Column], default: str) -> DataFrame:
+def route(df: DataFrame, routes: dict[str, Column], default: str) -> DataFrame:
     """Add ``route``: the first route whose condition holds, else ``default``."""
     expr = None
     for name, cond in routes.items():
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     expr = F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-    del route_col
     return df.withColumn("route", expr)
 
 
@@ -82,6 +81,6 @@ def split_stream(df: DataFrame, routes: dict[str, Column], default: str) -> dict
     Each output is a filter on the routed input, so writing them in one pass
     means caching or writing the routed input once and partitioning by route.
     """
-    routed = route(df, None, routes, default)
+    routed = route(df, routes, default)
     names = [*routes, default]
     return {n: routed.where(F.col("route") == n) for n in names}

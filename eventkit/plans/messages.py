@@ -16,9 +16,6 @@ from eventkit.session import fresh_dir, utc_session
 from eventkit.sources import messages as decode
 from eventkit.sources.tables import topic_messages
 
-KEY_COLUMNS = ["kpartition", "koffset"]
-
-
 def _topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     utc_session(spark)
     return topic_messages(spark, base_dir, topic)

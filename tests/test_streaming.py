@@ -52,13 +52,19 @@ def test_ingest_equals_input_and_restart_adds_nothing(spark, small_dir):
 
 
 def test_tumble_fires_on_time_then_late(spark):
-    # One user; window [0, 10).  Batch 2 moves the watermark past 10 s + 3 s delay;
-    # the row at 9 s in batch 3 is late but within 5 s of lateness; batch 4 closes it.
-    src = _batches(spark, [[(1, 1), (1, 2)], [(1, 30)], [(1, 9)], [(1, 60)], [(1, 120)]])
+    # One user, window [0, 10) s.  The logical watermark is the latest time seen
+    # minus 3 s, one batch behind.  Batch 3 fires the window on time with the
+    # rows at 1, 2 and 9 s; the row at 8 s in batch 4 is late but within the
+    # 5 s lateness, so the window fires again with 4 rows.
+    src = _batches(spark, [[(1, 1), (1, 2)], [(1, 14)], [(1, 9)], [(1, 8)], [(1, 60)],
+                           [(1, 200)]])
     rows = _run(spark, src, lambda ev: lateness.tumble_with_lateness(
-        ev, "user_id", "action_ts", "arrival_ts")).where(F.col("window_start") == T0).collect()
-    firings = sorted((r.firing, r.rows) for r in rows)
-    assert ("on_time", 2) in firings
+        ev, "user_id", "action_ts", "arrival_ts")).collect()
+    first = sorted((r.firing, r.rows, r.fired_rows_total) for r in rows
+                   if r.window_start == T0)
+    assert first == [("late", 4, 7), ("on_time", 3, 3)]
+    assert ("on_time", 1) in [(r.firing, r.rows) for r in rows
+                              if r.window_start == T0 + dt.timedelta(seconds=10)]
 
 
 def test_session_early_firing_final_counts(spark):

@@ -78,12 +78,16 @@ def test_session_early_firing_final_counts(spark):
 
 
 def test_session_with_lateness_merges_late_row(spark):
-    # Sessions [0..5] and [20..] close; a late row at 12 s bridges them (gap 10 s).
-    src = _batches(spark, [[(1, 0), (1, 5)], [(1, 20)], [(1, 40)], [(1, 12)], [(1, 200)]])
+    # Gap 10 s; the logical watermark is the latest time minus 3 s, one batch
+    # behind.  Session [0, 5] closes and is emitted in batch 3; the row at 12 s
+    # in batch 4 is within the 5 s lateness and bridges it with the session at
+    # 19-25 s, so the emitted session is retracted and the merged one emitted.
+    src = _batches(spark, [[(1, 0), (1, 5)], [(1, 19)], [(1, 25)], [(1, 12)], [(1, 200)]])
     rows = _run(spark, src, lambda ev: lateness.session_with_lateness(
         ev, "user_id", "action_ts", "arrival_ts")).collect()
-    ops = [r.op for r in rows]
-    assert "+I" in ops
+    got = sorted((r.op, (r.session_start - T0).seconds, (r.session_end - T0).seconds, r.events)
+                 for r in rows)
+    assert got == [("+I", 0, 15, 2), ("+I", 0, 35, 5), ("-U", 0, 15, 2)]
 
 
 def test_sql_functions_by_name(spark):

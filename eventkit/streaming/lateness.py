@@ -235,7 +235,7 @@ def session_early_firing(events: DataFrame, key: str, ts: str, gap_s: int = 180,
                 close()
                 cur = None
             if cur is None:
-                cur = [t, t, 0, [t], t - t % interval + interval, 1]
+                cur = [t, t, 1, [], t - t % interval + interval, 1]
                 continue
             cur[0], cur[1], cur[5] = min(cur[0], t), max(cur[1], t), cur[5] + 1
             if t < cur[4]:

@@ -68,13 +68,15 @@ def test_tumble_fires_on_time_then_late(spark):
 
 
 def test_session_early_firing_final_counts(spark):
+    # Gap 180 s, partial counts every 60 s, watermark 10 s behind, one batch late.
+    # Only the 60 s boundary passes while the first session is open; the next
+    # reading (1000 s) closes it, and the reading at 5000 s closes the second.
     src = _batches(spark, [[(1, 0), (1, 50), (1, 100)], [(1, 1000)], [(1, 5000)]])
     rows = _run(spark, src, lambda ev: lateness.session_early_firing(
         ev, "user_id", "action_ts", gap_s=180, interval_s=60)).collect()
-    finals = sorted((r.session_start, r.events) for r in rows if r.is_final)
-    assert finals[0] == (T0, 3)
-    partial = [r.events for r in rows if not r.is_final and r.session_start == T0]
-    assert partial == sorted(partial) and partial and partial[-1] <= 3
+    got = sorted(((r.session_start - T0).seconds, (r.fired_at - T0).seconds, r.events,
+                  r.is_final) for r in rows)
+    assert got == [(0, 60, 2, False), (0, 280, 3, True), (1000, 1180, 1, True)]
 
 
 def test_session_with_lateness_merges_late_row(spark):

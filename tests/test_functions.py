@@ -183,3 +183,45 @@ def test_user_style_functions(spark):
     top = udfs.top2(df, ["k"], "v")
     assert sorted(tuple(r) for r in top.collect()) == [
         (1, 1, 5), (1, 2, -12), (3, 1, 8), (3, 2, 7)]
+
+
+class _FailingLookup:
+    """A lookup service that always fails, to check the job fails with it."""
+
+    def __call__(self, keys):
+        raise ConnectionError("lookup service unavailable")
+
+
+class _SlowLookup:
+    """A lookup service slower than the timeout."""
+
+    def __call__(self, keys):
+        import time
+        time.sleep(3)
+        return {}
+
+
+@pytest.mark.parametrize("service", [_FailingLookup(), _SlowLookup()])
+def test_enrichment_fails_the_job(spark, service):
+    from eventkit.operators.enrich import async_enrich
+    df = spark.createDataFrame([(1, 10), (2, 20)], "t_id long, t_customer_id long")
+    with pytest.raises(Exception):
+        async_enrich(df, "t_customer_id", service, "city", "string", 2, 0.5).collect()
+
+
+def test_retracting_absent_row_fails(spark):
+    from eventkit.operators.changelog import materialize
+    # made-up changelog: the second message removes a row that was never added
+    msgs = spark.createDataFrame([(1, 1, "+I", 1, "5.00"), (1, 2, "-U", 2, "9.00")],
+                                 "customer_id long, seq long, op string, payments long, "
+                                 "total_amount string")
+    with pytest.raises(Exception):
+        materialize(msgs, ["customer_id", "payments", "total_amount"],
+                    [F.col("customer_id"), F.col("seq")]).collect()
+    ok = spark.createDataFrame([(1, 1, "+I", 1, "5.00"), (1, 2, "-U", 1, "5.00"),
+                                (1, 2, "+U", 2, "9.00")],
+                               "customer_id long, seq long, op string, payments long, "
+                               "total_amount string")
+    rows = materialize(ok, ["customer_id", "payments", "total_amount"],
+                       [F.col("customer_id"), F.col("seq")]).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, "9.00")]

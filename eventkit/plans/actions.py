@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from eventkit.functions.text import decode_url
 from eventkit.operators import aggregates, rules, windows
-from eventkit.operators.ordered import running_sum, time_bucket, with_previous
+from eventkit.operators.ordered import (DEFAULT_MAX_ROWS_PER_KEY, busiest_key_rows, running_sum,
+                                        time_bucket, with_previous)
 from eventkit.session import utc_session
 from eventkit.sources.tables import action_events, read_table
 
@@ -24,13 +25,16 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return action_events(spark, base_dir)
 
 
-def _keyed_actions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Events of known users with a non-null action, actions normalized."""
+def _keyed_actions(spark: SparkSession, base_dir: str,
+                   max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+    """Events of known users with a non-null action, actions normalized, with the
+    user's previous event (a plain window when no user is huge, else salted)."""
     ev = _events(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("action").isNotNull())
     ev = ev.select("user_id", "event_id", "action_ts",
                    aggregates.normalized_key("action").alias("act"))
+    salted = busiest_key_rows(ev, ["user_id"]) > max_rows_per_key
     return with_previous(ev, ["user_id"], USER_ORDER, ["act", "event_id"],
-                         time_bucket(F.col("action_ts")))
+                         time_bucket(F.col("action_ts")), salted=salted)
 
 
 def _rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,9 +44,11 @@ def _rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                     aggregates.normalized_key("second_action").alias("second_action")).distinct()
 
 
-def action_pair_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def action_pair_alerts(spark: SparkSession, base_dir: str,
+                       max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
     """Events whose (previous action, action) equals a fallback pair of the version in force."""
-    ev = _keyed_actions(spark, base_dir).where(F.col("prev_event_id").isNotNull())
+    ev = _keyed_actions(spark, base_dir, max_rows_per_key).where(
+        F.col("prev_event_id").isNotNull())
     rr = _rule_rows(spark, base_dir)
     ev = rules.version_at(ev, "action_ts", rr, how="left").withColumn(
         "rule_version", F.coalesce("rule_version", F.lit(0)).cast("long"))
@@ -134,10 +140,12 @@ FROM pe JOIN r ON r.rule_version = pe.rule_version AND r.pattern_id = pe.eff
 """
 
 
-def user_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 180) -> DataFrame:
+def user_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 180,
+                  max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
     """Gap sessions per user: start, last event, end (last event + gap) and count."""
     ev = _events(spark, base_dir).where(F.col("user_id").isNotNull())
-    return windows.sessionize(ev, ["user_id"], "action_ts", "event_id", gap_seconds).select(
+    return windows.sessionize(ev, ["user_id"], "action_ts", "event_id", gap_seconds,
+                              max_rows_per_key).select(
         "user_id", "session_start", "last_event_ts", "session_end", "events")
 
 

@@ -429,7 +429,7 @@ FROM e
 def decode_page_urls(spark: SparkSession, base_dir: str, times: int = 2,
                      charset: str = "UTF-8") -> DataFrame:
     """Each distinct page percent-decoded ``times`` times; malformed input gives null."""
-    pages = _events(spark, base_dir).select("page").distinct()
+    pages = read_table(spark, base_dir, "action_log").select("page").distinct()
     return pages.select("page", decode_url(F.col("page"), charset, times).alias("decoded"))
 
 

@@ -324,13 +324,6 @@ FROM order_reviews
 """
 
 
-def _partitioned_orders(spark: SparkSession, base_dir: str) -> str:
-    """Lay the orders out as a warehouse table partitioned by p_date; returns its path."""
-    path = fresh_dir(spark, "goods-orders-by-day")
-    _orders(spark, base_dir).write.mode("errorifexists").partitionBy("p_date").parquet(path)
-    return path
-
-
 def warehouse_minute_counts(spark: SparkSession, base_dir: str,
                             dates: list[str] | None = None) -> DataFrame:
     """Per partition, one-minute counts with max and min amount, written back per partition.
@@ -338,11 +331,9 @@ def warehouse_minute_counts(spark: SparkSession, base_dir: str,
     The result table is written with dynamic partition overwrite, then the
     job is run again over the same partitions, which replaces them.
     """
-    table = _partitioned_orders(spark, base_dir)
-    schema = _orders(spark, base_dir).schema
     out = fresh_dir(spark, "warehouse-minute-counts")
     for _ in range(2):
-        src = spark.read.schema(schema).parquet(table)
+        src = _orders(spark, base_dir)
         if dates is not None:
             src = src.where(F.col("p_date").isin(*dates))
         counts = (src.groupBy("p_date", F.window(F.col("server_ts"), "1 minute").alias("w"))
@@ -369,8 +360,7 @@ FROM goods_orders GROUP BY 1, 2, 3
 def warehouse_uv_pv(spark: SparkSession, base_dir: str, from_date: str | None = None,
                     to_date: str | None = None) -> DataFrame:
     """Users (null is one), rows, max and min amount over a range of partitions."""
-    table = _partitioned_orders(spark, base_dir)
-    src = spark.read.schema(_orders(spark, base_dir).schema).parquet(table)
+    src = _orders(spark, base_dir)
     if from_date is not None:
         src = src.where(F.col("p_date") >= from_date)
     if to_date is not None:

@@ -301,7 +301,7 @@ def salary_first_match_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
                .where(F.size("_p") >= 2)
                .select("kpartition", "koffset", F.get("_p", 0).alias("name"),
                        F.get("_p", 1).alias("_m"))
-               .where(F.col("_m").rlike("^[+-]?[0-9]+$"))
+               .where(F.col("_m").rlike(r"^[+-]?[0-9]+\z"))
                .withColumn("months", F.col("_m").try_cast("int"))
                .where(F.col("months").isNotNull()))
     return joins.broadcast_lookup(workers, entries, "worker_name", "name",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventkit.session import fresh_dir, utc_session
 from eventkit.streaming import lateness
-from eventkit.streaming.runner import read_stream, run, write_files
+from eventkit.streaming.runner import read_stream, run, write_batches, write_files
 
 RAW_MESSAGES_SCHEMA = ("topic STRING, kpartition INT, koffset BIGINT, msg_ts TIMESTAMP, "
                        "msg_key STRING, payload STRING")
@@ -23,21 +23,31 @@ ACTION_LOG_SCHEMA = ("event_id BIGINT, user_id BIGINT, action STRING, page STRIN
 
 
 def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    max_files: int = 1, rows_per_file: int = 100_000,
-                    redelivery_horizon: str = "2 hours") -> None:
+                    max_files: int = 1, rows_per_file: int = 100_000) -> None:
     """Stream broker messages into Parquet partitioned by ingest_date (UTC day of msg_ts).
 
-    Redelivered copies (same topic, partition and offset) are dropped with
-    state bounded by the watermark on msg_ts; the file sink commits files only
-    with the checkpoint, and files roll at ``rows_per_file`` rows and at every
-    micro-batch.
+    A message is identified by topic, partition and offset.  Each micro-batch writes
+    only those not yet in the partitions of its own days, so a message may arrive at any
+    delay, and neither a redelivery nor a repeated batch writes it twice.  Files roll at
+    ``rows_per_file`` rows and at every micro-batch.
     """
     utc_session(spark)
+    ident = ["ingest_date", "topic", "kpartition", "koffset"]
+    schema = RAW_MESSAGES_SCHEMA + ", ingest_date DATE"
+
+    def write(df: DataFrame) -> None:
+        (df.write.mode("append").partitionBy("ingest_date")
+         .option("maxRecordsPerFile", rows_per_file).parquet(out))
+
+    def append(batch: DataFrame, _: int) -> None:
+        days = [r[0] for r in batch.select("ingest_date").distinct().collect()]
+        written = batch.sparkSession.read.schema(schema).parquet(out)
+        written = written.where(F.col("ingest_date").isin(days)).select(ident)
+        write(batch.dropDuplicates(ident).join(written, ident, "left_anti").select(batch.columns))
+
+    write(spark.createDataFrame([], schema))
     msgs = read_stream(spark, source, RAW_MESSAGES_SCHEMA, max_files)
-    unique = (msgs.withWatermark("msg_ts", redelivery_horizon)
-              .dropDuplicates(["topic", "kpartition", "koffset", "msg_ts"]))
-    out_df = unique.withColumn("ingest_date", F.to_date("msg_ts"))
-    run(write_files(out_df, out, checkpoint, ["ingest_date"], rows_per_file))
+    run(write_batches(msgs.withColumn("ingest_date", F.to_date("msg_ts")), checkpoint, append))
 
 
 def stream_to_parquet_ingest(spark: SparkSession, source: str) -> DataFrame:

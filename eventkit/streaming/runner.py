@@ -40,12 +40,9 @@ def write_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[st
     return w.start()
 
 
-def run(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an available-now query to finish; re-raise its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
+def run(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish, however long it takes; re-raise its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

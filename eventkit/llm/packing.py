@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,8 @@ class WordIds(dict):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
         split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in self})
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list({w for words in split for w in words})
+        new = list({w for words in split for w in words}.difference(self))
+        room = max(0, CACHED_WORDS - len(self))
         for a in range(0, len(new), 20_000):
             some = new[a : a + 20_000]
             found = self.tokenizer.encode([w.decode() for w in some], is_pretokenized=True, add_special_tokens=False)
@@ -55,7 +54,16 @@ class WordIds(dict):
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4
             data, ends = ids.tobytes(), ends.tolist()
             self.update(zip(some, [data[i:j] for i, j in zip(ends, ends[1:])]))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        out = [b"".join(map(self.__getitem__, words)) for words in split]
+        for word in new[room:]:
+            del self[word]
+        return out
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """The words known to this process, kept from task to task."""
+    return WordIds(path)
 
 
 def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -74,7 +82,7 @@ def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
 
 def _cut(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer), end_id.to_bytes(4, "little")
+        words, end = word_ids(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             texts, ids, keys = texts_of(batch.column("text")), batch.column("doc_id"), batch.column("row_key")
             for a, b in slices(texts):

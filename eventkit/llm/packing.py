@@ -9,6 +9,7 @@ cut: its head gets the length of the next exact fraction, its tail a smaller cla
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -26,7 +27,9 @@ CAPACITY = 4096
 END_ID = 2
 MAX_GAP = 1 / 32
 """Share of a sequence that the pieces of a class may leave empty before documents are cut."""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+"""A single mark after a letter and before white space, which is a word of its own to the tokenizer."""
 BUCKET_ROWS = 100_000
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, row_key bigint"
@@ -35,8 +38,8 @@ _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes.
 
-    Only for tokenizers that drop white space and never join across it, so the ids of
-    a text are those of its words in a row.
+    Only for tokenizers that ignore case, drop white space and join neither across it nor
+    letters with marks, so the ids of a text are those of its words in a row.
     """
 
     def __init__(self, path: str):
@@ -44,7 +47,8 @@ class WordIds(dict):
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
-        split = [t.split() for t in texts]
+        # fewer different words; texts that may hold a special token keep their case
+        split = [_MARK.sub(rb" \1", t if b"<|" in t else t.lower()).split() for t in texts]
         new = list({w for words in split for w in words}.difference(self))
         room = max(0, CACHED_WORDS - len(self))
         for a in range(0, len(new), 20_000):

@@ -24,8 +24,15 @@ def test_topic_filter_pushed(spark, small_dir):
     assert "EqualTo(topic,app_start)" in plan
 
 
-def test_partition_range_pruned(spark, small_dir):
+def test_date_range_reaches_the_scan(spark, small_dir):
     plan = _plan(orders.warehouse_uv_pv(spark, small_dir, "20260303", "20260305"))
+    assert "GreaterThanOrEqual(p_date,20260303)" in plan and "LessThanOrEqual(p_date,20260305)" in plan
+
+
+def test_partition_range_pruned(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/goods_orders.parquet")
+    table.write.partitionBy("p_date").parquet(f"{tmp_path}/goods_orders.parquet")
+    plan = _plan(orders.warehouse_uv_pv(spark, str(tmp_path), "20260303", "20260305"))
     assert "PartitionFilters: [isnotnull(p_date" in plan and "20260303" in plan
 
 

@@ -40,14 +40,6 @@ def _safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]
     return df, cols
 
 
-DEFAULT_MAX_ROWS_PER_KEY = 5_000_000
-
-
-def busiest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest key group: one partial aggregate and a one-row result."""
-    return (df.groupBy(*keys).count().agg(F.max("count").alias("m")).first().m) or 0
-
-
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 value: Column, out: str, bucket: Column | str,
                 inclusive: bool = True, agg: str = "sum") -> DataFrame:
@@ -160,7 +152,7 @@ def with_trailing_rows(df: DataFrame, keys: Sequence[str], ts: str, span_seconds
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                  bucket: Column | str, prefix: str = "prev_", salted: bool = True) -> DataFrame:
+                  bucket: Column | str, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the value on the key's previous row.
 
     The rows are shuffled once, by (keys, bucket), and ``lag`` runs inside each
@@ -168,15 +160,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols
     from a per-bucket summary (the last row of each bucket, one row per key
     and bucket, a partial aggregate of the input) shifted by one bucket and
     joined back without moving the rows again.  ``bucket`` must not decrease
-    along ``order``.  With ``salted=False`` it is a plain ``lag`` per key, the
-    one-pass form for keys known to be moderate.
+    along ``order``.
     """
-    if not salted:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        out = df
-        for c in cols:
-            out = out.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-        return out
     if isinstance(bucket, str):
         b, base = bucket, df
     else:

@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,8 +56,7 @@ def with_run_numbers(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot:
 
 
 def hot_streak_once(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
-                    limit_seconds: float = 2.0, bucket_seconds: int = 600,
-                    max_rows_per_window: int = 5_000_000) -> DataFrame:
+                    limit_seconds: float = 2.0, bucket_seconds: int = 600) -> DataFrame:
     """Completing readings of once-per-streak matches, with ``first_hot_ts``.
 
     Runs are numbered by the count of cool readings so far; run r >= 1 starts
@@ -65,23 +64,14 @@ def hot_streak_once(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot:
     hot reading is the smallest hot one in the order, and the match completes
     at the smallest later hot reading at least ``limit`` after it.
 
-    The first hot reading of each run is a window minimum per (key, run) when
-    the busiest key has at most ``max_rows_per_window`` readings (one pass);
-    beyond that it is an aggregate joined back, so a single endless run is
-    split by adaptive skew handling instead of landing in one task.
+    The first hot reading of each run is an aggregate joined back, so a single
+    endless run is split by adaptive skew handling instead of landing in one task.
     """
     pos = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(ties)])
     runs = with_run_numbers(df, key, ts, ties, hot, bucket_seconds).where(F.col("_run") >= 1)
     hot_rows = runs.where(F.col("_hot")).withColumn("_pos", pos)
-    busiest = 0
-    if max_rows_per_window > 0:
-        busiest = (df.groupBy(key).count().agg(F.max("count").alias("m")).first().m) or 0
-    if 0 < max_rows_per_window and busiest <= max_rows_per_window:
-        with_first = hot_rows.withColumn(
-            "_first", F.min("_pos").over(Window.partitionBy(key, "_run")))
-    else:
-        firsts = hot_rows.groupBy(key, "_run").agg(F.min("_pos").alias("_first"))
-        with_first = hot_rows.join(firsts, on=[key, "_run"], how="inner")
+    firsts = hot_rows.groupBy(key, "_run").agg(F.min("_pos").alias("_first"))
+    with_first = hot_rows.join(firsts, on=[key, "_run"], how="inner")
     limit_us = _interval_micros(limit_seconds)
     cand = with_first.where(
         (F.col("_pos") > F.col("_first")) &
@@ -180,21 +170,13 @@ def _sequential_matches(df: DataFrame, key: str, ts: str, ties: Sequence[str], h
 
 
 def hot_again(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
-              limit_seconds: float = 2.0, chunk_seconds: int | None = 3600,
-              max_rows_per_scan: int = 5_000_000) -> DataFrame:
+              limit_seconds: float = 2.0, chunk_seconds: int | None = 3600) -> DataFrame:
     """Chained matches over all hot readings of a key; cool readings are ignored.
 
-    The busiest key's hot-reading count is measured first (one small
-    aggregate).  Up to ``max_rows_per_scan`` it runs as one ordered scan per
-    key; beyond it, or with ``max_rows_per_scan=0``, the scan is split by
-    time chunks of ``chunk_seconds`` (see ``hot_again_by_chunks``), which
-    gives the same rows and keeps a dominant key parallel.
+    The scan is split by time chunks of ``chunk_seconds`` (see
+    ``hot_again_by_chunks``), which keeps a dominant key parallel.  With
+    ``chunk_seconds=None`` each key is one ordered scan, with the same rows.
     """
-    if chunk_seconds and max_rows_per_scan > 0:
-        busiest = (df.where(hot).groupBy(key).count()
-                   .agg(F.max("count").alias("m")).first().m) or 0
-        if busiest <= max_rows_per_scan:
-            chunk_seconds = None
     if chunk_seconds:
         return hot_again_by_chunks(df, key, ts, ties, hot, limit_seconds, chunk_seconds)
     return _sequential_matches(df, key, ts, ties, hot, limit_seconds, per_run=False,

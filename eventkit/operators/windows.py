@@ -13,37 +13,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventkit.operators.ordered import (DEFAULT_MAX_ROWS_PER_KEY, busiest_key_rows, running_sum,
-                                        time_bucket, with_previous)
+from eventkit.operators.ordered import running_sum, time_bucket, with_previous
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, tie: str,
-               gap_seconds: float, max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+               gap_seconds: float) -> DataFrame:
     """Gap sessions: a new session starts when an event is more than ``gap`` after
     the key's previous one (events exactly ``gap`` apart share a session).
 
     Returns keys, ``session_start``, ``last_event_ts``, ``session_end``
     (last event + gap, the end Spark's ``session_window`` reports) and ``events``.
-    When the busiest key has at most ``max_rows_per_key`` rows, the previous
-    row and the session number come from one window per key; beyond that
-    both are salted by hour buckets.
+    The previous row and the session number are salted by hour buckets, so a
+    key with a large share of the rows spreads over many tasks.
     """
     keys = list(keys)
     gap_us = int(round(gap_seconds * 1_000_000))
     rows = df.select(*keys, ts, tie)
-    salted = busiest_key_rows(rows, keys) > max_rows_per_key
     bucket = time_bucket(F.col(ts), 3600)
-    prev = with_previous(rows, keys, [ts, tie], [ts], bucket, salted=salted)
+    prev = with_previous(rows, keys, [ts, tie], [ts], bucket)
     brk = (F.col(f"prev_{ts}").isNull() |
            (F.unix_micros(ts) - F.unix_micros(f"prev_{ts}") > F.lit(gap_us)))
     flagged = prev.withColumn("_brk", F.when(brk, 1).otherwise(0))
-    if salted:
-        numbered = running_sum(flagged, keys, [F.col(ts), F.col(tie)], F.col("_brk"), "_sid",
-                               time_bucket(F.col(ts), 3600))
-    else:
-        w = (Window.partitionBy(*keys).orderBy(ts, tie)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        numbered = flagged.withColumn("_sid", F.sum("_brk").over(w))
+    numbered = running_sum(flagged, keys, [F.col(ts), F.col(tie)], F.col("_brk"), "_sid", bucket)
     return (numbered.groupBy(*keys, "_sid")
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("last_event_ts"),
                  F.count(F.lit(1)).alias("events"))

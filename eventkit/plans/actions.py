@@ -7,13 +7,12 @@ lower-cased wherever a job groups by them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.functions.text import decode_url
 from eventkit.operators import aggregates, rules, windows
-from eventkit.operators.ordered import (DEFAULT_MAX_ROWS_PER_KEY, busiest_key_rows, running_sum,
-                                        time_bucket, with_previous)
+from eventkit.operators.ordered import running_sum, time_bucket, with_previous
 from eventkit.session import utc_session
 from eventkit.sources.tables import action_events, read_table
 
@@ -25,16 +24,14 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return action_events(spark, base_dir)
 
 
-def _keyed_actions(spark: SparkSession, base_dir: str,
-                   max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+def _keyed_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events of known users with a non-null action, actions normalized, with the
-    user's previous event (a plain window when no user is huge, else salted)."""
+    user's previous event."""
     ev = _events(spark, base_dir).where(F.col("user_id").isNotNull() & F.col("action").isNotNull())
     ev = ev.select("user_id", "event_id", "action_ts",
                    aggregates.normalized_key("action").alias("act"))
-    salted = busiest_key_rows(ev, ["user_id"]) > max_rows_per_key
     return with_previous(ev, ["user_id"], USER_ORDER, ["act", "event_id"],
-                         time_bucket(F.col("action_ts")), salted=salted)
+                         time_bucket(F.col("action_ts")))
 
 
 def _rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,11 +41,9 @@ def _rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                     aggregates.normalized_key("second_action").alias("second_action")).distinct()
 
 
-def action_pair_alerts(spark: SparkSession, base_dir: str,
-                       max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+def action_pair_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events whose (previous action, action) equals a fallback pair of the version in force."""
-    ev = _keyed_actions(spark, base_dir, max_rows_per_key).where(
-        F.col("prev_event_id").isNotNull())
+    ev = _keyed_actions(spark, base_dir).where(F.col("prev_event_id").isNotNull())
     rr = _rule_rows(spark, base_dir)
     ev = rules.version_at(ev, "action_ts", rr, how="left").withColumn(
         "rule_version", F.coalesce("rule_version", F.lit(0)).cast("long"))
@@ -140,12 +135,10 @@ FROM pe JOIN r ON r.rule_version = pe.rule_version AND r.pattern_id = pe.eff
 """
 
 
-def user_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 180,
-                  max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+def user_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 180) -> DataFrame:
     """Gap sessions per user: start, last event, end (last event + gap) and count."""
     ev = _events(spark, base_dir).where(F.col("user_id").isNotNull())
-    return windows.sessionize(ev, ["user_id"], "action_ts", "event_id", gap_seconds,
-                              max_rows_per_key).select(
+    return windows.sessionize(ev, ["user_id"], "action_ts", "event_id", gap_seconds).select(
         "user_id", "session_start", "last_event_ts", "session_end", "events")
 
 
@@ -307,15 +300,12 @@ FROM f
 """
 
 
-def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400,
-                   max_rows_per_window: int = 5_000_000) -> DataFrame:
+def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400) -> DataFrame:
     """Running count of a user's views of a page, restarting after ``ttl`` without a view.
 
-    Restarts come from the previous view (salted by hour).  When no
-    (user, page) has more than ``max_rows_per_window`` views, islands are a
-    salted running count of restarts and the count is the row number inside
-    the island; otherwise the count is the view's position minus the position
-    of the latest restart, both salted running aggregates.
+    Restarts come from the previous view.  The count is the view's position
+    minus the position of the latest restart, both running aggregates salted
+    by hour, so a page that one user views without end spreads over tasks.
     """
     ev = (_events(spark, base_dir).where(F.col("user_id").isNotNull())
           .select("user_id", "page", "event_id", "action_ts"))
@@ -327,21 +317,10 @@ def count_with_ttl(spark: SparkSession, base_dir: str, ttl_seconds: int = 86400,
                 > F.lit(ttl_seconds * 1_000_000)))
     marked = prev.withColumn("_restart", F.when(restart, 1).otherwise(0))
     order = [F.col("action_ts"), F.col("event_id")]
-    busiest = (ev.groupBy(*keys).count().agg(F.max("count").alias("m")).first().m) or 0
-    if busiest <= max_rows_per_window:
-        islands = running_sum(marked, keys, order, F.col("_restart"), "_island",
-                              time_bucket(F.col("action_ts"), 3600))
-        w = Window.partitionBy("user_id", "page", "_island").orderBy(*order)
-        count = F.row_number().over(w)
-    else:
-        # Position of each view, then the position of the latest restart: both
-        # salted passes, so one endless island still spreads over tasks.
-        numbered = running_sum(marked, keys, order, F.lit(1), "_pos",
-                               time_bucket(F.col("action_ts"), 3600))
-        islands = running_sum(numbered, keys, order,
-                              F.when(F.col("_restart") == 1, F.col("_pos")), "_start",
-                              time_bucket(F.col("action_ts"), 3600), agg="max")
-        count = F.col("_pos") - F.col("_start") + 1
+    numbered = running_sum(marked, keys, order, F.lit(1), "_pos", bucket)
+    islands = running_sum(numbered, keys, order, F.when(F.col("_restart") == 1, F.col("_pos")),
+                          "_start", bucket, agg="max")
+    count = F.col("_pos") - F.col("_start") + 1
     return islands.select("user_id", "page", "event_id", "action_ts",
                           count.cast("long").alias("running_count"))
 

@@ -10,7 +10,8 @@ every late row until end + lateness, and is then evicted.  Event-time
 timeouts make windows fire in batches without new rows for the key.
 
 State per key is a small list of open windows or sessions (a bounded number
-per key: windows within the lateness horizon), never the key's history.
+per key: windows within the lateness horizon) and, where a job reports one, a
+running total.  It never holds the key's history.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_
 
     ``fired_rows_total`` adds the window's whole count at every firing, so a
     window that fires twice contributes twice (it totals fired rows, not distinct rows).
+    The total is kept for good, also while a key has no open window.
     """
     size, lateness = size_s * MS, lateness_s * MS
     shift = lateness + size
@@ -86,14 +88,15 @@ def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_
                     total += c[0]
                     out.append((k[0], s, s + size, "on_time", c[0], total))
             win = {s: c for s, c in win.items() if wm < s + size + lateness}
-        if win:
+        if win or total:
             state.update((list(win), [c[0] for c in win.values()], [c[1] for c in win.values()],
                           total))
+        else:
+            state.remove()
+        if win:
             pending = [s + size for s, c in win.items() if not c[1]]
             evict = [s + size + lateness for s in win]
             state.setTimeoutTimestamp(max(min(pending + evict) - shift, 1))
-        else:
-            state.remove()
         if out:
             df = pd.DataFrame(out, columns=["user_id", "window_start", "window_end", "firing",
                                             "rows", "fired_rows_total"])
@@ -109,7 +112,8 @@ def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_
 
 SESSION_OUT = ("user_id long, session_start timestamp, session_end timestamp, events long, "
                "op string")
-SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>, emitted array<boolean>"
+SESSION_STATE = ("starts array<long>, lasts array<long>, counts array<long>, "
+                 "emitted array<boolean>, retracted array<boolean>")
 
 
 def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_s: int = 10,
@@ -119,7 +123,7 @@ def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_
 
     A first emission is '+I'; when a late row changes emitted sessions, each
     old emission is retracted with '-U' and the merged session re-emitted
-    with '+U' (once it is closed).  Rows later than a session's end plus
+    with '+U' once it is closed, at once or later.  Rows later than a session's end plus
     lateness are dropped.
     """
     gap, lateness = gap_s * MS, lateness_s * MS
@@ -141,7 +145,7 @@ def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_
             for t in _ms(rows[ts]):
                 if wm is not None and wm >= t + gap + lateness:
                     continue
-                merged = [t, t, 1, False]
+                merged = [t, t, 1, False, False]
                 keep = []
                 touched = []
                 for s in sessions:
@@ -151,20 +155,19 @@ def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_
                         keep.append(s)
                 for s in touched:
                     merged = [min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2],
-                              merged[3] or s[3]]
+                              False, merged[4] or s[3] or s[4]]
                     if s[3]:
                         emit(s, "-U")
-                if merged[3] and wm is not None and wm >= merged[1] + gap:
+                if merged[4] and wm is not None and wm >= merged[1] + gap:
+                    merged[3] = True
                     emit(merged, "+U")
-                elif merged[3]:
-                    merged[3] = False
                 keep.append(merged)
                 sessions = keep
         if wm is not None:
             for s in sessions:
                 if not s[3] and wm >= s[1] + gap:
                     s[3] = True
-                    emit(s, "+I")
+                    emit(s, "+U" if s[4] else "+I")
             sessions = [s for s in sessions if wm < s[1] + gap + lateness]
         if sessions:
             state.update(tuple(list(col) for col in zip(*sessions)))

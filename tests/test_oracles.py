@@ -89,15 +89,3 @@ def test_small_tables(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, job, sql):
     assert_same(spark_rows(job(spark, odd_dir)), duck_rows(duck(odd_dir), sql))
-
-
-def test_count_with_ttl_salted_path(spark, odd_dir):
-    got = spark_rows(actions.count_with_ttl(spark, odd_dir, max_rows_per_window=0))
-    assert_same(got, duck_rows(duck(odd_dir), actions.COUNT_WITH_TTL_SQL))
-
-
-@pytest.mark.parametrize("job,sql", [(actions.user_sessions, actions.USER_SESSIONS_SQL),
-                                     (actions.action_pair_alerts, actions.ACTION_PAIR_ALERTS_SQL)])
-def test_salted_paths(spark, odd_dir, job, sql):
-    got = spark_rows(job(spark, odd_dir, max_rows_per_key=0))
-    assert_same(got, duck_rows(duck(odd_dir), sql))

@@ -135,7 +135,7 @@ def test_chunked_chain_equals_row_scan(spark, odd_dir, chunk):
                 .select("device_id", "reading_ts", "temperature", "src_partition", "src_offset"))
     hot = F.col("temperature") >= 50
     ties = ["src_partition", "src_offset"]
-    split = patterns.hot_again(readings, "device_id", "reading_ts", ties, hot, 2.0, chunk, 0)
+    split = patterns.hot_again(readings, "device_id", "reading_ts", ties, hot, 2.0, chunk)
     whole = patterns.hot_again(readings, "device_id", "reading_ts", ties, hot, 2.0, None)
     cols = sensors.ALERT_COLUMNS
     assert_same(spark_rows(split.select(*cols)), spark_rows(whole.select(*cols)))
@@ -153,14 +153,3 @@ def test_chunked_runs_equal_row_scan(spark, odd_dir):
                                           600, None)
     cols = sensors.ALERT_COLUMNS
     assert_same(spark_rows(split.select(*cols)), spark_rows(whole.select(*cols)))
-
-
-def test_once_join_path_equals_window_path(spark, odd_dir):
-    readings = (sensors.sensor_records(spark, odd_dir).where(F.col("temperature").isNotNull())
-                .select("device_id", "reading_ts", "temperature", "src_partition", "src_offset"))
-    hot = F.col("temperature") >= 50
-    ties = ["src_partition", "src_offset"]
-    joined = patterns.hot_streak_once(readings, "device_id", "reading_ts", ties, hot, 2.0, 600, 0)
-    windowed = patterns.hot_streak_once(readings, "device_id", "reading_ts", ties, hot, 2.0, 600)
-    cols = sensors.ALERT_COLUMNS
-    assert_same(spark_rows(joined.select(*cols)), spark_rows(windowed.select(*cols)))

@@ -67,6 +67,14 @@ def test_tumble_fires_on_time_then_late(spark):
                               if r.window_start == T0 + dt.timedelta(seconds=10)]
 
 
+def test_total_of_fired_rows_outlives_the_windows(spark):
+    src = _batches(spark, [[(1, 1)], [(1, 100)], [(1, 200)], [(1, 300)], [(1, 400)]])
+    rows = _run(spark, src, lambda ev: lateness.tumble_with_lateness(
+        ev, "user_id", "action_ts", "arrival_ts")).collect()
+    totals = [r.fired_rows_total for r in sorted(rows, key=lambda r: r.window_start)]
+    assert len(totals) >= 3 and totals == list(range(1, len(totals) + 1))
+
+
 def test_session_early_firing_final_counts(spark):
     # Gap 180 s, partial counts every 60 s, watermark 10 s behind, one batch late.
     # Only the 60 s boundary passes while the first session is open; the next
@@ -83,13 +91,13 @@ def test_session_with_lateness_merges_late_row(spark):
     # Gap 10 s; the logical watermark is the latest time minus 3 s, one batch
     # behind.  Session [0, 5] closes and is emitted in batch 3; the row at 12 s
     # in batch 4 is within the 5 s lateness and bridges it with the session at
-    # 19-25 s, so the emitted session is retracted and the merged one emitted.
+    # 19-25 s, so the emitted session is retracted and the merged one emitted as its revision once it closes.
     src = _batches(spark, [[(1, 0), (1, 5)], [(1, 19)], [(1, 25)], [(1, 12)], [(1, 200)]])
     rows = _run(spark, src, lambda ev: lateness.session_with_lateness(
         ev, "user_id", "action_ts", "arrival_ts")).collect()
     got = sorted((r.op, (r.session_start - T0).seconds, (r.session_end - T0).seconds, r.events)
                  for r in rows)
-    assert got == [("+I", 0, 15, 2), ("+I", 0, 35, 5), ("-U", 0, 15, 2)]
+    assert got == [("+I", 0, 15, 2), ("+U", 0, 35, 5), ("-U", 0, 15, 2)]
 
 
 def test_sql_functions_by_name(spark):

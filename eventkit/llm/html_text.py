@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LABELLED_PAGES = 2_000
-"""Pages at most from which the weights are learned."""
+"""Pages at most, or nearly so, from which the weights are learned."""
 LABEL = "article"
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -117,9 +117,14 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def labelled_sample(pages: DataFrame, limit: int = LABELLED_PAGES) -> list[str]:
-    """At most ``limit`` pages with a marked article, the same ones at every run."""
+    """About ``limit`` different pages with a marked article at most, the same ones at every run.
+
+    Pages are chosen by their hash, so only the chosen ones come to the driver.
+    """
     rows = pages.select(F.col("html").cast("string").alias("html")).where(F.lower("html").contains(f"<{LABEL}"))
-    return [r.html for r in rows.orderBy(F.xxhash64("html"), "html").limit(limit).collect()]
+    place = F.pmod(F.xxhash64("html"), F.lit(1 << 40))
+    count = rows.agg(F.approx_count_distinct(place)).first()[0]
+    return sorted(r.html for r in rows.where(place < int((1 << 40) * min(1.0, limit / max(count, 1)))).distinct().collect())
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

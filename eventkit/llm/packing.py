@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from eventkit.llm.words import slices, texts_of
 from eventkit.session import checkpoint_root
@@ -28,8 +30,9 @@ END_ID = 2
 MAX_GAP = 1 / 32
 """Share of a sequence that the pieces of a class may leave empty before documents are cut."""
 CACHED_WORDS = 1_000_000
-_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
-"""A single mark after a letter and before white space, which is a word of its own to the tokenizer."""
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+"""Lower-case Latin letters only: nothing for the tokenizer to normalise or split."""
+_MARKS = string.punctuation.encode()
 BUCKET_ROWS = 100_000
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, row_key bigint"
@@ -38,26 +41,45 @@ _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes.
 
-    Only for tokenizers that ignore case, drop white space and join neither across it nor
-    letters with marks, so the ids of a text are those of its words in a row.
+    Only for byte-level tokenizers that ignore case, drop white space and join neither across
+    it nor letters with marks, so the ids of a text are those of its words in a row, and
+    those of a word with marks at its end are the ids of the word and of the marks.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _learn(self, tokenizer: Tokenizer, words: list[str]) -> None:
+        for a in range(0, len(words), 20_000):
+            some = words[a : a + 20_000]
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4
+            data, ends = np.array(found.ids, "<u4").tobytes(), ends.tolist()
+            self.update(zip(map(str.encode, some), [data[i:j] for i, j in zip(ends, ends[1:])]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text."""
         # fewer different words; texts that may hold a special token keep their case
-        split = [_MARK.sub(rb" \1", t if b"<|" in t else t.lower()).split() for t in texts]
-        new = list({w for words in split for w in words}.difference(self))
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new, marked = set(), []
+        for word in {w for words in split for w in words}:
+            if word not in self:
+                size = len(word.rstrip(_MARKS))
+                if size == len(word) or not word[size - 1 : size].isalnum() or b"<|" in word:
+                    new.add(word)
+                else:
+                    new.update((word[:size], word[size:]))
+                    marked.append((word, size))
+        new = [w for w in new if w not in self]
         room = max(0, CACHED_WORDS - len(self))
-        for a in range(0, len(new), 20_000):
-            some = new[a : a + 20_000]
-            found = self.tokenizer.encode([w.decode() for w in some], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4
-            data, ends = ids.tobytes(), ends.tolist()
-            self.update(zip(some, [data[i:j] for i, j in zip(ends, ends[1:])]))
+        words = [w.decode() for w in new]
+        self._learn(self.plain, [w for w in words if PLAIN_WORD.fullmatch(w)])
+        self._learn(self.tokenizer, [w for w in words if not PLAIN_WORD.fullmatch(w)])
+        for word, size in marked:
+            self[word] = self[word[:size]] + self[word[size:]]
+            new.append(word)
         out = [b"".join(map(self.__getitem__, words)) for words in split]
         for word in new[room:]:
             del self[word]

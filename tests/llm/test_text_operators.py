@@ -184,6 +184,17 @@ def test_packing_holds_every_token_once(make_docs):
     assert sum(r.length for r in rows) > 0.8 * 4096 * len(sequences)
 
 
+def test_words_give_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["don't. dogs' rock'n'roll... I'll, we'RE. 's ''s (b) ,a", "5. 6.7, a5$$$ É. é, ß$ ΑΣ. e\u0301. 日本語。 ok\u00a0ok",
+             "a<|endoftext|>.b x<|ENDOFTEXT|>. Hello, <|startoftext|>, <|a. <|b|>", " . .. ... ", "", "Hello, hello."]
+    library = Tokenizer.from_file(path)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    words = packing.WordIds(path)
+    for _ in range(2):  # the second time from the words it knows
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts])] == expected
+
+
 def test_main_text_leaves_out_everything_else(spark):
     page = (
         "<html><head><title>T x</title><script>var a = '<p>no</p>';</script></head><body><nav><li><a>Home of all</a></li></nav>"

@@ -113,6 +113,24 @@ def test_benchmark_items_are_found_in_any_case_and_with_edits(spark, make_docs):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, table).collect()) == [0, 1, 4]
 
 
+def test_edited_benchmark_items_are_found_at_the_full_limit():
+    rng = random.Random(4)
+    items = [_text(1000 + i, 5 + i % 56).split() for i in range(600)]
+    texts = []
+    for i, item in enumerate(items):  # copies with a fifth of their words edited, made up for the test
+        edited = list(item)
+        for _ in range(len(item) // 5):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randrange(2)] = rng.choice([[], ["other"]])
+        texts.append(f"{_text(3000 + i, 30)} {' '.join(edited)} {_text(5000 + i, 20)}".encode())
+    index = decontamination.ItemIndex([(i, " ".join(item).encode()) for i, item in enumerate(items)])
+    found = {(d, i): edits for d, i, edits, *_ in decontamination.find_items(texts, index)}
+    hashes = [decontamination.hash_words([t]).hash for t in texts]
+    exact = {i: decontamination.edit_distance(index.items[i], hashes[i])[0] for i in range(len(items))}
+    assert all(exact[i] <= len(item) // 5 for i, item in enumerate(items))
+    assert sum(found.get((i, i)) == edits for i, edits in exact.items()) >= decontamination.RECALL * len(items)
+
+
 def test_personal_data_spans_match_plain_patterns(make_docs):
     # invented addresses and numbers
     texts = [None, "", "a@b.c_d@e.f x@y 1.2.3.4.5 1.2.3.256 😀 4111 1111 1111 1111 +1 (555) 444-3333", "1" * 3000 + " " + "a" * 5000, "4111 1111 1111 1112 +12"]

@@ -155,6 +155,17 @@ def test_trees_add_secrets_that_no_name_announces(make_docs):
     assert all([s.end - s.start for s in spans if personal_data.KINDS[s.kind] == "secret"] == [32] for spans in got.values())
 
 
+def test_rare_secrets_are_found_and_sampled_for_both_halves(make_docs):
+    # invented credentials
+    texts = [f"{_text(i, 9)} {'aeiou' * 4}{'xyz'[i % 3] * (i % 7)}" for i in range(60)]
+    texts[7] += ' token = "q7Zk29fLx0Pw83nVb5Rt"'
+    docs = make_docs(texts)
+    assert personal_data.redact(docs).where("doc_id = 7").first().text.endswith('token = "[SECRET]"')
+    texts[30] += " password: 8fK2mQ94xZr71LpT0vYc"
+    sample = personal_data.sample_candidates(make_docs(texts)).where("label = 1").collect()
+    assert sorted(r.held for r in sample) == [False, True]
+
+
 def test_shards_are_balanced_and_numbered(make_docs):
     texts = [_text(i % 900, 5 + i % 40) for i in range(1200)] + [None, ""]
     rows = kd_shards.assign_shards(make_docs(texts), 6).collect()

@@ -1,11 +1,12 @@
-"""Token counts of whole texts by a deterministic transducer.
+"""Token counts of whole texts, split into segments by a deterministic transducer.
 
 The split pattern of a byte-level tokenizer is compiled into a table: a state and a
 character class give the next state and say where a segment ends.  Texts are laid end
 to end and cut into short chunks.  Every chunk is run from every state at once; the
 resulting maps from entry to exit state compose by a parallel prefix scan, which gives
-each chunk its true entry state however long a text is.  A transition that closes a
-segment emits as many tokens as the vocabulary merges that segment into.
+each chunk its true entry state however long a text is.  The transducer only splits the
+text: merges follow their rank in the whole segment and not the order of its characters, so
+the tokenizers library counts the tokens of each different segment, which is then remembered.
 """
 
 from __future__ import annotations

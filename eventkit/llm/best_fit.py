@@ -5,16 +5,14 @@ still holds it.  Pieces of one length are alike, and so are sequences with the s
 the placing needs only the number of pieces of each length: at most one number for each length
 up to the capacity, however large the corpus is.  A segment tree over the remaining capacities
 finds the tightest open sequences; a whole run of them is filled at once.  The resulting plan
-says where the n-th piece of a length goes, and each task looks up its own pieces in it.
+says where the n-th piece of a length goes, and pieces are joined with it.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +25,7 @@ from eventkit.session import fresh_dir
 CAPACITY = 2048
 END_ID = 0
 
-_PIECES = "doc_id bigint, piece int, start bigint, length int, ids array<int>, task int, place bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length int, ids binary, task int, place bigint"
 
 
 class TightestRoom:
@@ -66,11 +64,11 @@ class TightestRoom:
         return room, *self.runs[room].pop()
 
 
-def best_fit_plan(sizes: dict[int, int], capacity: int) -> np.ndarray:
+def best_fit_plan(sizes: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
     """Best fit decreasing for ``sizes[length]`` pieces of each length.
 
-    Each row places consecutive pieces of one length: the length, the first piece's number
-    among those of its length, the first sequence's number, how many pieces each sequence
+    Each row places consecutive pieces of one length: the length, the first and the last piece's
+    number among those of its length, the first sequence's number, how many pieces each sequence
     takes, and the offset of the first of them.
     """
     rooms, rows, used = TightestRoom(capacity), [], 0
@@ -85,11 +83,11 @@ def best_fit_plan(sizes: dict[int, int], capacity: int) -> np.ndarray:
             # the tightest sequence stays the tightest until no further piece fits
             each = min(room // length, count - placed)
             filled = min(size, (count - placed) // each)
-            rows.append((length, placed, first, each, capacity - room))
+            rows.append((length, placed, placed + filled * each - 1, first, each, capacity - room))
             placed += filled * each
             rooms.push(room - each * length, first, filled)
             rooms.push(room, first + filled, size - filled)
-    return np.array(rows, np.int64).reshape(-1, 5)
+    return rows
 
 
 def _cut(tokenizer: str, capacity: int, end_id: int):
@@ -101,40 +99,21 @@ def _cut(tokenizer: str, capacity: int, end_id: int):
         for batch in batches:
             texts = texts_of(batch.column("text"))
             for a, b in slices(texts):
-                rows, tokens = [], []
+                rows, doc = [], []
                 for i, ids in enumerate(words.encode(texts[a:b]), a):
-                    tokens.append(ids + end)
-                    total = len(ids) // 4 + 1
+                    ids += end
+                    total = len(ids) // 4
                     for piece, start in enumerate(range(0, total, capacity)):
                         length = min(capacity, total - start)
-                        rows.append((i, piece, start, length, seen[length]))
+                        rows.append((piece, start, length, ids[4 * start : 4 * (start + length)], task, seen[length]))
+                        doc.append(i)
                         seen[length] += 1
-                doc, piece, start, length, place = np.array(rows, np.int64).T
-                ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(np.frombuffer(b"".join(tokens), "<i4")))
-                columns = [pa.array(piece, pa.int32()), pa.array(start), pa.array(length, pa.int32()), ids, pa.array(np.full(len(rows), task), pa.int32()), pa.array(place)]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64()])]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), *columns], names=[c.split()[0] for c in _PIECES.split(", ")])
 
     return run
 
 
-def _place(plan):
-    """Sequence and offset of pieces whose number among all of their length is ``place``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, placed, first, each, offset = plan.value.T
-        order = np.lexsort((placed, length))
-        keys = (length << 44 | placed)[order]
-        for batch in batches:
-            size, place = batch.column("length").to_numpy().astype(np.int64), batch.column("place").to_numpy()
-            row = order[np.searchsorted(keys, size << 44 | place, "right") - 1]
-            inside = place - placed[row]
-            sequence, at = first[row] + inside // each[row], offset[row] + inside % each[row] * size
-            kept = ["doc_id", "piece", "start", "length", "ids"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sequence), pa.array(at)], names=[*kept, "sequence_id", "offset"])
-
-    return run
-
-
 def pack_best_fit(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Token ids of each document, where they lie in it, and their place in a sequence.
 
@@ -142,10 +121,11 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     and ``end_id``, so a null or empty text is the end id alone; only documents over ``capacity``
     are cut.  Repeated rows and rows without an id are packed like any others.  ``tokenizer``
     is the path of a tokenizer file that every executor can read.  Returns ``doc_id``, ``piece``
-    (from 0), ``start``, ``length``, ``ids``, ``sequence_id`` and ``offset``.
+    (from 0), ``start``, ``length``, ``ids`` (little-endian 32-bit integers), ``sequence_id``
+    and ``offset``.
 
     Pieces are written to the shared folder once, so their numbers stay as they are when an
-    executor is lost.  The plan sent to the tasks has a size that depends on the capacity alone.
+    executor is lost.  The plan's size depends on the capacity alone.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "pieces")
@@ -158,22 +138,16 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     sizes.select("length", "task", "size", (F.sum("size").over(earlier) - F.col("size")).alias("before")).write.parquet(starts)
     starts = spark.read.parquet(starts)
     totals = starts.groupBy("length").agg(F.sum("size").alias("size")).collect()  # one row for each length
-    plan = spark.sparkContext.broadcast(best_fit_plan({r.length: r.size for r in totals}, capacity))
+    plan = spark.createDataFrame(best_fit_plan({r.length: r.size for r in totals}, capacity), "length int, first_place bigint, last_place bigint, first_sequence bigint, each bigint, first_offset bigint")
     numbered = pieces.join(starts.drop("size"), ["length", "task"]).withColumn("place", F.col("place") + F.col("before"))
-    placed = numbered.select("doc_id", "piece", "start", "length", "ids", "place")
-    return placed.mapInArrow(_place(plan), "doc_id bigint, piece int, start bigint, length int, ids array<int>, sequence_id bigint, offset bigint")
-
-
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("ids")
-        ends, data = (4 * ids.offsets.to_numpy()).tolist(), memoryview(ids.values.to_numpy().astype("<u4")).cast("B")
-        sums = pa.array([zlib.crc32(data[i:j]) for i, j in zip(ends, ends[1:])], pa.int64())
-        yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+    placed = numbered.join(F.broadcast(plan), "length").where("place between first_place and last_place").withColumn("place", F.col("place") - F.col("first_place"))
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids",
+        F.expr("first_sequence + place div each").alias("sequence_id"), F.expr("first_offset + place % each * length").alias("offset"),
+    )
 
 
 def best_fit_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, their ids as checksums."""
     packed = pack_best_fit(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    packed = packed.withColumn("length", F.col("length").cast("bigint"))
-    return packed.mapInArrow(_checksums, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
+    return packed.withColumn("length", F.col("length").cast("bigint")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

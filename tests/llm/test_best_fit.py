@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from eventkit.llm.best_fit import best_fit_plan, pack_best_fit
@@ -29,12 +30,13 @@ def test_plan_fills_sequences_like_placing_pieces_one_by_one():
         capacity = random.choice([1, 5, 16, 37, 100])
         lengths = [random.randint(1, capacity) for _ in range(random.randint(0, 60))] + [random.randint(1, capacity)] * random.choice([0, 50])
         sizes, held = Counter(lengths), defaultdict(list)
-        rows = sorted(map(tuple, best_fit_plan(sizes, capacity).tolist()))
-        for row, following in zip(rows, [*rows[1:], (0, 0)]):
-            length, placed, first, each, offset = row
-            end = following[1] if following[0] == length else sizes[length]
-            for n in range(end - placed):
+        placed = Counter()
+        for length, first_place, last_place, first, each, offset in best_fit_plan(sizes, capacity):
+            assert first_place == placed[length]
+            placed[length] = last_place + 1
+            for n in range(last_place + 1 - first_place):
                 held[first + n // each].append((offset + n % each * length, length))
+        assert placed == sizes
         for pieces in held.values():
             ends = [0]
             for offset, length in sorted(pieces):
@@ -57,11 +59,11 @@ def test_sequences_hold_all_tokens_once(make_docs):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         copies = 2 if i == 4 else 1
         want = [(n, start, ids[start : start + 64]) for n, start in enumerate(range(0, len(ids), 64))] * copies
-        assert sorted((r.piece, r.start, r.ids) for r in pieces[i]) == sorted(want)
+        assert sorted((r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in pieces[i]) == sorted(want)
     for some in sequences.values():
         ends = [0]
         for row in sorted(some, key=lambda r: r.offset):
-            assert row.offset == ends[-1] and row.length == len(row.ids)
+            assert row.offset == ends[-1] and 4 * row.length == len(row.ids)
             ends.append(row.offset + row.length)
         assert ends[-1] <= 64
     assert len(sequences) == len(one_by_one([r.length for r in rows], 64))

@@ -13,11 +13,14 @@ there, and each different stretch of a task's texts is tokenised and aligned onc
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,7 +33,10 @@ PAIRS_AT_ONCE = 8_000_000
 """Id pairs whose corpus counts are sent to the tasks at once (16 bytes each)."""
 KNOWN_STRETCHES = 500_000
 NEW_STRETCHES = 50_000
-SLICE_BYTES = 4 << 20
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+"""How byte-level tokenizers split a text before merging."""
+
+_SPACE_AT_END = re.compile(r"[^\S ](?: |\Z)")
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _ROWS = "doc_id bigint, text string, n_best bigint, count_sum bigint, " + ", ".join(f"{c} bigint" for c in _SIZES) + ", groups string"
@@ -46,7 +52,7 @@ def group_slices(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[
 def stretches(text: str) -> list[str]:
     """A blank and ``text``, cut before each blank that follows a visible character."""
     words = text.split(" ")
-    if "" not in words and not any(w[-1].isspace() for w in words):
+    if "" not in words and not _SPACE_AT_END.search(text):
         return words
     out, open_ = [], []
     for word in words:
@@ -57,26 +63,53 @@ def stretches(text: str) -> list[str]:
     return out + [" ".join(open_)] if open_ else out
 
 
+class TokenPair:
+    """Both tokenizers and the bytes of their tokens."""
+
+    def __init__(self, byte_path: str, piece_path: str):
+        vocabulary, self.pieces = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
+        # byte-level vocabularies write visible Latin-1 characters as they are, the other bytes from U+0100 on
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte_of = {chr(c): c for c in visible} | {chr(0x100 + i): c for i, c in enumerate(sorted(set(range(256)) - set(visible)))}
+        added = vocabulary.get_added_tokens_decoder()
+        a_bytes = [b"" if i in added else bytes(map(byte_of.__getitem__, vocabulary.id_to_token(i))) for i in range(vocabulary.get_vocab_size())]
+        # ids rise in the order of merging, so they serve as ranks; this encoder takes long texts without setting up each word
+        self.byte_level = tiktoken.Encoding(byte_path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks={t: i for i, t in enumerate(a_bytes) if t}, special_tokens={})
+        piece = self.pieces.id_to_piece
+        self.b_bytes = [bytes([int(piece(i)[3:-1], 16)]) if self.pieces.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(len(self.pieces))]
+        self.a_sizes, self.b_sizes = np.array([*map(len, a_bytes)]), np.array([*map(len, self.b_bytes)])
+        self.blank = self.pieces.piece_to_id("▁")
+
+    def encode(self, some: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for stretches laid end to end, and the second's ids in each stretch."""
+        a, begin = [], 0
+        for i, stretch in enumerate([*some, ""]):
+            if not stretch or stretch[-1].isspace():  # it would run into the blank of the next one
+                if i > begin:
+                    a += self.byte_level.encode_ordinary(" " + " ".join(some[begin:i]))
+                if i < len(some):
+                    a += self.byte_level.encode_ordinary(" " + stretch)
+                begin = i + 1
+        pieces = [ids or [self.blank] for ids in self.pieces.encode(some, num_threads=1)]
+        return np.array(a, np.int64), np.fromiter(chain.from_iterable(pieces), np.int64), np.array([*map(len, pieces)])
+
+
+@cache
+def token_pair(byte_path: str, piece_path: str) -> TokenPair:
+    """The tokenizers of this process, kept from task to task."""
+    return TokenPair(byte_path, piece_path)
+
+
 class Alignments(dict):
     """Numbers the stretches met so far; arrays hold what is known of each.
 
     A stretch is written without its leading blank.  ``sizes`` has one row for each:
-    tokens of the first and of the second tokenizer, groups and links, or -1 where the tokens'
-    bytes are not those of the text.  ``links[first[i] : first[i + 1]]`` are its id pairs.
+    tokens of the first and of the second tokenizer, groups and links, or -1 where the second
+    one changes the text.  ``links[first[i] : first[i + 1]]`` are its id pairs.
     """
 
-    def __init__(self, byte_path: str, piece_path: str):
-        self.a, self.b = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
-        self.a.encode_special_tokens = True
-        # byte-level vocabularies write visible Latin-1 characters as they are, the other bytes from U+0100 on
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        byte_of = {chr(c): c for c in visible} | {chr(0x100 + i): c for i, c in enumerate(sorted(set(range(256)) - set(visible)))}
-        added = self.a.get_added_tokens_decoder()
-        self.a_bytes = [b"" if i in added else bytes(map(byte_of.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
-        piece = self.b.id_to_piece
-        self.b_bytes = [bytes([int(piece(i)[3:-1], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(len(self.b))]
-        self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
-        self.blank = self.b.piece_to_id("▁")
+    def __init__(self, tokens: TokenPair, with_groups: bool):
+        self.tokens, self.with_groups = tokens, with_groups
         self.forget()
 
     def forget(self) -> None:
@@ -85,46 +118,44 @@ class Alignments(dict):
 
     def learn(self, new: list[str]) -> None:
         """Tokenise and align stretches not met before."""
-        found = self.a.encode([" " + s for s in new], is_pretokenized=True, add_special_tokens=False)
-        a, a_first = np.array(found.ids, np.int64), np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1))
-        pieces = [ids or [self.blank] for ids in self.b.encode(new, num_threads=1)]
-        b, b_first = np.fromiter(chain.from_iterable(pieces), np.int64), np.cumsum([0, *map(len, pieces)])
+        a, b, b_counts = self.tokens.encode(new)
         length = np.array([len(s.encode()) + 1 for s in new])
-        same = self._same_bytes(new, a, a_first, b, b_first)
-        if not same.all():  # their tokens are left out, and their bytes with them
-            a, b = a[np.repeat(same, np.diff(a_first))], b[np.repeat(same, np.diff(b_first))]
-            a_first = np.append(0, np.cumsum(np.where(same, np.diff(a_first), 0)))
-            b_first = np.append(0, np.cumsum(np.where(same, np.diff(b_first), 0)))
+        a_ends, b_ends = np.cumsum(self.tokens.a_sizes[a]), np.cumsum(self.tokens.b_sizes[b])
+        same = self._unchanged(new, b, b_ends[np.cumsum(b_counts) - 1], np.cumsum(length))
+        if not same.all():  # stretches that the second tokenizer changes are left out, and their bytes with them
+            a, b = a[same[np.searchsorted(np.cumsum(length), a_ends)]], b[np.repeat(same, b_counts)]
             length = np.where(same, length, 0)
+            a_ends, b_ends = np.cumsum(self.tokens.a_sizes[a]), np.cumsum(self.tokens.b_sizes[b])
         ends = np.cumsum(length)
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         a_cuts, b_cuts = group_slices(a_ends.tolist(), b_ends.tolist())
         # two tokens share the bytes up to the next end of either, so each end stands for one link
-        either = np.union1d(a_ends, b_ends)
+        both = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        either = both[np.diff(both, prepend=0) > 0]
         links = a[np.searchsorted(a_ends, either)] << 32 | b[np.searchsorted(b_ends, either)]
         group_ends = a_ends[np.array(a_cuts, np.int64) - 1]
-        last_group, last_link = np.searchsorted(group_ends, ends, "right"), np.searchsorted(either, ends, "right")
-        sizes = np.stack([np.diff(a_first), np.diff(b_first), np.diff(last_group, prepend=0), np.diff(last_link, prepend=0)], axis=1)
+        lasts = [np.searchsorted(some, ends, "right") for some in (a_ends, b_ends, group_ends, either)]
+        sizes = np.stack([np.diff(last, prepend=0) for last in lasts], axis=1)
         sizes[~same] = -1
-        a_names, b_names = [*map(str, a.tolist())], [*map(str, b.tolist())]
-        groups = [
-            f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
-            for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
-        ]
-        cuts = last_group.tolist()
-        self.groups += [";".join(groups[i:j]) for i, j in zip([0, *cuts], cuts)]
+        if self.with_groups:
+            a_names, b_names = [*map(str, a.tolist())], [*map(str, b.tolist())]
+            groups = [
+                f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
+                for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
+            ]
+            cuts = lasts[2].tolist()
+            self.groups += [";".join(groups[i:j]) for i, j in zip([0, *cuts], cuts)]
         self.update(zip(new, range(len(self), len(self) + len(new))))
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.first = np.append(self.first, len(self.links) + last_link)
+        self.first = np.append(self.first, len(self.links) + lasts[3])
         self.links = np.append(self.links, links)
 
-    def _same_bytes(self, new, a, a_first, b, b_first) -> np.ndarray:
-        """Whether both tokenizers' bytes are those of each stretch."""
-        a_text, b_text = b"".join(map(self.a_bytes.__getitem__, a.tolist())), b"".join(map(self.b_bytes.__getitem__, b.tolist()))
-        a_at = np.append(0, np.cumsum(self.a_sizes[a]))[a_first].tolist()
-        b_at = np.append(0, np.cumsum(self.b_sizes[b]))[b_first].tolist()
-        texts = [b" " + s.encode() for s in new]
-        return np.array([a_text[i:j] == t == b_text[k:m] for t, i, j, k, m in zip(texts, a_at, a_at[1:], b_at, b_at[1:])])
+    def _unchanged(self, new: list[str], b: np.ndarray, found_ends: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether the second tokenizer's bytes are those of each stretch."""
+        text, found = (" " + " ".join(new)).encode(), b"".join(map(self.tokens.b_bytes.__getitem__, b.tolist()))
+        if text == found and np.array_equal(ends, found_ends):
+            return np.ones(len(new), bool)
+        at, found_at = [0, *ends.tolist()], [0, *found_ends.tolist()]
+        return np.array([text[i:j] == found[k:m] for i, j, k, m in zip(at, at[1:], found_at, found_at[1:])])
 
     def number(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the stretches of all texts, and how many each text has."""
@@ -145,7 +176,7 @@ def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     for batch in batches:
         texts = texts_of(batch.column("text"))
-        for i, j in slices(texts, SLICE_BYTES):
+        for i, j in slices(texts):
             yield batch.slice(i, j - i), [t.decode() for t in texts[i:j]]
 
 
@@ -156,7 +187,7 @@ def _valid(known: Alignments, numbers: np.ndarray, counts: np.ndarray) -> np.nda
 
 def _count_pairs(byte_path: str, piece_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Alignments(byte_path, piece_path)
+        known = Alignments(token_pair(byte_path, piece_path), with_groups=False)
         seen = np.zeros(0, np.int64)
 
         def pairs() -> pa.RecordBatch:
@@ -183,7 +214,7 @@ def _score(byte_path: str, piece_path: str, pairs, last: bool):
     """Add the scores of links among ``pairs``; the last call also writes sizes and groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (keys, values) = Alignments(byte_path, piece_path), pairs.value
+        known, (keys, values) = Alignments(token_pair(byte_path, piece_path), with_groups=last), pairs.value
         scores = np.zeros((0, 2), np.int64)
         for batch, texts in _texts(batches):
             if len(known) > KNOWN_STRETCHES:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ["row_key", "family", "qualifier"]
+TIES = ["kpartition", "koffset", "cell_no"]
 
 
 def apply_cells(puts: DataFrame, max_versions: int = 1) -> DataFrame:
@@ -53,3 +54,33 @@ def rows_as_maps(cells: DataFrame) -> DataFrame:
     return (per_f.groupBy("row_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("family", "qualifiers")))
                  .alias("families")))
+
+
+def merge_cell_changes(puts: DataFrame, deletes: DataFrame, cells: DataFrame | None = None,
+                       deleted_rows: DataFrame | None = None,
+                       max_versions: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Apply puts and whole-row deletes to the snapshot that earlier changes left.
+
+    ``puts`` has the cell columns, ``version``, ``value`` and the tie-breakers of ``apply_cells``;
+    ``deletes`` has ``row_key`` and ``version``.  A delete hides every put of its row at or
+    before its own version, also one that arrives in a later call, so the newest delete of
+    each row belongs to the snapshot.  Returns the new ``cells`` and ``deleted_rows``; applying
+    changes in any number of calls and any order gives the same cells as one call.
+    """
+    if cells is not None:
+        puts = puts.select(cells.columns).unionByName(cells)
+    if deleted_rows is not None:
+        deletes = deletes.select("row_key", "version").unionByName(deleted_rows)
+    deleted_rows = deletes.groupBy("row_key").agg(F.max("version").alias("version"))
+    newest = deleted_rows.withColumnRenamed("version", "_deleted")
+    seen = puts.join(newest, "row_key", "left").where("_deleted IS NULL OR version > _deleted")
+    order = Window.partitionBy(*CELL).orderBy(*[F.col(c).desc() for c in ("version", *TIES)])
+    seen = seen.dropDuplicates([*CELL, "version", *TIES])  # a put can be delivered again in a later call
+    kept = seen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_versions)
+    return kept.select(*CELL, "version", "value", *TIES), deleted_rows
+
+
+def number_versions(cells: DataFrame) -> DataFrame:
+    """The cells of a merged snapshot, each version numbered from 1 (newest)."""
+    order = Window.partitionBy(*CELL).orderBy(*[F.col(c).desc() for c in ("version", *TIES)])
+    return cells.select(*CELL, F.row_number().over(order).alias("version_no"), "version", "value")

@@ -58,3 +58,22 @@ def materialize(msgs: DataFrame, row_cols: Sequence[str], order: Sequence[Column
     return (counts.where(F.col("_ok") & (F.col("_n") > 0))
             .select(*row_cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
             .select(*row_cols))
+
+
+def version_history(changes: DataFrame, key: str, order: Sequence[str], bucket: Column, at: str,
+                    values: Sequence[str], op: str = "op") -> DataFrame:
+    """Every version of every key, with the time it was valid.
+
+    An add (+I, +U) starts a version and ends the one before it; '-D' ends the open version, if
+    any; '-U' changes nothing.  ``bucket`` must not decrease along ``order`` within a key.
+    Changes are numbered, and each is joined to the next one of its key by number, so a key with
+    many changes spreads over many tasks.  Returns ``key``, ``version_no``, ``values``,
+    ``valid_from``, ``valid_to`` (null while open) and ``deleted``.
+    """
+    applied = changes.where(F.col(op).isin(*ADDS, "-D") & F.col(key).isNotNull())
+    starts = F.col(op).isin(*ADDS)
+    numbered = running_sums(applied, [key], list(order), {"_n": F.lit(1), "version_no": F.when(starts, 1).otherwise(0)}, bucket)
+    ends = numbered.select(key, (F.col("_n") - 1).alias("_n"), F.col(at).alias("valid_to"), (~starts).alias("deleted"))
+    versions = numbered.where(starts).join(ends, [key, "_n"], "left")
+    return versions.select(key, F.col("version_no").cast("long").alias("version_no"), *values, F.col(at).alias("valid_from"),
+                           "valid_to", F.coalesce("deleted", F.lit(False)).alias("deleted"))

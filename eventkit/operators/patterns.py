@@ -26,7 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +84,28 @@ def hot_streak_once(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot:
                        F.col("_m.fh").alias("first_hot_ts"))
 
 
+def hot_streak_once_by_day(df: DataFrame, key: str, ts: str, ties: Sequence[str], hot: Column,
+                           limit_seconds: float = 2.0) -> DataFrame:
+    """Like ``hot_streak_once``, but midnight in the session's time zone cuts a streak into parts.
+
+    Each part can complete once, counted from its own first hot reading.  Returns the
+    completing readings with ``part_start_ts`` and ``streak_start_ts``.  The start of a streak
+    is carried over from earlier days through one row for each part.
+    """
+    pos = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(ties)])
+    runs = with_run_numbers(df, key, ts, ties, hot).where((F.col("_run") >= 1) & F.col("_hot"))
+    rows = runs.withColumn("_pos", pos).withColumn("_day", F.to_date(ts))
+    part = [key, "_run", "_day"]
+    parts = rows.groupBy(*part).agg(F.min("_pos").alias("_first"))
+    parts = parts.withColumn("_start", F.min("_first.t").over(Window.partitionBy(key, "_run")))
+    late_enough = F.unix_micros(ts) >= F.unix_micros("_first.t") + F.lit(_interval_micros(limit_seconds))
+    cols = [c for c in df.columns if c != key]
+    best = (rows.join(parts, part).where((F.col("_pos") > F.col("_first")) & late_enough).groupBy(*part)
+            .agg(F.min(F.struct("_pos", *cols, F.col("_first.t").alias("part_start_ts"),
+                                F.col("_start").alias("streak_start_ts"))).alias("_m")))
+    return best.select(key, *[f"_m.{c}" for c in [*cols, "part_start_ts", "streak_start_ts"]])
+
+
 def _chain_matches(times: np.ndarray, limit_us: int,
                    pending_start: int | None) -> tuple[list[tuple[int, int]], int | None]:
     """Chain matches over the sorted times (microseconds) of one key's hot readings.

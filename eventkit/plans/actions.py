@@ -7,7 +7,7 @@ lower-cased wherever a job groups by them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkit.functions.text import decode_url
@@ -442,3 +442,25 @@ CONCAT_USER_ACTIONS_SQL = """
 SELECT user_id, string_agg(COALESCE(action, 'null'), '' ORDER BY action_ts, event_id) AS actions
 FROM (SELECT DISTINCT * FROM action_log) WHERE user_id IS NOT NULL GROUP BY 1
 """
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For users first seen on the same day, how many have an event on each later day."""
+    utc_session(spark)
+    log = read_table(spark, base_dir, "action_log").where("user_id IS NOT NULL")
+    days = log.select("user_id", F.to_date("action_ts").alias("day")).distinct()
+    seen = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    active = (seen.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after"))
+              .agg(F.count("*").alias("active_users")))
+    # on day 0 every user of the cohort is active
+    cohort = F.max("active_users").over(Window.partitionBy("first_day"))
+    return active.select("first_day", "days_after", cohort.alias("cohort_users"), "active_users")
+
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(action_ts AS DATE) AS day FROM action_log WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, MIN(day) AS first_day FROM d GROUP BY user_id),
+c AS (SELECT first_day, COUNT(*) AS cohort_users FROM f GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INT), cohort_users, COUNT(*)
+FROM d JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY ALL
+"""

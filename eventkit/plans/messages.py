@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from eventkit.functions.text import java_split, utf16_units
 from eventkit.operators import udfs
+from eventkit.operators.cells import merge_cell_changes, number_versions
+from eventkit.operators.changelog import version_history
 from eventkit.operators.transforms import tag_lines
 from eventkit.session import fresh_dir, utc_session
 from eventkit.sources import messages as decode
@@ -94,6 +96,16 @@ def products_cdc_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every product with the time it was valid; malformed events are quarantined."""
+    msgs = _topic(spark, base_dir, "products_binlog").select("kpartition", "koffset", "msg_ts", "payload")
+    good, bad = decode.decode_cdc(msgs, "payload")
+    bad.write.mode("errorifexists").parquet(fresh_dir(spark, "product-history-quarantine"))
+    stretch = F.shiftleft(F.col("kpartition").cast("long"), 40) + F.floor(F.col("koffset") / 10_000)
+    return version_history(good, "id", ["kpartition", "koffset", "pos"], stretch, "msg_ts",
+                           ["name", "description", "weight"])
+
+
 def parse_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide-column put lines to one row per cell; bad lines are quarantined whole."""
     msgs = _topic(spark, base_dir, "cell_puts").select("kpartition", "koffset", "payload")
@@ -127,6 +139,28 @@ def read_cells_range(spark: SparkSession, base_dir: str, start_key: str = "",
     return read_cells(snap, start_key, stop_key, versions)
 
 
+def merge_cell_messages(spark: SparkSession, puts: DataFrame, deletes: DataFrame, snapshot: str | None = None,
+                        max_versions: int = 1) -> str:
+    """Apply put lines and row deletes to a snapshot folder and write a new one; returns its path.
+
+    ``puts`` are messages with ``payload`` lines, of which bad ones are rejected whole; ``deletes`` has
+    ``row_key`` and ``version``.  The old snapshot stays as it is.
+    """
+    utc_session(spark)
+    lines, _ = decode.parse_cells(puts.select("kpartition", "koffset", F.col("msg_ts").alias("version"), "payload"))
+    old = [spark.read.parquet(f"{snapshot}/{part}") for part in ("cells", "deleted_rows")] if snapshot else [None, None]
+    cells, deleted_rows = merge_cell_changes(lines, deletes, *old, max_versions=max_versions)
+    path = fresh_dir(spark, "cells-snapshot")
+    cells.write.parquet(f"{path}/cells")
+    deleted_rows.write.parquet(f"{path}/deleted_rows")
+    return path
+
+
+def snapshot_cells(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The cells of a merged snapshot folder with their version numbers."""
+    return number_versions(spark.read.parquet(f"{snapshot}/cells"))
+
+
 ALERT_SCHEMA = "id BIGINT, data STRING, priority STRING"
 ROUTES = {"critical": "CRITICAL", "major": "MAJOR", "minor": "MINOR"}
 

@@ -386,3 +386,40 @@ def register_sql_functions(spark: SparkSession, base_dir: str) -> DataFrame:
                java_mod(r.review_id, 7) AS bucket, w.word, w.length
         FROM order_reviews_v r, LATERAL split_words(r.review_text, '[^A-Za-z0-9_]+') w
     """)
+
+
+def order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order: its latest state, what was shipped and when, and how it was reviewed.
+
+    Each feed is reduced to one row per order before the joins, so several shipments and
+    several reviews of an order don't multiply each other.
+    """
+    utc_session(spark)
+    latest = F.max(F.struct("order_time", "server_ts", "amount", "gds_id", "area_id"))
+    orders = (read_table(spark, base_dir, "goods_orders").groupBy("order_id")
+              .agg(F.min("order_time").alias("ordered"), latest.alias("last")))
+    shipments = (read_table(spark, base_dir, "order_shipments").distinct().groupBy("order_id")
+                 .agg(F.count("*").alias("shipments"), F.min("ship_time").alias("shipped")))
+    reviews = (read_table(spark, base_dir, "order_reviews").groupBy("order_id")
+               .agg(F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars")))
+    joined = orders.join(shipments, "order_id", "left").join(reviews, "order_id", "left")
+    return joined.select(
+        "order_id", F.timestamp_millis("ordered").alias("order_ts"), "last.gds_id", "last.area_id", "last.amount",
+        F.coalesce("shipments", F.lit(0)).alias("shipments"), F.timestamp_millis("shipped").alias("first_ship_ts"),
+        (F.col("shipped") - F.col("ordered")).alias("ship_delay_ms"),
+        F.coalesce("reviews", F.lit(0)).alias("reviews"), "avg_stars")
+
+
+ORDER_FULFILMENT_SQL = """
+WITH o AS (
+  SELECT *, MIN(order_time) OVER (PARTITION BY order_id) AS ordered,
+         ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY order_time DESC, server_ts DESC,
+                            amount DESC NULLS LAST, gds_id DESC, area_id DESC NULLS LAST) AS n
+  FROM goods_orders),
+s AS (SELECT order_id, COUNT(*) AS shipments, MIN(ship_time) AS shipped
+      FROM (SELECT DISTINCT * FROM order_shipments) GROUP BY order_id),
+r AS (SELECT order_id, COUNT(*) AS reviews, AVG(stars) AS avg_stars FROM order_reviews GROUP BY order_id)
+SELECT order_id, make_timestamp(ordered * 1000), gds_id, area_id, amount, COALESCE(shipments, 0),
+       make_timestamp(shipped * 1000), shipped - ordered, COALESCE(reviews, 0), avg_stars
+FROM o LEFT JOIN s USING (order_id) LEFT JOIN r USING (order_id) WHERE n = 1
+"""

@@ -58,6 +58,34 @@ FROM c WHERE k = 1
 """
 
 
+def bounded_streaks_by_window(spark: SparkSession, base_dir: str, limit: float = 2.0) -> DataFrame:
+    """One alert per UTC day and hot streak that stays hot for ``limit`` seconds of that day."""
+    utc_session(spark)
+    alerts = patterns.hot_streak_once_by_day(_valued_readings(spark, base_dir), "device_id", "reading_ts",
+                                             SENSOR_TIES, F.col("temperature") >= HOT_AT, limit)
+    return alerts.select(*ALERT_COLUMNS[:-1], "part_start_ts", "streak_start_ts")
+
+
+BOUNDED_STREAKS_BY_WINDOW_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings WHERE temperature IS NOT NULL),
+n AS (
+  SELECT *, CAST(reading_ts AS DATE) AS day,
+         SUM(CASE WHEN temperature >= 50 THEN 0 ELSE 1 END) OVER (
+           PARTITION BY device_id ORDER BY reading_ts, src_partition, src_offset
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM r),
+h AS (
+  SELECT *, MIN(reading_ts) OVER (PARTITION BY device_id, run) AS streak_start_ts,
+         MIN(reading_ts) OVER (PARTITION BY device_id, run, day) AS part_start_ts,
+         ROW_NUMBER() OVER (PARTITION BY device_id, run, day
+                            ORDER BY reading_ts, src_partition, src_offset) AS rn
+  FROM n WHERE temperature >= 50 AND run >= 1)
+SELECT device_id, reading_ts, temperature, src_partition, src_offset, part_start_ts, streak_start_ts
+FROM h WHERE rn > 1 AND reading_ts >= part_start_ts + INTERVAL 2 SECOND
+QUALIFY ROW_NUMBER() OVER (PARTITION BY device_id, run, day ORDER BY rn) = 1
+"""
+
+
 def hot_again_alerts(spark: SparkSession, base_dir: str, limit: float = 2.0) -> DataFrame:
     """Alerts when a device is hot again ``limit`` seconds after a hot reading."""
     utc_session(spark)

@@ -8,6 +8,7 @@ from eventkit.plans import actions, calls, files, messages, orders, payments, se
 from oracle import assert_same, duck, duck_rows, spark_rows
 
 CASES = [
+    (sensors.bounded_streaks_by_window, sensors.BOUNDED_STREAKS_BY_WINDOW_SQL),
     (sensors.device_arrival_window_avg, sensors.DEVICE_ARRIVAL_WINDOW_AVG_SQL),
     (sensors.device_daily_alert_summary, sensors.DEVICE_DAILY_ALERT_SUMMARY_SQL),
     (sensors.device_rolling_max, sensors.DEVICE_ROLLING_MAX_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (actions.time_of_day_json, actions.TIME_OF_DAY_JSON_SQL),
     (actions.user_count_windows, actions.USER_COUNT_WINDOWS_SQL),
     (actions.user_rule_set_alerts, actions.USER_RULE_SET_ALERTS_SQL),
+    (actions.user_retention, actions.USER_RETENTION_SQL),
     (actions.user_sessions, actions.USER_SESSIONS_SQL),
     (payments.async_customer_lookup, payments.ASYNC_CUSTOMER_LOOKUP_SQL),
     (payments.customer_totals_changelog, payments.CUSTOMER_TOTALS_CHANGELOG_SQL),
@@ -56,6 +58,7 @@ CASES = [
     (orders.area_order_stats, orders.AREA_ORDER_STATS_SQL),
     (orders.auto_review_after_timeout, orders.AUTO_REVIEW_AFTER_TIMEOUT_SQL),
     (orders.interval_join_orders, orders.INTERVAL_JOIN_ORDERS_SQL),
+    (orders.order_fulfilment, orders.ORDER_FULFILMENT_SQL),
     (orders.order_epoch_conversions, orders.ORDER_EPOCH_CONVERSIONS_SQL),
     (orders.review_word_count, orders.REVIEW_WORD_COUNT_SQL),
     (orders.running_total_per_product, orders.RUNNING_TOTAL_PER_PRODUCT_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.session import fresh_dir, utc_session
-from eventkit.streaming import lateness
+from eventkit.streaming import corrected, lateness
 from eventkit.streaming.runner import read_stream, run, write_batches, write_files
 
 RAW_MESSAGES_SCHEMA = ("topic STRING, kpartition INT, koffset BIGINT, msg_ts TIMESTAMP, "
@@ -116,24 +116,71 @@ PAYMENTS_SCHEMA = "t_id BIGINT, t_time TIMESTAMP, t_customer_id BIGINT, t_amount
 SHOPPERS_SCHEMA = "customer_id BIGINT, name STRING, city STRING, signup_ts TIMESTAMP"
 
 
+def decode_payments(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Payments from JSON messages with ISO-8601 instants and exact decimals.
+
+    A message that does not have this form fails the job.
+    """
+    payment = F.from_json(col, PAYMENTS_SCHEMA, {"mode": "FAILFAST"})
+    return lines.select(payment.alias("payment")).select("payment.*")
+
+
+def join_distinct_payments(payments: DataFrame, shoppers: DataFrame, out: str, checkpoint: str) -> None:
+    """Append each distinct payment of a stream once, with the name of its customer from another.
+
+    Whichever side comes first waits for the other without a time limit.
+    """
+    payments = payments.dropDuplicates(["t_id", "t_time", "t_customer_id", "t_amount"])
+    joined = payments.join(shoppers, payments["t_customer_id"] == shoppers["customer_id"]).select(
+        "t_id", F.col("name").alias("c_name"), F.col("t_amount").try_cast("decimal(5,2)").alias("t_amount"))
+    run(write_files(joined, out, checkpoint))
+
+
 def dedup_join_stream(spark: SparkSession, payments_src: str, shoppers_src: str, out: str,
                       checkpoint: str, horizon: str | None = None) -> None:
-    """Distinct payments joined to shoppers, both read as streams; append-only output.
+    """Distinct payments joined to shoppers, both read as streams of table files.
 
-    Without ``horizon`` the distinct and join state keep every key (the
-    semantics of an unbounded changelog join); with it, both are bounded by a
-    watermark on transaction time.
+    With ``horizon`` the state of the distinct is bounded by a watermark on transaction time.
     """
     utc_session(spark)
-    pay = read_stream(spark, payments_src, PAYMENTS_SCHEMA, 1)
-    shop = read_stream(spark, shoppers_src, SHOPPERS_SCHEMA, 1)
+    payments = read_stream(spark, payments_src, PAYMENTS_SCHEMA, 1)
     if horizon:
-        pay = pay.withWatermark("t_time", horizon)
-    pay = pay.dropDuplicates(["t_id", "t_time", "t_customer_id", "t_amount"])
-    joined = pay.join(shop, pay["t_customer_id"] == shop["customer_id"], "inner").select(
-        "t_id", F.col("name").alias("c_name"),
-        F.col("t_amount").try_cast("decimal(5,2)").alias("t_amount"))
-    run(write_files(joined, out, checkpoint))
+        payments = payments.withWatermark("t_time", horizon)
+    join_distinct_payments(payments, read_stream(spark, shoppers_src, SHOPPERS_SCHEMA, 1), out, checkpoint)
+
+
+def payment_messages_join(spark: SparkSession, messages_src: str, shoppers_src: str, out: str, checkpoint: str,
+                          max_files: int = 1) -> DataFrame:
+    """Payment messages from text files joined to shoppers; returns what has been written."""
+    utc_session(spark)
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(messages_src)
+    join_distinct_payments(decode_payments(lines), read_stream(spark, shoppers_src, SHOPPERS_SCHEMA, max_files), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+GOODS_ORDERS_SCHEMA = ("order_id BIGINT, order_time BIGINT, gds_id STRING, area_id STRING, user_id STRING, amount DOUBLE, "
+                       "server_ts TIMESTAMP_NTZ, p_date STRING")
+
+
+def hot_streak_once_stream(spark: SparkSession, source: str, limit: float = 2.0, max_files: int = 1) -> DataFrame:
+    """Alerts of the sensor feed in a folder of files, corrected after late readings."""
+    utc_session(spark)
+    return corrected.hot_alerts(read_stream(spark, source, SENSOR_SCHEMA, max_files), fresh_dir(spark, "hot-alerts"),
+                                fresh_dir(spark, "hot-alerts-checkpoint"), limit)
+
+
+def session_window_stream(spark: SparkSession, source: str, gap: float = 5.0, max_files: int = 1) -> DataFrame:
+    """Sessions of the click log in a folder of files, corrected after late events."""
+    utc_session(spark)
+    return corrected.sessions(read_stream(spark, source, ACTION_LOG_SCHEMA, max_files), fresh_dir(spark, "sessions"),
+                              fresh_dir(spark, "sessions-checkpoint"), gap)
+
+
+def area_toplist_by_minute(spark: SparkSession, source: str, n: int = 3, every_seconds: int = 60, max_files: int = 1) -> DataFrame:
+    """The best-selling products of each area after every minute, from a folder of order files."""
+    utc_session(spark)
+    return corrected.top_lists(read_stream(spark, source, GOODS_ORDERS_SCHEMA, max_files), fresh_dir(spark, "top-lists"),
+                               fresh_dir(spark, "top-lists-checkpoint"), n, every_seconds)
 
 
 def session_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

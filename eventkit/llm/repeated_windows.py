@@ -5,9 +5,11 @@ sequences, its minimiser.  Consecutive windows with the same minimiser travel as
 one packed string to that minimiser's bucket; equal windows have equal
 minimisers, so each bucket can sort and count its windows alone.
 
-Strings equal inside one map batch are merged before the shuffle, and windows of
-minimisers that are very frequent travel one by one to a bucket chosen by the
-window itself, so no bucket gathers a large share of the corpus.
+Strings equal inside one map batch are merged before the shuffle.  Very frequent 5-word
+sequences are no minimisers, so a window that only touches a common passage travels by words
+of its own surroundings.  A window inside such a passage has no other sequences; it travels by a
+minimiser of 20 words, and the strings of all copies of the passage are equal and merged.  So
+no bucket gathers a large share of the corpus.
 """
 
 from __future__ import annotations
@@ -24,18 +26,20 @@ from eventkit.llm.words import hash_words, slices, sliding_min, texts_of, window
 
 WINDOW = 35
 GRAM = 5
+LONG_GRAM = 20
 BUCKET_BYTES = 8 << 20
 """Packed text that one bucket group should hold."""
 FLUSH_BYTES = 16 << 20
 """Input text whose strings are merged and sent together."""
 SAMPLE_DOCS = 20_000
-"""Rows read to find very frequent minimisers; it decides only how windows travel."""
-HOT_SHARE = 2_000
-"""A minimiser with over one ``HOT_SHARE``-th of the sampled strings is very frequent, so there are fewer of them than that."""
+"""Rows read to find very frequent sequences; it decides only how windows travel."""
+HOT_SHARE = 500
+"""A sequence is very frequent if it occurs more than once in so many sampled rows."""
 
 _SENT = "target int, docs array<bigint>, texts array<bigint>, starts array<int>, ends array<int>, packed binary"
 _SPANS = "doc_id bigint, text_key bigint, begin int, stop int"
 _MANY = -1
+_NO_GRAM = np.uint64(2**64 - 1)
 
 
 def text_key(text: Column) -> Column:
@@ -45,22 +49,39 @@ def text_key(text: Column) -> Column:
 def _strings(texts: list[bytes], window: int, hot: np.ndarray):
     """Words, and first window, last window and bucket of each packed string."""
     words = hash_words(texts)
-    mins = sliding_min(window_hashes(words.hash, GRAM), window - GRAM + 1)
+    grams = window_hashes(words.hash, GRAM)
+    if len(hot):
+        grams = np.where(np.isin(grams, hot), _NO_GRAM, grams)
+    mins = sliding_min(grams, window - GRAM + 1)
     at = np.flatnonzero(words.left[: len(mins)] >= window)
     if not len(at):
         return words, at, at, mins[:0]
     value, doc = mins[at], words.doc[at]
+    common = value == _NO_GRAM
+    if common.any():
+        value = np.where(common, sliding_min(window_hashes(words.hash, LONG_GRAM), window - LONG_GRAM + 1)[at], value)
     new = np.ones(len(at), bool)
     new[1:] = (value[1:] != value[:-1]) | (doc[1:] != doc[:-1])
-    if len(hot):
-        single = np.isin(value, hot)
-        new[single] = True
-        value = np.where(single, window_hashes(words.hash, window)[at], value)
-        new[1:] |= single[:-1]
     begins = np.flatnonzero(new)
     return words, at[begins], at[np.append(begins[1:], len(at)) - 1], value[begins]
 
 
+def merge_spans(doc: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Spans of the same document that touch or overlap, joined."""
+    order = np.lexsort((start, text, doc))
+    doc, text, start, end = doc[order], text[order], start[order], end[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])
+    part = np.cumsum(new)
+    # positions are made to rise from document to document, so that one running maximum serves all
+    shift = part * (int(end.max(initial=0)) + 1)
+    reached = np.maximum.accumulate(end + shift)
+    new[1:] |= (start + shift)[1:] > reached[:-1]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(doc))[: len(first)] - 1
+    return [doc[first], text[first], start[first], (reached - shift)[last]]
+
+
 def _scatter(window: int, targets: int, hot: np.ndarray):
     def send(strings: dict, found: list, pack) -> pa.RecordBatch:
         """One row for each target, and one with the spans already known to repeat."""
@@ -74,7 +95,7 @@ def _scatter(window: int, targets: int, hot: np.ndarray):
             for column, value in zip(rows.values(), row):
                 column.append(value)
         if found:
-            doc, text, start, end = np.array(found, np.int64).T
+            doc, text, start, end = merge_spans(*np.array(found, np.int64).T)
             for column, value in zip(rows.values(), (int(text[0] % targets), doc, text, start, end, None)):
                 column.append(value)
         kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
@@ -154,27 +175,26 @@ def _count(window: int):
                 at = at[begins]
                 s = string[at]
                 out.append([docs[s], texts[s], starts[s] + place[at], starts[s] + place[last] + window])
-        columns = [np.concatenate(c) for c in zip(*out)]
+        columns = merge_spans(*(np.concatenate(c).astype(np.int64) for c in zip(*out)))
         kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
         return pa.table([pa.array(c.astype(np.int64)).cast(k) for c, k in zip(columns, kinds)], names=["doc_id", "text_key", "begin", "stop"])
 
     return run
 
 
-def frequent_minimisers(docs: DataFrame, rows: int, window: int) -> np.ndarray:
-    """Minimisers with a large share of the packed strings, from at most about ``SAMPLE_DOCS`` rows."""
+def frequent_grams(docs: DataFrame, rows: int) -> np.ndarray:
+    """Sequences of ``GRAM`` words found in a large share of at most about ``SAMPLE_DOCS`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column("text"))
             for a, b in slices(texts):
-                value, n = np.unique(_strings(texts[a:b], window, np.zeros(0))[3], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], names=["value", "n"])
+                value, n = np.unique(window_hashes(hash_words(texts[a:b]).hash, GRAM), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["value", "n"])
 
     part = docs.select("text").sample(min(1.0, SAMPLE_DOCS / max(rows, 1)), seed=1)
     counts = part.mapInArrow(run, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
-    share = counts.agg(F.sum("n")).first()[0] or 0
-    hot = counts.where(F.col("n") > max(20, share / HOT_SHARE)).select("value").collect()
+    hot = counts.where(F.col("n") > max(20, min(rows, SAMPLE_DOCS) / HOT_SHARE)).select("value").collect()
     return np.array([r[0] for r in hot], np.int64).view(np.uint64)
 
 
@@ -186,7 +206,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     spark = docs.sparkSession
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    hot = frequent_minimisers(docs, rows, window)
+    hot = frequent_grams(docs, rows)
     targets = max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * (size or 0) // BUCKET_BYTES)
     sent = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key")).mapInArrow(_scatter(window, targets, hot), _SENT)
     return sent.groupBy("target").applyInArrow(_count(window), _SPANS)

@@ -48,6 +48,22 @@ def test_repeated_windows_are_removed(make_docs):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), sum(inside), kept)
 
 
+def test_a_very_common_passage_is_removed_whole(make_docs):
+    common = PASSAGE.split()
+    texts = [f"{_text(100 + i, 40)} {' '.join(common[i % 3 : 70 - i % 5])} {_text(300 + i, 20 + i)}" for i in range(60)]
+    texts += [" ".join(common[:34]), " ".join(common[20:55]), texts[0], _text(500, 80)]
+    docs = make_docs(texts)
+    assert len(repeated_windows.frequent_grams(docs, len(texts))) > 50
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in repeated_windows.remove_repeated_windows(docs).collect()}
+    assert got == {i: (len(words), sum(inside)) for i, (words, inside) in enumerate(_repeats(texts, 35))}
+    assert repeated_windows.repeated_spans(docs).count() < 8 * len(texts)
+
+
+def test_touching_spans_are_joined():
+    doc, text, start, end = np.array([(1, 5, 0, 4), (1, 5, 4, 6), (1, 5, 7, 9), (1, 6, 2, 3), (0, 6, 2, 9), (0, 6, 3, 4), (0, 6, 8, 10)]).T
+    assert np.array(repeated_windows.merge_spans(doc, text, start, end)).T.tolist() == [[0, 6, 2, 10], [1, 5, 0, 6], [1, 5, 7, 9], [1, 6, 2, 3]]
+
+
 def test_rows_with_one_id_or_none_are_separate(make_docs):
     docs = make_docs([PASSAGE, PASSAGE, _text(9, 40), _text(10, 40)], [1, 1, 1, None])
     got = sorted((r.n_words, r.n_removed) for r in repeated_windows.remove_repeated_windows(docs).collect())

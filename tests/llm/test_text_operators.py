@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -147,6 +149,39 @@ def test_edited_benchmark_items_are_found_at_the_full_limit():
     assert sum(found.get((i, i)) == edits for i, edits in exact.items()) >= decontamination.RECALL * len(items)
 
 
+def _plain_spans(text):
+    """Base spans by Python's regular expressions and checks."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda f: 12 <= len(digits(f)) <= 19 and luhn(digits(f))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda f: 9 <= len(digits(f)) <= 15),
+    }
+    found = [(m.start(), n, m.end()) for n, (pattern, valid) in enumerate(kinds.values()) for m in re.finditer(pattern, text) if valid(m[0])]
+    return sorted(found)
+
+
+def test_personal_data_spans_equal_those_of_plain_patterns(make_docs):
+    rng = random.Random(8)
+    # made-up numbers and addresses
+    parts = ["a.b@c-d.ef", "x@y", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 1234567", "+1", "😀é", ", ", " ", "\n", "12", "@", ".", "-", "77"]
+    texts = ["".join(rng.choices(parts, k=rng.choice([3, 12, 60]))) for _ in range(200)] + ["1.2.3.4 4111 1111 1111 1111 " * 300, None, ""]
+    rows = personal_data.find_personal_data(make_docs(texts), personal_data.SpanModel(None, 1.0)).select("row.doc_id", "base", "spans").collect()
+    assert {r.doc_id: [(s.start, s.kind, s.end) for s in r.base] for r in rows} == {i: _plain_spans(t or "") for i, t in enumerate(texts)}
+
+
+def test_a_text_with_very_many_numbers_takes_seconds(make_docs):
+    # made-up numbers: every second one is a valid card number
+    text = "4111111111111111, 5111, " * 50_000
+    began = time.monotonic()
+    model = personal_data.SpanModel(None, 1.0)
+    assert personal_data.find_personal_data(make_docs([text]), model).select(F.size("base").alias("n")).first().n == 50_000
+    assert personal_data.redact(make_docs([text]), model).first().text == "[CARD], 5111, " * 50_000
+    assert time.monotonic() - began < 60
+
+
 def test_personal_data_spans_match_plain_patterns(make_docs):
     # invented addresses and numbers
     texts = [None, "", "a@b.c_d@e.f x@y 1.2.3.4.5 1.2.3.256 😀 4111 1111 1111 1111 +1 (555) 444-3333", "1" * 3000 + " " + "a" * 5000, "4111 1111 1111 1112 +12"]

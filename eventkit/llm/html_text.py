@@ -28,6 +28,9 @@ NEVER_TEXT = frozenset("script style noscript template head title textarea selec
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 """Elements that hold no article text unless labelled pages show otherwise."""
 ASIDE_NAMES = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?:[^a-z]|$)")
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[-_]\S+")
+"""Names that tell how a page is laid out, not what an element holds."""
+PAGE = frozenset("html body main".split())
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S | re.I)
@@ -38,34 +41,56 @@ def tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """Kind, content, innermost block and whether it lies in an element that is no text.
 
     Kinds are ``open`` and ``close`` for block tags, and ``text``.  The label element is
-    reported as ``label`` and is no block.
+    reported as ``label`` and is no block.  An element that a class or id names as an aside is an
+    ordinary one if it holds most of the page's words: the name then tells of the page's layout.
     """
+    found, held = _tokens(page, frozenset())
+    layout = frozenset(n for n, words in held.items() if n and 2 * words > sum(held.values()))
+    return iter(_tokens(page, layout)[0] if layout else found)
+
+
+def _tokens(page: str, layout: frozenset[int]) -> tuple[list[tuple[str, str, str, bool]], Counter]:
+    """The tokens, and the words under each element named as an aside, by the place of its tag; 0 for others."""
+    held, named, out, labels = Counter(), [], [], 0
     stack: list[tuple[str, str, bool]] = []
     for m in _TOKEN.finditer(page):
         tag = (m[3] or "").lower()
+        block, silent = (stack[-1][1], stack[-1][2]) if stack else ("body", False)
         if not tag:
             if m[1] or m[0].startswith(("<!", "<?")):
                 continue
-            yield "text", m[0], stack[-1][1] if stack else "body", bool(stack and stack[-1][2])
+            out.append(("text", m[0], block, silent))
+            if not silent:
+                held[named[0][1] if named else 0] += m[0].count(" ") + 1
         elif tag == LABEL:
-            yield "label", m[2], "", False
+            labels += -1 if m[2] else 1
+            out.append(("label", m[2], "", False))
+        elif tag == "hr":
+            out.append(("close", tag, tag, silent))
         elif tag in INLINE or tag in VOID:
-            yield "text", " " if tag == "br" else "", stack[-1][1] if stack else "body", bool(stack and stack[-1][2])
+            out.append(("text", " " if tag == "br" else "", block, silent))
         elif m[2]:
             if any(t == tag for t, _, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-            yield "close", tag, tag, bool(stack and stack[-1][2])
+                while named and named[-1][0] >= len(stack):
+                    named.pop()
+            out.append(("close", tag, tag, bool(stack and stack[-1][2])))
         else:
             if stack and stack[-1][0] in CLOSED_BY_BLOCK:
                 stack.pop()
             names = " ".join(filter(None, (x for n in _NAME.findall(m[4]) for x in n))).lower()
-            aside = tag in ASIDE or bool(ASIDE_NAMES.search(names))
+            by_name = tag not in PAGE and m.start() not in layout and bool(ASIDE_NAMES.search(LAYOUT_NAMES.sub(" ", names)))
+            own_header = tag == "header" and labels > 0  # the title of the article, not of the site
+            aside = by_name or tag in ASIDE and not own_header
             silent = tag in NEVER_TEXT or bool(stack and stack[-1][2])
             outer = stack[-1][1] if stack else "body"
             block = f"{tag}.aside" if aside else outer if outer.endswith(".aside") else tag
+            if by_name:
+                named.append((len(stack), m.start()))
             stack.append((tag, block, silent))
-            yield "open", block, block, silent
+            out.append(("open", block, block, silent))
+    return out, held
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:

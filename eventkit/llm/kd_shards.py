@@ -18,7 +18,7 @@ BINS = 1024
 REFINEMENTS = 3
 RANGE = BINS**REFINEMENTS
 LARGE_GROUP = 0.05
-"""Copies of one text that hold more than this share of a shard's target are spread."""
+"""Copies of one text that hold more than this share of a shard's target get their shard first."""
 BUCKET_ROWS = 100_000
 
 
@@ -47,8 +47,20 @@ def _of_node(values: dict[int, int]) -> Column:
     return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("node"))
 
 
-def split_tree(points: DataFrame, dims: list[str], leaves: int) -> Column:
-    """Leaf number of a point: a tree over ``dims``, integers below ``RANGE``, with equal sums of ``weight``."""
+def place_groups(sizes: dict[int, int], rooms: list[float]) -> dict[int, int]:
+    """Leaf of each group that fits into one, largest first where there is most room; reduces ``rooms``."""
+    placed = {}
+    for key in sorted(sizes, key=lambda k: (-sizes[k], k)):
+        leaf = max(range(len(rooms)), key=rooms.__getitem__)
+        if sizes[key] <= rooms[leaf]:
+            placed[key] = leaf
+            rooms[leaf] -= sizes[key]
+    return placed
+
+
+def split_tree(points: DataFrame, dims: list[str], rooms: list[float]) -> Column:
+    """Leaf number of a point: a tree over ``dims``, integers below ``RANGE``, with sums of ``weight`` in proportion to ``rooms``."""
+    leaves = len(rooms)
     root = _Node(0, leaves)
     level = [root] if leaves > 1 else []
     while level:
@@ -59,7 +71,8 @@ def split_tree(points: DataFrame, dims: list[str], leaves: int) -> Column:
         for row in spread:
             n = nodes[row.node]
             n.dim = max(dims, key=lambda d: row[d])
-            rest[n.first] = row.total * (n.leaves // 2) / n.leaves
+            low, both = (sum(rooms[n.first : n.first + k]) for k in (n.leaves // 2, n.leaves))
+            rest[n.first] = row.total * (low / both if both > 0 else 0.5)
         rows = rows.withColumn("value", F.element_at(F.array(*dims), _of_node({k: dims.index(n.dim or dims[0]) + 1 for k, n in nodes.items()})))
         width = RANGE
         for _ in range(REFINEMENTS):
@@ -94,8 +107,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of each row.
 
     ``size`` is the UTF-8 length of ``text`` and 8 more; the shards' sums of it are nearly
-    equal.  Equal texts share a shard unless their copies alone would unbalance it; those,
-    and rows equal in every column used, are spread.  ``slot`` numbers a shard's rows
+    equal.  Equal texts share a shard; large groups of them get theirs first, and the other rows
+    are balanced around them.  Only copies that fit into no shard together are spread.  ``slot`` numbers a shard's rows
     from 0.  Null texts count as empty, and a null or missing ``lang`` as a value of its own.
     """
     spark = docs.sparkSession
@@ -113,11 +126,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     count, total = rows.agg(F.count("*"), F.sum("size")).first()
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("held"))
     # fewer than shards / LARGE_GROUP of them, as their sizes add up to the total at most
-    large = groups.where(F.col("held") > LARGE_GROUP * (total or 0) / shards).select("text_key").withColumn("spread", F.lit(True))
+    large = {r.text_key: r.held for r in groups.where(F.col("held") > LARGE_GROUP * (total or 0) / shards).collect()}
+    rooms = [(total or 0) / shards] * shards
+    fixed = place_groups(large, rooms)
+    large = spark.createDataFrame([(k, fixed.get(k), k not in fixed) for k in large], "text_key bigint, fixed int, spread boolean")
     points = rows.join(F.broadcast(large), "text_key", "left").withColumn("weight", F.col("size"))
     tie = F.when(F.col("spread"), F.floor(F.col("any") * BINS**2)).otherwise(F.shiftright("text_key", 20))
     points = points.select("*", *[_dimension(v, tie).alias(f"by_{k}") for k, v in (("lang", F.col("lang")), ("length", F.log2("size") / 40))]).checkpoint()
-    placed = points.withColumn("shard", split_tree(points, ["by_lang", "by_length"], shards).cast("int"))
+    tree = split_tree(points.where("fixed IS NULL"), ["by_lang", "by_length"], rooms)
+    placed = points.withColumn("shard", F.coalesce("fixed", tree.cast("int")))
     return _with_slots(placed.select("doc_id", "size", "text_crc32", "any", "shard"), count)
 
 

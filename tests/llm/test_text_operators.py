@@ -293,3 +293,27 @@ def test_main_text_leaves_out_everything_else(spark):
 )
 def test_empty_tables_give_empty_results(make_docs, apply):
     assert apply(make_docs(["x"]).where(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><article><p>one two three</p></article></body>', "one two three"),
+    ('<body><div class="content no-sidebar"><p>one two three</p></div></body>', "one two three"),
+    ('<body><div class="sidebar-layout"><p>one two three four</p><div class="sidebar">five</div></div></body>', "one two three four"),
+    ("<article><header><h1>A title</h1></header><p>one two three</p></article>", "A title\none two three"),
+    ("<article><p>one two<hr>three four</p></article>", "one two\nthree four"),
+    ('<header>My site</header><article><p>one two three</p><div class="comments">no no</div></article>', "one two three"),
+])
+def test_names_of_the_layout_drop_no_article(page, text):
+    assert html_text.main_text(page, {}) == text
+
+
+def test_equal_texts_share_a_shard_if_they_fit(make_docs):
+    texts = [_text(i, 40 + i % 30) for i in range(400)] + ["copied " * 100] * 9 + ["twice " * 150] * 2 + ["everywhere " * 60] * 300
+    shards = kd_shards.assign_shards(make_docs(texts), 8).collect()
+    of_text, sizes = {}, Counter()
+    for r in shards:
+        of_text.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert all(len(some) == 1 for text, some in of_text.items() if not text.startswith("everywhere"))
+    assert len(of_text["everywhere " * 60]) > 1
+    assert max(sizes.values()) < 1.05 * min(sizes.values())

@@ -19,22 +19,6 @@ from pyspark.sql import types as T
 REQUEST_KEYS = 64
 
 
-class ParquetLookup:
-    """A keyed point-lookup service over one Parquet table (row-group statistics prune reads)."""
-
-    def __init__(self, path: str, key: str, value: str):
-        self.path, self.key, self.value = path, key, value
-
-    def __call__(self, keys: list) -> dict:
-        import pyarrow.dataset as ds
-
-        path = self.path[len("file:"):] if self.path.startswith("file:") else self.path
-        table = ds.dataset(path, format="parquet").to_table(
-            columns=[self.key, self.value], filter=ds.field(self.key).isin(keys))
-        pdf = table.to_pandas()
-        return dict(zip(pdf[self.key].tolist(), pdf[self.value].tolist()))
-
-
 def async_enrich(df: DataFrame, key: str, service, out_col: str, out_type: str,
                  capacity: int = 20, timeout: float = 10.0) -> DataFrame:
     """Add ``out_col`` = service(key) for every row; null keys and misses give null."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventkit.functions.text import decode_url
 from eventkit.operators import aggregates, rules, windows
 from eventkit.operators.ordered import running_sum, time_bucket, with_previous
-from eventkit.session import utc_session
+from eventkit.session import fresh_dir, utc_session
 from eventkit.sources.tables import action_events, read_table
 
 USER_ORDER = ["action_ts", "event_id"]
@@ -347,11 +347,38 @@ def _region_days(spark: SparkSession, base_dir: str) -> DataFrame:
         F.to_date("action_ts").alias("day"), "user_id")
 
 
+def store_daily_users(spark: SparkSession, base_dir: str) -> str:
+    """Write each region's users of each UTC day as bitmaps that merge over days; returns the folder."""
+    path = fresh_dir(spark, "daily-users")
+    aggregates.bitmap_sketches(_region_days(spark, base_dir), ["region_key", "day"], "user_id").write.parquet(path)
+    return path
+
+
+def weekly_active_users(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Distinct users per region of the ``days`` days that end with each day, from stored daily sets."""
+    sets = spark.read.parquet(store_daily_users(spark, base_dir))
+    daily = aggregates.bitmap_count_distinct(sets, ["region_key", "day"])
+    # each day's set counts for every period that holds the day
+    ends = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    period = aggregates.bitmap_count_distinct(sets.withColumn("day", ends), ["region_key", "day"])
+    same = F.col("d.region_key").eqNullSafe(F.col("p.region_key")) & (F.col("d.day") == F.col("p.day"))
+    return daily.alias("d").join(period.alias("p"), same).select(
+        "d.region_key", "d.day", F.col("d.users").cast("long").alias("daily_users"), F.col("p.users").cast("long").alias("period_users"))
+
+
+WEEKLY_ACTIVE_USERS_SQL = """
+WITH e AS (SELECT DISTINCT lower(trim(region)) AS region_key, CAST(action_ts AS DATE) AS day, user_id FROM action_log),
+d AS (SELECT region_key, day, COUNT(DISTINCT user_id) AS daily_users FROM e GROUP BY 1, 2)
+SELECT d.region_key, d.day, daily_users, COUNT(DISTINCT user_id) AS period_users
+FROM d JOIN e ON e.region_key IS NOT DISTINCT FROM d.region_key AND e.day BETWEEN d.day - 6 AND d.day
+GROUP BY ALL
+"""
+
+
 def bitmap_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct users and events per region and UTC day, from mergeable bitmaps."""
-    sk = aggregates.bitmap_sketches(_region_days(spark, base_dir), ["region_key", "day"],
-                                    "user_id")
-    return aggregates.bitmap_count_distinct(sk, ["region_key", "day"]).select(
+    sets = store_daily_users(spark, base_dir)
+    return aggregates.bitmap_count_distinct(spark.read.parquet(sets), ["region_key", "day"]).select(
         "region_key", "day", F.col("users").cast("long").alias("users"),
         F.col("events").cast("long").alias("events"))
 
@@ -365,9 +392,9 @@ FROM (SELECT DISTINCT * FROM action_log) GROUP BY 1, 2
 
 def hll_distinct_users(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per region and UTC day from HyperLogLog sketches."""
-    sk = aggregates.hll_sketches(_region_days(spark, base_dir), ["region_key", "day"],
-                                 "user_id", lg_k)
-    return aggregates.hll_estimate(sk, ["region_key", "day"]).select(
+    path = fresh_dir(spark, "daily-user-sketches")
+    aggregates.hll_sketches(_region_days(spark, base_dir), ["region_key", "day"], "user_id", lg_k).write.parquet(path)
+    return aggregates.hll_estimate(spark.read.parquet(path), ["region_key", "day"]).select(
         "region_key", "day", F.col("events").cast("long").alias("events"),
         F.col("users").cast("long").alias("users"))
 

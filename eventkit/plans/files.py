@@ -1,16 +1,13 @@
 """File and index jobs: compaction, day buckets, nested Parquet round trips,
-footer statistics and bulk document indexing."""
+footer statistics and JSON documents."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.session import fresh_dir, utc_session
 from eventkit.sinks import files as file_sinks
-from eventkit.sinks.topics import index_documents
 from eventkit.sources import files as file_sources
 from eventkit.sources.tables import read_table, sensor_records, table_path
 
@@ -75,36 +72,6 @@ def parquet_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("total_bytes").cast("long"))
 
 
-class FolderIndex:
-    """A document index kept as Parquet files of (doc_id, source, sent) in a folder.
-
-    It stands in for a search cluster's bulk endpoint: every bulk request
-    becomes one file, and the index content is the latest source per id.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self):
-        import time
-
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        uri = self.path if "://" in self.path else self.path.replace("file:", "file://", 1)
-        fs, root = pafs.FileSystem.from_uri(uri)
-        fs.create_dir(root, recursive=True)
-
-        def send(docs: list[tuple[str, str]]) -> list[str]:
-            table = pa.table({"doc_id": [d[0] for d in docs], "source": [d[1] for d in docs],
-                              "sent": [time.time_ns()] * len(docs)})
-            pq.write_table(table, f"{root}/bulk-{uuid.uuid4().hex}.parquet", filesystem=fs)
-            return []
-
-        return send
-
-
 def review_documents(reviews: DataFrame) -> DataFrame:
     """Reviews as (doc_id, source): source is a JSON object with nulls written as null."""
     ts_text = F.date_format(F.col("review_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
@@ -114,10 +81,9 @@ def review_documents(reviews: DataFrame) -> DataFrame:
 
 
 def index_review_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reviews upserted as JSON documents into an index by id, in bulk requests."""
+    """Reviews written as JSON documents with one document for each id."""
     utc_session(spark)
     docs = review_documents(read_table(spark, base_dir, "order_reviews"))
-    path = fresh_dir(spark, "review-index")
-    index_documents(docs, FolderIndex(path)).collect()
-    sent = spark.read.parquet(path)
-    return (sent.groupBy("doc_id").agg(F.max_by("source", "sent").alias("source")))
+    path = fresh_dir(spark, "review-documents")
+    docs.groupBy("doc_id").agg(F.max("source").alias("source")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -216,18 +216,10 @@ SELECT * FROM (
 """
 
 
-def async_customer_lookup(spark: SparkSession, base_dir: str, capacity: int = 20,
-                          timeout: float = 10.0) -> DataFrame:
-    """Each transaction's customer city from concurrent calls to a keyed lookup service.
-
-    The service is a point-lookup store over the shoppers table, queried
-    from the executors with at most ``capacity`` requests in flight.
-    """
-    from eventkit.operators.enrich import ParquetLookup, async_enrich
-    from eventkit.sources.tables import table_path
-    pay = _payments(spark, base_dir).select("t_id", "t_customer_id")
-    service = ParquetLookup(table_path(base_dir, "shoppers"), "customer_id", "city")
-    return async_enrich(pay, "t_customer_id", service, "city", "string", capacity, timeout)
+def async_customer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction with its customer's city, null for unknown customers."""
+    cities = _shoppers(spark, base_dir).select(F.col("customer_id").alias("t_customer_id"), "city")
+    return _payments(spark, base_dir).select("t_id", "t_customer_id").join(cities, "t_customer_id", "left").select("t_id", "t_customer_id", "city")
 
 
 ASYNC_CUSTOMER_LOOKUP_SQL = """

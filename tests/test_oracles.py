@@ -38,6 +38,7 @@ CASES = [
     (actions.user_rule_set_alerts, actions.USER_RULE_SET_ALERTS_SQL),
     (actions.user_retention, actions.USER_RETENTION_SQL),
     (actions.user_sessions, actions.USER_SESSIONS_SQL),
+    (actions.weekly_active_users, actions.WEEKLY_ACTIVE_USERS_SQL),
     (payments.async_customer_lookup, payments.ASYNC_CUSTOMER_LOOKUP_SQL),
     (payments.customer_totals_changelog, payments.CUSTOMER_TOTALS_CHANGELOG_SQL),
     (payments.dedup_join_payments, payments.DEDUP_JOIN_PAYMENTS_SQL),

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventkit.operators.ordered import running_sum, time_bucket
+
 
 def dedup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Whole-row distinct facts inner-joined to a dimension on one key."""
@@ -63,6 +65,26 @@ def snapshot_as_of(df: DataFrame, key: str, ts: str, at: str) -> DataFrame:
             .drop("_k", "_latest"))
 
 
+def latest_before(rows: DataFrame, entries: DataFrame, key: str, ts: str, entry_ts: str, value: str) -> DataFrame:
+    """Add to each row the ``value`` that the entries of its key had at its time ``ts``.
+
+    That is the non-null value of the latest entry at or before ``ts``; of several at that time
+    the largest counts.  Rows before the first entry, or without a key, get null.  Both sides
+    form one sequence per key, and a running maximum over it carries the entries to the
+    rows.  No pairs are formed, and a busy key is spread by the hour.
+    """
+    row = F.struct(*rows.columns)
+    kept = rows.select(F.col(key).alias("_key"), F.col(ts).alias("_at"), row.alias("_row"))
+    entry = F.struct(F.col(entry_ts).alias("at"), F.col(value).alias("value")).alias("_entry")
+    known = entries.where(F.col(value).isNotNull()).select(F.col(key).alias("_key"), F.col(entry_ts).alias("_at"), entry)
+    both = known.unionByName(kept, allowMissingColumns=True)
+    # an entry comes before the rows of its own time
+    order = [F.col("_at"), F.col("_row").isNotNull()]
+    seen = running_sum(both, ["_key"], order, F.col("_entry"), "_latest", time_bucket(F.col("_at"), 3600), agg="max")
+    latest = F.when(F.col("_key").isNotNull(), F.col("_latest.value")).alias(value)
+    return seen.where("_row IS NOT NULL").select("_row.*", latest)
+
+
 def broadcast_lookup(facts: DataFrame, entries: DataFrame, fact_name: str, entry_name: str,
                      entry_order: Sequence[Column], value: str) -> DataFrame:
     """Attach ``value`` of the first entry (by ``entry_order``) whose name equals the fact's

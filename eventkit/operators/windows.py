@@ -98,3 +98,24 @@ def count_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: s
         F.element_at("_g", -1)["id"].alias(f"last_{id_col}"),
         F.col("_g")[0]["t"].alias("first_ts"), F.element_at("_g", -1)["t"].alias("last_ts"),
         F.array_join(F.transform("_g", lambda x: x["v"]), ",").alias("actions"))
+
+
+def peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per key and UTC day, the largest number of spans in progress at any start of a span.
+
+    ``start`` and ``end`` are epoch milliseconds with start < end; a span has ended at its end.
+    Returns the key, ``day``, ``spans`` (how many start that day), ``peak`` and ``peak_ts``, the
+    first start with that number.  Starts and ends become one row per key and instant, and a
+    running sum over them, spread by the hour, gives the number in progress.
+    """
+    changes = F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("starts"), F.lit(1).alias("change")),
+                      F.struct(F.col(end).alias("at"), F.lit(0).alias("starts"), F.lit(-1).alias("change")))
+    instants = (spans.select(key, F.inline(changes)).groupBy(key, "at")
+                .agg(F.sum("starts").alias("starts"), F.sum("change").alias("change")))
+    hour = F.floor(F.col("at") / 3_600_000).cast("long")
+    loads = running_sum(instants, [key], [F.col("at")], F.col("change"), "load", hour).where("starts > 0")
+    peak = F.max(F.struct("load", (-F.col("at")).alias("before")))
+    return (loads.groupBy(key, F.to_date(F.timestamp_millis("at")).alias("day"))
+            .agg(F.sum("starts").alias("spans"), peak.alias("_peak"))
+            .select(key, "day", "spans", F.col("_peak.load").alias("peak"),
+                    F.timestamp_millis(-F.col("_peak.before")).alias("peak_ts")))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventkit.functions.text import decode_url
 from eventkit.operators import aggregates, rules, windows
+from eventkit.operators.funnels import funnel
+from eventkit.operators.membership import new_items
 from eventkit.operators.ordered import running_sum, time_bucket, with_previous
 from eventkit.session import fresh_dir, utc_session
 from eventkit.sources.tables import action_events, read_table
@@ -265,23 +267,20 @@ def window_pv_uv_approx(spark: SparkSession, base_dir: str, size: str = "5 secon
 
 def bloom_running_distinct(spark: SparkSession, base_dir: str,
                            capacity: int = 1_000_000) -> DataFrame:
-    """Per region, the running number of users seen so far, emitted for every event.
+    """Per region, the running number of users not seen before, emitted for every event.
 
-    A user counts at its first event in the region's order.  The first
-    occurrence is an aggregate per (region, user) and the running count a
-    salted running sum, so the count is exact (zero error, inside the bound a
-    membership filter of ``capacity`` guarantees) and no region is scanned
-    in one task.
+    A Bloom filter for ``capacity`` users per region tells whether a user is new, so the count can
+    only be too low.  Only a user's first event of each hour is looked up; the running
+    count is spread by time, so no region is scanned in one task.
     """
-    del capacity
     ev = (_events(spark, base_dir).where(F.col("user_id").isNotNull())
           .select(aggregates.normalized_key("region").alias("region_key"),
                   "event_id", "user_id", "action_ts"))
-    firsts = (ev.groupBy("region_key", "user_id")
-              .agg(F.min(F.struct("action_ts", "event_id")).alias("_f"))
-              .select(F.col("_f.event_id").alias("_first_event")))
-    marked = ev.join(firsts, ev["event_id"] == firsts["_first_event"], "left").withColumn(
-        "_new", F.when(F.col("_first_event").isNotNull(), 1).otherwise(0))
+    firsts = (ev.groupBy("region_key", "user_id", time_bucket(F.col("action_ts"), 3600))
+              .agg(F.min(F.struct("action_ts", "event_id")).alias("_first")))
+    new = new_items(firsts, "region_key", "user_id", [F.col("_first")], capacity)
+    marked = ev.join(new.select(F.col("_first.event_id").alias("_new_event")), F.col("event_id") == F.col("_new_event"), "left")
+    marked = marked.withColumn("_new", F.col("_new_event").isNotNull().cast("int"))
     counted = running_sum(marked, ["region_key"], [F.col("action_ts"), F.col("event_id")],
                           F.col("_new"), "running_users", time_bucket(F.col("action_ts")))
     return counted.select("region_key", "event_id", "user_id",
@@ -491,3 +490,24 @@ c AS (SELECT first_day, COUNT(*) AS cohort_users FROM f GROUP BY first_day)
 SELECT first_day, CAST(day - first_day AS INT), cohort_users, COUNT(*)
 FROM d JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY ALL
 """
+
+
+def action_funnel(spark: SparkSession, base_dir: str, steps: tuple[str, ...] = ("a", "b", "c"), within_minutes: int = 30) -> DataFrame:
+    """Per UTC day, how many users get to each step of a series of actions."""
+    ev = _events(spark, base_dir).where("user_id IS NOT NULL").withColumn("act", aggregates.normalized_key("action"))
+    reached = funnel(ev, "user_id", "action_ts", "event_id", "act", [s.strip(" ").lower() for s in steps], within_minutes * 60)
+    return reached.select("day", "step", F.element_at(F.lit(list(steps)), F.col("step")).alias("action"), "users")
+
+
+ACTION_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_id, action_ts AS t, lower(trim(action)) AS act FROM action_log WHERE user_id IS NOT NULL),
+a AS (SELECT user_id, event_id, t, CAST(t AS DATE) AS day FROM e WHERE act = 'a'),
+b AS (SELECT a.user_id, a.day, a.t AS first_t, e.t, e.event_id FROM a JOIN e ON e.user_id = a.user_id AND act = 'b'
+      AND (e.t, e.event_id) > (a.t, a.event_id) AND e.t <= a.t + INTERVAL 30 MINUTE),
+c AS (SELECT b.user_id, b.day FROM b JOIN e ON e.user_id = b.user_id AND act = 'c'
+      AND (e.t, e.event_id) > (b.t, b.event_id) AND e.t <= b.first_t + INTERVAL 30 MINUTE),
+r AS (SELECT day, 1 AS step, user_id FROM a UNION SELECT day, 2, user_id FROM b UNION SELECT day, 3, user_id FROM c)
+SELECT d.day, s.step, s.action, COUNT(r.user_id) AS users
+FROM (SELECT DISTINCT day FROM a) d CROSS JOIN (VALUES (1, 'a'), (2, 'b'), (3, 'c')) s(step, action)
+LEFT JOIN r ON r.day = d.day AND r.step = s.step GROUP BY ALL
+"""

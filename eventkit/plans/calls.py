@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventkit.operators.graph import propagate_min_label
 from eventkit.operators.ordered import with_previous
+from eventkit.operators.windows import peak_overlap
 from eventkit.session import utc_session
 from eventkit.sources.tables import read_table
 
@@ -65,3 +66,21 @@ def call_graph_components(spark: SparkSession, base_dir: str, max_rounds: int =
     """Smallest phone id (as text) within ``max_rounds`` call edges of each phone."""
     calls = read_table(spark, base_dir, "call_log").select("call_out", "call_in")
     return propagate_min_label(calls, "call_out", "call_in", max_rounds)
+
+
+def peak_concurrent_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and UTC day, the most successful calls in progress at once, and when that was first so."""
+    calls = _calls(spark, base_dir).where("call_type = 'success' AND duration > 0")
+    spans = calls.select("sid", "call_time", (F.col("call_time") + F.col("duration") * 1000).alias("end_time"))
+    return peak_overlap(spans, "sid", "call_time", "end_time").select(
+        "sid", "day", F.col("spans").alias("calls"), F.col("peak").alias("peak_calls"), "peak_ts")
+
+
+PEAK_CONCURRENT_CALLS_SQL = """
+WITH c AS (SELECT DISTINCT *, call_time + 1000 * duration AS end_time FROM call_log WHERE call_type = 'success' AND duration > 0),
+l AS (SELECT a.sid, a.call_time, a.call_out, a.call_in, a.duration, COUNT(*) AS load
+      FROM c a JOIN c b ON a.sid = b.sid AND b.call_time <= a.call_time AND b.end_time > a.call_time GROUP BY ALL)
+SELECT sid, CAST(make_timestamp(call_time * 1000) AS DATE) AS day, COUNT(*) AS calls, MAX(load) AS peak_calls,
+       make_timestamp(1000 * arg_min(call_time, (-load, call_time))) AS peak_ts
+FROM l GROUP BY 1, 2
+"""

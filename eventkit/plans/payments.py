@@ -371,3 +371,14 @@ SHOPPER_PAGES_BY_KEY_SQL = """
 SELECT customer_id, name, city, (SELECT COUNT(*) FROM shoppers) > 100 AS has_next
 FROM shoppers ORDER BY customer_id LIMIT 100
 """
+
+
+def in_base_currency(payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each different payment with the rate of its ``currency`` when it was made, and its exact ``base_amount``.
+
+    Currency names are compared without blanks around them.  Without a rate at that time both are null.
+    """
+    names = F.trim("currency")
+    priced = joins.latest_before(payments.withColumn("currency", names).distinct(), rates.withColumn("currency", names),
+                                 "currency", "t_time", "rate_time", "rate")
+    return priced.withColumn("base_amount", (F.col("t_amount") * F.col("rate")).cast("decimal(20,6)"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.session import fresh_dir, utc_session
+from eventkit.sinks.tables import latest_per_key
+from eventkit.sources.sequence import read_sequence
 from eventkit.streaming import corrected, lateness
 from eventkit.streaming.runner import read_stream, run, write_batches, write_files
 
@@ -196,3 +198,15 @@ def session_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                 .select("user_id", "session_start", "last_event_ts",
                         F.col("s.end").alias("session_end"), "events"))
     run(write_files(sessions, out, checkpoint))
+
+
+def sequence_key_counts(spark: SparkSession, count: int, out: str, checkpoint: str) -> DataFrame:
+    """Count the numbers 0 to ``count`` - 1 by their last digit, and keep the greatest of each.
+
+    Running it again with the same folders and a greater ``count`` goes on at the next number.
+    """
+    key = F.concat(F.lit("key-"), F.col("value") % 10).alias("key")
+    totals = read_sequence(spark, count).groupBy(key).agg(F.count("*").alias("numbers"), F.max("value").alias("last_number"))
+    written = corrected.BatchTable(spark, out, "key STRING, numbers BIGINT, last_number BIGINT", ["key"])
+    run(write_batches(totals, checkpoint, written.append_once, "update"))
+    return latest_per_key(written.rows(), ["key"], [F.col("batch")]).drop("batch")

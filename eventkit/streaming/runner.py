@@ -47,7 +47,7 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def write_batches(df: DataFrame, checkpoint: str, fn) -> StreamingQuery:
+def write_batches(df: DataFrame, checkpoint: str, fn, output_mode: str = "append") -> StreamingQuery:
     """Apply ``fn(batch_df, batch_id)`` to each micro-batch (idempotent sinks only)."""
-    return (df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    return (df.writeStream.outputMode(output_mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

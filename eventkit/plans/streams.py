@@ -62,11 +62,23 @@ def stream_to_parquet_ingest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _run_stateful(spark: SparkSession, source: str, build, name: str) -> DataFrame:
+    """Run the click log in ``source`` through ``build``, then report what is still open at its end.
+
+    A second run from the same checkpoint reads one more event, a day after the last.  It moves event
+    time past every open window; its own window stays open and is never reported.
+    """
     utc_session(spark)
-    events = read_stream(spark, source, ACTION_LOG_SCHEMA, 1)
+    out, checkpoint, after = (fresh_dir(spark, name + part) for part in ("", "-checkpoint", "-after"))
+    spark.createDataFrame([], ACTION_LOG_SCHEMA).write.parquet(after)
+    events = read_stream(spark, source, ACTION_LOG_SCHEMA, 1).unionByName(read_stream(spark, after, ACTION_LOG_SCHEMA))
     events = events.where(F.col("user_id").isNotNull())
-    out = fresh_dir(spark, name)
-    run(write_files(build(events), out, fresh_dir(spark, name + "-checkpoint")))
+    run(write_files(build(events), out, checkpoint))
+    later = [(F.max(c) + F.expr("INTERVAL 1 DAY")).alias(c) for c in ("action_ts", "arrival_ts")]
+    last = spark.read.schema(ACTION_LOG_SCHEMA).parquet(source).agg(*later).where("action_ts IS NOT NULL")
+    event = last.select(F.lit(-1).cast("long").alias("event_id"), F.lit(-1).cast("long").alias("user_id"),
+                        *[F.lit(None).cast("string").alias(c) for c in ("action", "page", "region")], "action_ts", "arrival_ts")
+    event.write.mode("append").parquet(after)
+    run(write_files(build(events), out, checkpoint))
     return spark.read.parquet(out)
 
 

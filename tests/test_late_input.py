@@ -40,3 +40,19 @@ def test_decoders_reject_trailing_text(spark):
     good, bad = messages.parse_delimited(lines, "p", ",", ["n", "x"], ["bigint", "string"],
                                          {"n": messages.LONG_TEXT})
     assert (good.count(), bad.count()) == (1, 1)
+
+
+def test_windows_open_at_the_end_of_input_are_reported(spark):
+    source = tempfile.mkdtemp(prefix="open-") + "/a"
+    start = dt.datetime(2026, 3, 2)
+    for seconds in ([0, 1], [300], [600, 601]):
+        times = [start + dt.timedelta(seconds=s) for s in seconds]
+        rows = [(s, 1 + s % 2, "a", "/", None, t, t) for s, t in zip(seconds, times)]
+        spark.createDataFrame(rows, streams.ACTION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    at = lambda t: (t - start).seconds
+    tumbled = streams.tumble_with_lateness(spark, source).collect()
+    assert sorted((r.user_id, at(r.window_start), r.rows) for r in tumbled) == [(1, 0, 1), (1, 300, 1), (1, 600, 1), (2, 0, 1), (2, 600, 1)]
+    sessions = streams.session_with_lateness(spark, source).collect()
+    assert sorted((r.user_id, at(r.session_start), r.op) for r in sessions) == [(1, 0, "+I"), (1, 300, "+I"), (1, 600, "+I"), (2, 1, "+I"), (2, 601, "+I")]
+    early = streams.session_early_firing(spark, source).where("is_final").collect()
+    assert sorted((r.user_id, at(r.session_start), r.events) for r in early) == [(1, 0, 1), (1, 300, 1), (1, 600, 1), (2, 1, 1), (2, 601, 1)]

@@ -22,6 +22,7 @@ CASES = [
     (sensors.running_sums_rows_and_range, sensors.RUNNING_SUMS_ROWS_AND_RANGE_SQL),
     (sensors.threshold_alert_messages, sensors.THRESHOLD_ALERT_MESSAGES_SQL),
     (sensors.trailing_minute_stats, sensors.TRAILING_MINUTE_STATS_SQL),
+    (actions.action_funnel, actions.ACTION_FUNNEL_SQL),
     (actions.action_pair_alerts, actions.ACTION_PAIR_ALERTS_SQL),
     (actions.assign_snowflake_ids, actions.ASSIGN_SNOWFLAKE_IDS_SQL),
     (actions.bitmap_distinct_users, actions.BITMAP_DISTINCT_USERS_SQL),
@@ -74,6 +75,7 @@ CASES = [
     (orders.window_right_join_orders, orders.WINDOW_RIGHT_JOIN_ORDERS_SQL),
     (calls.call_gap_since_first, calls.CALL_GAP_SINCE_FIRST_SQL),
     (calls.call_gap_since_previous, calls.CALL_GAP_SINCE_PREVIOUS_SQL),
+    (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     (messages.activation_counts_per_minute, messages.ACTIVATION_COUNTS_PER_MINUTE_SQL),
     (messages.log_line_regex, messages.LOG_LINE_REGEX_SQL),
     (messages.people_top2_ages, messages.PEOPLE_TOP2_AGES_SQL),

@@ -61,7 +61,7 @@ def stream_to_parquet_ingest(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(RAW_MESSAGES_SCHEMA + ", ingest_date DATE").parquet(out)
 
 
-def _run_stateful(spark: SparkSession, source: str, build, name: str) -> DataFrame:
+def _run_stateful(spark: SparkSession, source: str, build, name: str, max_files: int) -> DataFrame:
     """Run the click log in ``source`` through ``build``, then report what is still open at its end.
 
     A second run from the same checkpoint reads one more event, a day after the last.  It moves event
@@ -70,7 +70,7 @@ def _run_stateful(spark: SparkSession, source: str, build, name: str) -> DataFra
     utc_session(spark)
     out, checkpoint, after = (fresh_dir(spark, name + part) for part in ("", "-checkpoint", "-after"))
     spark.createDataFrame([], ACTION_LOG_SCHEMA).write.parquet(after)
-    events = read_stream(spark, source, ACTION_LOG_SCHEMA, 1).unionByName(read_stream(spark, after, ACTION_LOG_SCHEMA))
+    events = read_stream(spark, source, ACTION_LOG_SCHEMA, max_files).unionByName(read_stream(spark, after, ACTION_LOG_SCHEMA))
     events = events.where(F.col("user_id").isNotNull())
     run(write_files(build(events), out, checkpoint))
     later = [(F.max(c) + F.expr("INTERVAL 1 DAY")).alias(c) for c in ("action_ts", "arrival_ts")]
@@ -82,22 +82,22 @@ def _run_stateful(spark: SparkSession, source: str, build, name: str) -> DataFra
     return spark.read.parquet(out)
 
 
-def tumble_with_lateness(spark: SparkSession, source: str) -> DataFrame:
+def tumble_with_lateness(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
     """10 s tumbling counts per user with 3 s delay and 5 s allowed lateness (all firings)."""
     return _run_stateful(spark, source, lambda ev: lateness.tumble_with_lateness(
-        ev, "user_id", "action_ts", "arrival_ts", unique="event_id"), "tumble-lateness")
+        ev, "user_id", "action_ts", "arrival_ts", unique="event_id"), "tumble-lateness", max_files)
 
 
-def session_with_lateness(spark: SparkSession, source: str) -> DataFrame:
+def session_with_lateness(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
     """10 s gap sessions with 3 s delay and 5 s lateness, as a changelog of emissions."""
     return _run_stateful(spark, source, lambda ev: lateness.session_with_lateness(
-        ev, "user_id", "action_ts", "arrival_ts", unique="event_id"), "session-lateness")
+        ev, "user_id", "action_ts", "arrival_ts", unique="event_id"), "session-lateness", max_files)
 
 
-def session_early_firing(spark: SparkSession, source: str) -> DataFrame:
+def session_early_firing(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
     """3 min gap sessions with partial counts every minute of event time and a final count."""
     return _run_stateful(spark, source, lambda ev: lateness.session_early_firing(
-        ev, "user_id", "action_ts", unique="event_id"), "session-early")
+        ev, "user_id", "action_ts", unique="event_id"), "session-early", max_files)
 
 
 SENSOR_SCHEMA = ("device_id BIGINT, reading_ts TIMESTAMP, temperature BIGINT, arrival_ts TIMESTAMP, "

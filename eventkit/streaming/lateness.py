@@ -9,6 +9,8 @@ window fires when the logical watermark passes its end, fires again for
 every late row until end + lateness, and is then evicted.  Event-time
 timeouts make windows fire in batches without new rows for the key.
 
+Keys are dealt into ``BUCKETS`` groups by their hash, and each group is worked
+through as a table, so the cost follows the rows and not the number of keys.
 State per key is a small list of open windows or sessions (a bounded number
 per key: windows within the lateness horizon) and, where a job reports one, a
 running total.  It never holds the key's history.
@@ -16,13 +18,20 @@ running total.  It never holds the key's history.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 MS = 1000
+BUCKETS = 256
+"""Groups of keys.  A stream must be restarted with the number that its checkpoint was made with."""
+
+Tables = list[pd.DataFrame]
 
 
 def _wm_ms(state: GroupState, shift_ms: int) -> int | None:
@@ -39,13 +48,49 @@ def _prepare(events: DataFrame, ts: str, delay: str, unique: str | None) -> Data
     return marked.dropDuplicates([unique, ts]) if unique else marked
 
 
-def _ms(series: pd.Series) -> list[int]:
-    return (pd.to_datetime(series, utc=True).astype("int64") // 1_000_000).tolist()
+def _by_bucket(events: DataFrame, key: str, ts: str, order: str, shift: int, out: str, kept: list[list[str]],
+               step: Callable[[pd.DataFrame, Tables, int | None], tuple[pd.DataFrame, Tables, pd.Series]]) -> DataFrame:
+    """Apply ``step`` to the new rows and the kept tables of each bucket of keys.
+
+    ``step`` takes rows of ``key``, ``at`` (epoch milliseconds) and ``order``, the kept tables and the
+    logical watermark, which is ``shift`` ahead of Spark's.  It returns the output, the tables to
+    keep and the logical times at which they need another look.  All columns are whole numbers, apart
+    from text in the output; the output's timestamps are milliseconds.  Null keys form a bucket of their own.
+    """
+    names = [f.split()[0] for f in out.split(", ")]
+    times = [f.split()[0] for f in out.split(", ") if f.endswith(" timestamp")]
+    fields = [f"{c}_{i}" for i, columns in enumerate(kept) for c in columns]
+
+    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrays = iter(state.get if state.exists else [[]] * len(fields))
+        tables = [pd.DataFrame({c: np.array(next(arrays), "int64") for c in columns}) for columns in kept]
+        new = [] if state.hasTimedOut else [b[["_key", "_at", "_order"]] for b in batches]
+        rows = pd.concat(new) if new else pd.DataFrame({c: np.array([], "int64") for c in ("_key", "_at", "_order")})
+        rows = rows.set_axis(["key", "at", "order"], axis=1)
+        result, tables, due = step(rows, tables, _wm_ms(state, shift))
+        if any(len(t) for t in tables):
+            state.update(tuple(t[c].astype("int64").tolist() for t, columns in zip(tables, kept) for c in columns))
+            if len(due):
+                state.setTimeoutTimestamp(max(int(due.min()) - shift, 1))
+        else:
+            state.remove()
+        if len(result):
+            result = result.set_axis(names, axis=1)
+            for c in times:
+                result[c] = pd.to_datetime(result[c], unit="ms", utc=True)
+            if bucket[0] < 0:
+                result[names[0]] = pd.Series(None, result.index, "Int64")
+            yield result
+
+    dealt = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(BUCKETS))).otherwise(-1)
+    rows = events.select(dealt.alias("_bucket"), F.coalesce(F.col(key), F.lit(0)).cast("long").alias("_key"),
+                         F.unix_millis(ts).alias("_at"), F.unix_micros(order).alias("_order"), ts)
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        fn, out, ", ".join(f"{f} array<long>" for f in fields), "append", GroupStateTimeout.EventTimeTimeout)
 
 
 TUMBLE_OUT = ("user_id long, window_start timestamp, window_end timestamp, firing string, "
               "rows long, fired_rows_total long")
-TUMBLE_STATE = "starts array<long>, counts array<long>, fired array<boolean>, total long"
 
 
 def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_s: int = 10,
@@ -58,62 +103,59 @@ def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_
     The total is kept for good, also while a key has no open window.
     """
     size, lateness = size_s * MS, lateness_s * MS
-    shift = lateness + size
 
-    def fn(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            starts, counts, fired, total = state.get
-            win = {s: [c, f] for s, c, f in zip(starts, counts, fired)}
-        else:
-            win, total = {}, 0
-        wm = _wm_ms(state, shift)
-        out = []
-        rows = pd.concat(list(batches)) if not state.hasTimedOut else None
-        if rows is not None and len(rows):
-            rows = rows.sort_values([order, ts])
-            for t in _ms(rows[ts]):
-                s = t - t % size
-                if wm is not None and wm >= s + size + lateness:
-                    continue
-                c = win.setdefault(s, [0, False])
-                c[0] += 1
-                if c[1]:
-                    total += c[0]
-                    out.append((k[0], s, s + size, "late", c[0], total))
+    def step(rows: pd.DataFrame, kept: Tables, wm: int | None):
+        windows, totals = kept
+        rows = rows.sort_values(["key", "order", "at"])
+        rows = pd.DataFrame({"key": rows["key"], "start": rows["at"] - rows["at"] % size, "count": 1, "fired": 0})
         if wm is not None:
-            for s in sorted(win):
-                c = win[s]
-                if not c[1] and wm >= s + size:
-                    c[1] = True
-                    total += c[0]
-                    out.append((k[0], s, s + size, "on_time", c[0], total))
-            win = {s: c for s, c in win.items() if wm < s + size + lateness}
-        if win or total:
-            state.update((list(win), [c[0] for c in win.values()], [c[1] for c in win.values()],
-                          total))
-        else:
-            state.remove()
-        if win:
-            pending = [s + size for s, c in win.items() if not c[1]]
-            evict = [s + size + lateness for s in win]
-            state.setTimeoutTimestamp(max(min(pending + evict) - shift, 1))
-        if out:
-            df = pd.DataFrame(out, columns=["user_id", "window_start", "window_end", "firing",
-                                            "rows", "fired_rows_total"])
-            for c in ("window_start", "window_end"):
-                df[c] = pd.to_datetime(df[c], unit="ms", utc=True)
-            yield df
+            rows = rows[rows["start"] + size + lateness > wm]
+        # what a window held before comes first, so running values go on from it
+        seen = pd.concat([windows.assign(new=False), rows.assign(new=True)], ignore_index=True)
+        window = seen.groupby(["key", "start"], sort=False)
+        seen["count"], seen["fired"] = window["count"].cumsum(), window["fired"].cummax()
+        windows = seen.drop_duplicates(["key", "start"], keep="last").sort_values(["key", "start"])
+        late = seen[seen["new"] & (seen["fired"] == 1)].assign(firing="late")
+        due = (windows["fired"] == 0) & (wm is not None and windows["start"] + size <= wm)
+        fired = pd.concat([totals.rename(columns={"total": "count"}).assign(start=0, firing=""), late, windows[due].assign(firing="on_time")], ignore_index=True)
+        fired["total"] = fired.groupby("key", sort=False)["count"].cumsum()
+        totals = fired.drop_duplicates("key", keep="last")[["key", "total"]]
+        fired = fired[fired["firing"] != ""]
+        fired = fired.assign(end=fired["start"] + size)[["key", "start", "end", "firing", "count", "total"]]
+        windows = windows.assign(fired=windows["fired"] | due)
+        if wm is not None:
+            windows = windows[windows["start"] + size + lateness > wm]
+        return fired, [windows, totals], windows["start"] + size + lateness * windows["fired"]
 
     delay = f"{delay_s + lateness_s + size_s} seconds"
-    return (_prepare(events, ts, delay, unique).groupBy(key)
-            .applyInPandasWithState(fn, TUMBLE_OUT, TUMBLE_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return _by_bucket(_prepare(events, ts, delay, unique), key, ts, order, lateness + size, TUMBLE_OUT,
+                      [["key", "start", "count", "fired"], ["key", "total"]], step)
 
 
 SESSION_OUT = ("user_id long, session_start timestamp, session_end timestamp, events long, "
                "op string")
-SESSION_STATE = ("starts array<long>, lasts array<long>, counts array<long>, "
-                 "emitted array<boolean>, retracted array<boolean>")
+
+
+def _revise(sessions: list[list[int]], times: list[int], gap: int, wm: int | None) -> tuple[list[list[int]], list[tuple]]:
+    """Add rows one by one to a key's sessions, some of which were emitted before.
+
+    A session is its first and last time, its count, and whether it is emitted and was retracted.
+    Returns the sessions and the changes: a session's first three values and '-U' or '+U'.
+    """
+    sessions, changes = sorted(sessions), []
+    for t in times:
+        end = begin = bisect_right(sessions, t + gap, key=lambda s: s[0])
+        while begin and sessions[begin - 1][1] + gap >= t:
+            begin -= 1
+        touched = sessions[begin:end]
+        changes += [(*s[:3], "-U") for s in touched if s[3]]
+        merged = [min([t, *(s[0] for s in touched)]), max([t, *(s[1] for s in touched)]), 1 + sum(s[2] for s in touched), 0,
+                  int(any(s[3] or s[4] for s in touched))]
+        if merged[4] and wm is not None and wm >= merged[1] + gap:
+            merged[3] = 1
+            changes.append((*merged[:3], "+U"))
+        sessions[begin:end] = [merged]
+    return sessions, changes
 
 
 def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_s: int = 10,
@@ -127,71 +169,43 @@ def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_
     lateness are dropped.
     """
     gap, lateness = gap_s * MS, lateness_s * MS
-    shift = lateness + gap
-
-    def fn(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = []
-        if state.exists:
-            sessions = [list(x) for x in zip(*state.get)]
-        wm = _wm_ms(state, shift)
-        out = []
-
-        def emit(s, op):
-            out.append((k[0], s[0], s[1] + gap, s[2], op))
-
-        rows = pd.concat(list(batches)) if not state.hasTimedOut else None
-        if rows is not None and len(rows):
-            rows = rows.sort_values([order, ts])
-            for t in _ms(rows[ts]):
-                if wm is not None and wm >= t + gap + lateness:
-                    continue
-                merged = [t, t, 1, False, False]
-                keep = []
-                touched = []
-                for s in sessions:
-                    if s[0] <= t + gap and t <= s[1] + gap:
-                        touched.append(s)
-                    else:
-                        keep.append(s)
-                for s in touched:
-                    merged = [min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2],
-                              False, merged[4] or s[3] or s[4]]
-                    if s[3]:
-                        emit(s, "-U")
-                if merged[4] and wm is not None and wm >= merged[1] + gap:
-                    merged[3] = True
-                    emit(merged, "+U")
-                keep.append(merged)
-                sessions = keep
+    columns = ["key", "first", "last", "count", "emitted", "retracted"]
+
+    def step(rows: pd.DataFrame, kept: Tables, wm: int | None):
         if wm is not None:
-            for s in sessions:
-                if not s[3] and wm >= s[1] + gap:
-                    s[3] = True
-                    emit(s, "+U" if s[4] else "+I")
-            sessions = [s for s in sessions if wm < s[1] + gap + lateness]
-        if sessions:
-            state.update(tuple(list(col) for col in zip(*sessions)))
-            nxt = [s[1] + gap for s in sessions if not s[3]] + \
-                  [s[1] + gap + lateness for s in sessions]
-            state.setTimeoutTimestamp(max(min(nxt) - shift, 1))
-        else:
-            state.remove()
-        if out:
-            df = pd.DataFrame(out, columns=["user_id", "session_start", "session_end", "events",
-                                            "op"])
-            for c in ("session_start", "session_end"):
-                df[c] = pd.to_datetime(df[c], unit="ms", utc=True)
-            yield df
+            rows = rows[rows["at"] + gap + lateness > wm]
+        rows = pd.DataFrame({"key": rows["key"], "first": rows["at"], "last": rows["at"], "count": 1, "emitted": 0, "retracted": 0, "order": rows["order"], "new": True})
+        seen = pd.concat([kept[0].assign(order=0, new=False), rows], ignore_index=True).sort_values(["key", "first"], ignore_index=True)
+        reached = seen.groupby("key")["last"].cummax().groupby(seen["key"]).shift(fill_value=np.iinfo("int64").min // 2)
+        seen["session"] = (seen["first"] > reached + gap).cumsum()
+        # only where rows meet a session that was emitted does their order matter
+        told = (seen["emitted"] | seen["retracted"]).groupby(seen["session"]).transform("max") == 1
+        told &= seen["new"].groupby(seen["session"]).transform("max")
+        sessions = seen[~told].groupby("session").agg({"key": "first", "first": "min", "last": "max", "count": "sum", "emitted": "max", "retracted": "max"})
+        revised, changes = [], []
+        for _, s in seen[told].groupby("session"):
+            k, new = s["key"].iloc[0], s[s["new"]].sort_values(["order", "first"])
+            after, changed = _revise(s.loc[~s["new"], columns[1:]].values.tolist(), new["first"].tolist(), gap, wm)
+            revised += [(k, *x) for x in after]
+            changes += [(k, *x) for x in changed]
+        if revised:
+            sessions = pd.concat([sessions, pd.DataFrame(revised, columns=columns)], ignore_index=True)
+        closed = (sessions["emitted"] == 0) & (wm is not None and sessions["last"] + gap <= wm)
+        out = sessions.loc[closed, columns[:4]].assign(op=np.where(sessions.loc[closed, "retracted"] == 1, "+U", "+I"))
+        if changes:
+            out = pd.concat([pd.DataFrame(changes, columns=[*columns[:4], "op"]), out], ignore_index=True)
+        out["last"] += gap
+        sessions = sessions.assign(emitted=sessions["emitted"] | closed)
+        if wm is not None:
+            sessions = sessions[sessions["last"] + gap + lateness > wm]
+        return out, [sessions], sessions["last"] + gap + lateness * sessions["emitted"]
 
     delay = f"{delay_s + lateness_s + gap_s} seconds"
-    return (_prepare(events, ts, delay, unique).groupBy(key)
-            .applyInPandasWithState(fn, SESSION_OUT, SESSION_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return _by_bucket(_prepare(events, ts, delay, unique), key, ts, order, lateness + gap, SESSION_OUT, [columns], step)
 
 
 EARLY_OUT = ("user_id long, session_start timestamp, fired_at timestamp, events long, "
              "is_final boolean")
-EARLY_STATE = "start long, last long, below long, ahead array<long>, next_fire long, total long"
 
 
 def session_early_firing(events: DataFrame, key: str, ts: str, gap_s: int = 180,
@@ -208,60 +222,42 @@ def session_early_firing(events: DataFrame, key: str, ts: str, gap_s: int = 180,
     """
     gap, interval = gap_s * MS, interval_s * MS
 
-    def fn(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cur = None
-        if state.exists:
-            st = state.get
-            cur = [st[0], st[1], st[2], list(st[3]), st[4], st[5]]
-        wm = _wm_ms(state, 0)
-        out = []
-
-        def advance():
-            cur[4] += interval
-            cur[2] += sum(1 for t in cur[3] if t < cur[4])
-            cur[3] = [t for t in cur[3] if t >= cur[4]]
-
-        def fire_until(limit):
-            while cur[4] <= limit and cur[4] < cur[1] + gap:
-                out.append((k[0], cur[0], cur[4], cur[2], False))
-                advance()
-
-        def close():
-            out.append((k[0], cur[0], cur[1] + gap, cur[5], True))
-
-        rows = pd.concat(list(batches)) if not state.hasTimedOut else None
-        times = sorted(_ms(rows[ts])) if rows is not None and len(rows) else []
-        for t in times:
-            if cur is not None and t > cur[1] + gap:
-                if wm is not None:
-                    fire_until(min(wm, cur[1] + gap))
-                close()
-                cur = None
-            if cur is None:
-                cur = [t, t, 1, [], t - t % interval + interval, 1]
-                continue
-            cur[0], cur[1], cur[5] = min(cur[0], t), max(cur[1], t), cur[5] + 1
-            if t < cur[4]:
-                cur[2] += 1
-            else:
-                cur[3].append(t)
-        if cur is not None and wm is not None:
-            fire_until(wm)
-            if wm >= cur[1] + gap:
-                close()
-                cur = None
-        if cur is not None:
-            state.update((cur[0], cur[1], cur[2], cur[3], cur[4], cur[5]))
-            state.setTimeoutTimestamp(max(min(cur[4], cur[1] + gap), 1))
-        else:
-            state.remove()
-        if out:
-            df = pd.DataFrame(out, columns=["user_id", "session_start", "fired_at", "events",
-                                            "is_final"])
-            for c in ("session_start", "fired_at"):
-                df[c] = pd.to_datetime(df[c], unit="ms", utc=True)
-            yield df
-
-    return (_prepare(events, ts, f"{delay_s} seconds", unique).groupBy(key)
-            .applyInPandasWithState(fn, EARLY_OUT, EARLY_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    def step(rows: pd.DataFrame, kept: Tables, wm: int | None):
+        opened, ahead = kept
+        rows = rows.sort_values(["key", "at"])
+        rows = pd.DataFrame({"key": rows["key"], "first": rows["at"], "last": rows["at"], "count": 1, "next": rows["at"] - rows["at"] % interval + interval, "new": True})
+        # a key's open session comes before its rows
+        seen = pd.concat([opened.assign(new=False), rows], ignore_index=True).sort_values("key", kind="stable", ignore_index=True)
+        reached = seen.groupby("key")["last"].cummax().groupby(seen["key"]).shift(fill_value=np.iinfo("int64").min // 2)
+        seen["session"] = (seen["last"] > reached + gap).cumsum() - 1
+        sessions = seen.groupby("session").agg({"key": "first", "first": "min", "last": "max", "count": "sum", "next": "first"})
+
+        # times of rows, those before an open session's next boundary as one
+        old = seen[~seen["new"]]
+        ahead = ahead.merge(old[["key", "session"]], on="key")
+        points = pd.concat([
+            pd.DataFrame({"session": old["session"], "at": old["next"] - 1, "count": old["below"]}),
+            pd.DataFrame({"session": ahead["session"], "at": ahead["at"], "count": 1}),
+            pd.DataFrame({"session": seen["session"], "at": seen["last"], "count": 1})[seen["new"]],
+        ], ignore_index=True).astype("int64")
+
+        # boundaries that the watermark has passed while the session was open
+        passed = 0 if wm is None else ((np.minimum(wm, sessions["last"] + gap - 1) - sessions["next"]) // interval + 1).clip(lower=0)
+        fired = sessions.loc[sessions.index.repeat(passed), ["key", "first", "next"]].rename_axis("session").reset_index()
+        fired["at"] = fired["next"] + interval * fired.groupby("session").cumcount()
+        marks = pd.concat([fired.assign(count=0, is_point=0), points.assign(is_point=1)], ignore_index=True).sort_values(["session", "at", "is_point"])
+        marks["count"] = marks.groupby("session")["count"].cumsum()
+        partial = marks.loc[marks["is_point"] == 0, ["key", "first", "at", "count"]].astype("int64").assign(final=False)
+
+        sessions["next"] += interval * passed
+        is_open = ~sessions["key"].duplicated(keep="last") & (wm is None or sessions["last"] + gap > wm)
+        closed = sessions[~is_open]
+        final = pd.DataFrame({"key": closed["key"], "first": closed["first"], "at": closed["last"] + gap, "count": closed["count"], "final": True})
+        points = points.merge(sessions.loc[is_open, ["key", "next"]], left_on="session", right_index=True)
+        before = points["at"] < points["next"]
+        below = points[before].groupby("session")["count"].sum()
+        opened = sessions[is_open].assign(below=below).fillna({"below": 0}).astype("int64")
+        return pd.concat([partial, final]), [opened, points[~before]], np.minimum(opened["next"], opened["last"] + gap)
+
+    return _by_bucket(_prepare(events, ts, f"{delay_s} seconds", unique), key, ts, ts, 0, EARLY_OUT,
+                      [["key", "first", "last", "count", "next", "below"], ["key", "at"]], step)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -100,6 +101,22 @@ def test_session_with_lateness_merges_late_row(spark):
     assert got == [("+I", 0, 15, 2), ("+U", 0, 35, 5), ("-U", 0, 15, 2)]
 
 
+def _seconds(spark, rows, build):
+    """Seconds for a stream over ``rows`` of user_id and second, and the rows it writes."""
+    src = tempfile.mkdtemp(prefix="stream-in-") + "/m"
+    at = F.timestamp_seconds(F.lit(1_772_409_600) + F.col("second"))
+    rows.select(F.monotonically_increasing_id().alias("event_id"), "user_id", at.alias("action_ts"), at.alias("arrival_ts")).coalesce(1).write.parquet(src)
+    began = time.monotonic()
+    written = _run(spark, src, build).count()
+    return time.monotonic() - began, written
+
+
+def test_a_user_with_very_many_sessions_takes_seconds(spark):
+    rows = spark.range(60_000).select(F.lit(1).cast("long").alias("user_id"), (F.col("id") * 20).alias("second"))
+    seconds, written = _seconds(spark, rows, lambda ev: lateness.session_with_lateness(ev, "user_id", "action_ts", "arrival_ts"))
+    assert written == 59_999 and seconds < 60
+
+
 def test_sql_functions_by_name(spark):
     names = register_functions(spark, temporary=True)
     assert "status_label" in names

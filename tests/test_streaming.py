@@ -117,6 +117,12 @@ def test_a_user_with_very_many_sessions_takes_seconds(spark):
     assert written == 59_999 and seconds < 60
 
 
+def test_very_many_users_take_seconds(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("user_id"), F.when(F.col("id") == 0, 9000).otherwise(F.col("id") % 50).alias("second"))
+    seconds, written = _seconds(spark, rows, lambda ev: lateness.session_early_firing(ev, "user_id", "action_ts").where("is_final"))
+    assert written == 59_999 and seconds < 60
+
+
 def test_sql_functions_by_name(spark):
     names = register_functions(spark, temporary=True)
     assert "status_label" in names

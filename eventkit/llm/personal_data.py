@@ -3,14 +3,14 @@
 Generous patterns propose overlapping candidates.  Gradient-boosted trees score each by
 its form and by the text before it, and those above a calibrated threshold join the spans
 of the base rules, as do all secrets that the text itself announces.  The trees are fitted on
-a bounded sample of all documents' candidates and then written out as one
+the candidates of all documents and then written out as one
 SQL expression, so the search runs inside each row, without a join or shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -38,11 +38,9 @@ KINDS = (*PATTERNS, *CANDIDATES)
 FEATURES = ("length", "digits", "uppers", "lowers", "marks", "turns", "is_secret", "before_letter", "before_mark")
 CONTEXT = 24
 """Characters before a candidate that labels and features see."""
-SAMPLED = 4_000
-"""Candidates at most of each kind, right and wrong ones apart, that the trees are fitted on."""
 TREES, DEPTH = 8, 3
 PRECISION = 0.98
-"""Share of right spans among those chosen that the threshold must reach on held-out candidates."""
+"""Share of right spans among those chosen that the threshold must reach on candidates that trees have not seen."""
 
 _OPEN, _CLOSE, _OTHER = "\ue000", "\ue001", "\ue002"
 _ASSIGNED = r"(?i)(?:pass(?:word|wd)?|pwd|secret|token|key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?$"
@@ -187,52 +185,49 @@ class SpanModel:
         return F.when(features[FEATURES[split.featureIndex()]] <= float(split.threshold()), low).otherwise(high)
 
 
-def sample_candidates(docs: DataFrame) -> DataFrame:
-    """Features, ``label``, ``weight`` and ``held`` of a bounded sample of the candidates of all documents.
+def labelled_candidates(docs: DataFrame) -> DataFrame:
+    """Features, ``label``, ``weight`` and ``held`` of the candidates of all documents.
 
-    Candidates of one kind and label are dealt into buckets by what was found; each bucket gives
-    one of them, which stands for all ``weight`` of it.  Every other bucket is held out, so that kinds
-    found only a few times are in both halves.
+    Candidates with equal features and label are one row in each half, whose ``weight`` is their
+    number.  Single ones are ``held`` in turn, so that kinds found only a few times are in both halves.
     """
     span = F.col("span")
     reached = F.when(F.size("candidates") > 0, _reached(F.col("base"), F.col("candidates"), "end", base_first=False))
     spans = with_matches(docs.select("text")).select(F.explode(reached).alias("found")).select("found.span", "found.reach")
     right = F.when(span["kind"] == KINDS.index("secret"), _announced(span)).otherwise(F.col("reach") > span["start"])
-    rows = spans.select(
-        *[v.alias(k) for k, v in _features(span).items()],
-        right.cast("double").alias("label"),
-        F.pmod(F.xxhash64("span.found"), F.lit(SAMPLED)).alias("bucket"),
-        F.xxhash64("span.found", "span.before").alias("order"),
-    )
-    kinds = ["is_secret", "label"]
-    chosen = [F.min_by(k, "order").alias(k) for k in FEATURES if k not in kinds]
-    rows = rows.groupBy(*kinds, "bucket").agg(*chosen, F.count("*").cast("double").alias("weight"))
-    held = F.row_number().over(Window.partitionBy(*kinds).orderBy("bucket")) % 2 == 0
-    return rows.select(*FEATURES, "label", "weight", held.alias("held"))
+    rows = spans.select(*[v.alias(k) for k, v in _features(span).items()], right.cast("double").alias("label"))
+    rows = rows.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight"))
+    rows = rows.withColumn("second", F.row_number().over(Window.partitionBy("is_secret", "label").orderBy(*FEATURES)) % 2 == 0)
+    half = lambda held, weight: F.struct(weight(F.col("weight") / 2).cast("double").alias("weight"), held.alias("held"))
+    halves = F.array(half(F.col("second"), F.ceil), half(~F.col("second"), F.floor))
+    return rows.select(*FEATURES, "label", F.inline(halves)).where("weight > 0")
 
 
 def fit_spans(docs: DataFrame) -> SpanModel:
-    """Trees fitted on a bounded sample of the candidates of all documents.
+    """Trees fitted on the candidates of all documents.
 
     A number is right if a base rule confirms it, a secret if it is assigned to a name such
-    as ``password`` or starts like an issued key.  Half of the sample sets the threshold.  Without
-    both right and wrong candidates the trees add nothing.
+    as ``password`` or starts like an issued key.  The threshold is set on all candidates too: each half
+    is scored by trees that were fitted on the other.  Without both right and wrong candidates the
+    trees add nothing.
     """
     checkpoint_root(docs.sparkSession)
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample_candidates(docs)).select("features", "label", "weight", "held").checkpoint()
-    fitted = rows.where("not held")
-    if fitted.select("label").distinct().count() < 2:
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled_candidates(docs)).select("features", "label", "weight", "held").checkpoint()
+    if rows.select("label").distinct().count() < 2:
         return SpanModel(None, 1.0)
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(fitted)
-    scored = model.transform(rows.where("held")).select(F.round(vector_to_array("probability")[1], 2).alias("p"), "label", "weight")
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight")
+    halves = [(rows.where("not held"), rows.where("held")), (rows.where("held"), rows.where("not held"))]
+    scored = [trees.fit(seen).transform(unseen) for seen, unseen in halves if not seen.isEmpty()]
+    scored = reduce(DataFrame.unionByName, scored).select(F.round(vector_to_array("probability")[1], 2).alias("p"), "label", "weight")
     sums = scored.groupBy("p").agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")).collect()
     sums = sorted(((r.p, r.n, r.right) for r in sums), reverse=True)
     threshold, n, good = 1.01, 0.0, 0.0
-    for p, more, right_ones in sums:
+    for (p, more, right_ones), (lower, *_) in zip(sums, [*sums[1:], (0.0,)]):
         n, good = n + more, good + right_ones
         if p >= 0.5 and good >= PRECISION * n:
-            threshold = p - 0.005
-    return SpanModel(model, threshold)
+            # halfway to the next score, as the final trees score slightly differently
+            threshold = max(0.5, (p + lower) / 2)
+    return SpanModel(trees.fit(rows), threshold)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:

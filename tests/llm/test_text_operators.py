@@ -213,10 +213,17 @@ def test_rare_secrets_are_found_and_sampled_for_both_halves(make_docs):
     docs = make_docs(texts)
     assert personal_data.redact(docs).where("doc_id = 7").first().text.endswith('token = "[SECRET]"')
     texts[30] += " password: 8fK2mQ94xZr71LpT0vYc"
-    sample = personal_data.sample_candidates(make_docs(texts)).where("label = 1").collect()
+    sample = personal_data.labelled_candidates(make_docs(texts)).where("label = 1").collect()
     assert sorted(r.held for r in sample) == [False, True]
 
 
+def test_every_candidate_counts_for_the_trees(make_docs):
+    # made-up numbers, none of them equal
+    texts = [" ; ".join(f"{20_000_000 + 500 * i + k}" for k in range(500)) for i in range(20)]
+    rows = personal_data.labelled_candidates(make_docs(texts)).groupBy("digits").agg(F.sum("weight").alias("n"), F.count("*").alias("rows")).collect()
+    assert [(r.digits, r.n) for r in rows] == [(8, 10_000)] and rows[0].rows < 10
+
+
 def test_shards_are_balanced_and_numbered(make_docs):
     texts = [_text(i % 900, 5 + i % 40) for i in range(1200)] + [None, ""]
     rows = kd_shards.assign_shards(make_docs(texts), 6).collect()

@@ -221,7 +221,7 @@ def test_every_candidate_counts_for_the_trees(make_docs):
     # made-up numbers, none of them equal
     texts = [" ; ".join(f"{20_000_000 + 500 * i + k}" for k in range(500)) for i in range(20)]
     rows = personal_data.labelled_candidates(make_docs(texts)).groupBy("digits").agg(F.sum("weight").alias("n"), F.count("*").alias("rows")).collect()
-    assert [(r.digits, r.n) for r in rows] == [(8, 10_000)] and rows[0].rows < 10
+    assert [(r.digits, r.n) for r in rows] == [(8, 10_000)] and rows[0].rows == 2
 
 
 def test_shards_are_balanced_and_numbered(make_docs):

@@ -13,7 +13,9 @@ Keys are dealt into ``BUCKETS`` groups by their hash, and each group is worked
 through as a table, so the cost follows the rows and not the number of keys.
 State per key is a small list of open windows or sessions (a bounded number
 per key: windows within the lateness horizon) and, where a job reports one, a
-running total.  It never holds the key's history.
+running total.  It never holds the key's history.  A group keeps its lists, and the
+marks of rows that may be delivered again, as packed numbers, so that a batch of
+millions of rows is not stored and read back value by value.
 """
 
 from __future__ import annotations
@@ -42,16 +44,12 @@ def _wm_ms(state: GroupState, shift_ms: int) -> int | None:
     return None if wm is None or wm <= 0 else wm + shift_ms
 
 
-def _prepare(events: DataFrame, ts: str, delay: str, unique: str | None) -> DataFrame:
-    """Watermark the stream and drop redelivered rows (same id and time) within it."""
-    marked = events.withWatermark(ts, delay)
-    return marked.dropDuplicates([unique, ts]) if unique else marked
-
-
-def _by_bucket(events: DataFrame, key: str, ts: str, order: str, shift: int, out: str, kept: list[list[str]],
+def _by_bucket(events: DataFrame, key: str, ts: str, order: str, unique: str | None, shift: int, out: str, kept: list[list[str]],
                step: Callable[[pd.DataFrame, Tables, int | None], tuple[pd.DataFrame, Tables, pd.Series]]) -> DataFrame:
     """Apply ``step`` to the new rows and the kept tables of each bucket of keys.
 
+    Of rows of a key with the same ``unique`` id and time, only one is new; the rest are redelivered.
+
     ``step`` takes rows of ``key``, ``at`` (epoch milliseconds) and ``order``, the kept tables and the
     logical watermark, which is ``shift`` ahead of Spark's.  It returns the output, the tables to
     keep and the logical times at which they need another look.  All columns are whole numbers, apart
@@ -59,19 +57,27 @@ def _by_bucket(events: DataFrame, key: str, ts: str, order: str, shift: int, out
     """
     names = [f.split()[0] for f in out.split(", ")]
     times = [f.split()[0] for f in out.split(", ") if f.endswith(" timestamp")]
-    fields = [f"{c}_{i}" for i, columns in enumerate(kept) for c in columns]
+    kept = [*kept, ["mark", "at"]]
 
     def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrays = iter(state.get if state.exists else [[]] * len(fields))
-        tables = [pd.DataFrame({c: np.array(next(arrays), "int64") for c in columns}) for columns in kept]
-        new = [] if state.hasTimedOut else [b[["_key", "_at", "_order"]] for b in batches]
-        rows = pd.concat(new) if new else pd.DataFrame({c: np.array([], "int64") for c in ("_key", "_at", "_order")})
-        rows = rows.set_axis(["key", "at", "order"], axis=1)
-        result, tables, due = step(rows, tables, _wm_ms(state, shift))
+        packed = state.get if state.exists else [b""] * len(kept)
+        *tables, seen = (pd.DataFrame(np.frombuffer(p, "int64").reshape(-1, len(columns)), columns=columns) for p, columns in zip(packed, kept))
+        new = [] if state.hasTimedOut else [b[["_key", "_at", "_order", "_mark"]] for b in batches]
+        rows = pd.concat(new) if new else pd.DataFrame({c: np.array([], "int64") for c in ("_key", "_at", "_order", "_mark")})
+        rows = rows.set_axis(["key", "at", "order", "mark"], axis=1)
+        wm = _wm_ms(state, 0)
+        if unique:
+            marks = pd.concat([seen, rows[["mark", "at"]]], ignore_index=True)
+            first = ~marks.duplicated()
+            rows = rows[first.to_numpy()[len(seen):]]
+            # Spark drops rows behind its watermark, also those delivered again
+            seen = marks[first & (wm is None or marks["at"] >= wm)]
+        result, tables, due = step(rows[["key", "at", "order"]], tables, None if wm is None else wm + shift)
+        tables = [*tables, seen]
         if any(len(t) for t in tables):
-            state.update(tuple(t[c].astype("int64").tolist() for t, columns in zip(tables, kept) for c in columns))
-            if len(due):
-                state.setTimeoutTimestamp(max(int(due.min()) - shift, 1))
+            state.update(tuple(t[columns].to_numpy("int64").tobytes() for t, columns in zip(tables, kept)))
+            if len(due) or len(seen):
+                state.setTimeoutTimestamp(max(int(due.min()) - shift if len(due) else int(seen["at"].max()) + 1, 1))
         else:
             state.remove()
         if len(result):
@@ -84,9 +90,10 @@ def _by_bucket(events: DataFrame, key: str, ts: str, order: str, shift: int, out
 
     dealt = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(BUCKETS))).otherwise(-1)
     rows = events.select(dealt.alias("_bucket"), F.coalesce(F.col(key), F.lit(0)).cast("long").alias("_key"),
-                         F.unix_millis(ts).alias("_at"), F.unix_micros(order).alias("_order"), ts)
+                         F.unix_millis(ts).alias("_at"), F.unix_micros(order).alias("_order"),
+                         (F.xxhash64(key, unique, ts) if unique else F.lit(0).cast("long")).alias("_mark"), ts)
     return rows.groupBy("_bucket").applyInPandasWithState(
-        fn, out, ", ".join(f"{f} array<long>" for f in fields), "append", GroupStateTimeout.EventTimeTimeout)
+        fn, out, ", ".join(f"table_{i} binary" for i in range(len(kept))), "append", GroupStateTimeout.EventTimeTimeout)
 
 
 TUMBLE_OUT = ("user_id long, window_start timestamp, window_end timestamp, firing string, "
@@ -128,7 +135,7 @@ def tumble_with_lateness(events: DataFrame, key: str, ts: str, order: str, size_
         return fired, [windows, totals], windows["start"] + size + lateness * windows["fired"]
 
     delay = f"{delay_s + lateness_s + size_s} seconds"
-    return _by_bucket(_prepare(events, ts, delay, unique), key, ts, order, lateness + size, TUMBLE_OUT,
+    return _by_bucket(events.withWatermark(ts, delay), key, ts, order, unique, lateness + size, TUMBLE_OUT,
                       [["key", "start", "count", "fired"], ["key", "total"]], step)
 
 
@@ -201,7 +208,7 @@ def session_with_lateness(events: DataFrame, key: str, ts: str, order: str, gap_
         return out, [sessions], sessions["last"] + gap + lateness * sessions["emitted"]
 
     delay = f"{delay_s + lateness_s + gap_s} seconds"
-    return _by_bucket(_prepare(events, ts, delay, unique), key, ts, order, lateness + gap, SESSION_OUT, [columns], step)
+    return _by_bucket(events.withWatermark(ts, delay), key, ts, order, unique, lateness + gap, SESSION_OUT, [columns], step)
 
 
 EARLY_OUT = ("user_id long, session_start timestamp, fired_at timestamp, events long, "
@@ -259,5 +266,5 @@ def session_early_firing(events: DataFrame, key: str, ts: str, gap_s: int = 180,
         opened = sessions[is_open].assign(below=below).fillna({"below": 0}).astype("int64")
         return pd.concat([partial, final]), [opened, points[~before]], np.minimum(opened["next"], opened["last"] + gap)
 
-    return _by_bucket(_prepare(events, ts, f"{delay_s} seconds", unique), key, ts, ts, 0, EARLY_OUT,
+    return _by_bucket(events.withWatermark(ts, f"{delay_s} seconds"), key, ts, ts, unique, 0, EARLY_OUT,
                       [["key", "first", "last", "count", "next", "below"], ["key", "at"]], step)

@@ -123,6 +123,21 @@ def test_very_many_users_take_seconds(spark):
     assert written == 59_999 and seconds < 60
 
 
+def test_redelivered_events_count_once_without_a_state_row_for_each(spark):
+    # made-up events; each file holds all of the one before it again
+    src, out, ckpt = (tempfile.mkdtemp(prefix="stream-") + "/x" for _ in range(3))
+    at = F.timestamp_seconds(F.lit(1_772_409_600) + F.col("id") % 15)
+    events = spark.range(6000).select(F.col("id").alias("event_id"), (F.col("id") % 1000).alias("user_id"), at.alias("action_ts"), at.alias("arrival_ts"))
+    for n in (3000, 6000):
+        events.where(F.col("event_id") < n).coalesce(1).write.mode("append").parquet(src)
+    events.limit(1).withColumn("action_ts", F.col("action_ts") + F.expr("INTERVAL 1 DAY")).coalesce(1).write.mode("append").parquet(src)
+    query = write_files(lateness.session_with_lateness(
+        read_stream(spark, src, SCHEMA, 1), "user_id", "action_ts", "arrival_ts", gap_s=20, unique="event_id"), out, ckpt)
+    run(query)
+    assert spark.read.parquet(out).agg(F.sum("events")).first()[0] == 6000
+    assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) <= lateness.BUCKETS + 1
+
+
 def test_sql_functions_by_name(spark):
     names = register_functions(spark, temporary=True)
     assert "status_label" in names

@@ -14,9 +14,10 @@ from eventkit.operators import patterns
 from eventkit.operators.ordered import (running_sum, running_sums, time_bucket,
                                         with_previous_rows, with_trailing_rows)
 from eventkit.session import utc_session
-from eventkit.sources.tables import sensor_records
+from eventkit.sources.tables import RECORD_KEYS, drop_redeliveries, read_table, sensor_records
 
 HOT_AT = 50
+ROWS_PER_TASK = 500_000
 SENSOR_TIES = ["src_partition", "src_offset"]
 ALERT_COLUMNS = ["device_id", "reading_ts", "temperature", "src_partition", "src_offset",
                  "first_hot_ts"]
@@ -137,11 +138,23 @@ FROM ({HOT_STREAK_ONCE_ALERTS_SQL}) a GROUP BY 1, 2
 """
 
 
+def _records_by_window(spark: SparkSession, base_dir: str, ts: str, size: str) -> DataFrame:
+    """Distinct sensor records with their window ``w`` of ``ts``, each device and window in one partition.
+
+    Copies of a record share its window, so one shuffle serves to drop them and to group by window.
+    The number of partitions follows the number of rows, which bounds the memory of a task.
+    """
+    feed = read_table(spark, base_dir, "sensor_readings")
+    parts = max(spark.sparkContext.defaultParallelism, -(-feed.count() // ROWS_PER_TASK))
+    feed = feed.withColumn("w", F.window(ts, size)).repartition(parts, "device_id", "w")
+    return drop_redeliveries(feed, ["device_id", "w", *RECORD_KEYS["sensor_readings"]])
+
+
 def device_window_summary(spark: SparkSession, base_dir: str, size: str = "3 seconds") -> DataFrame:
     """Per device and event-time tumbling window: readings, first and last time."""
     utc_session(spark)
-    recs = sensor_records(spark, base_dir)
-    return (recs.groupBy("device_id", F.window("reading_ts", size).alias("w"))
+    recs = _records_by_window(spark, base_dir, "reading_ts", size)
+    return (recs.groupBy("device_id", "w")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.min("reading_ts").alias("first_ts"), F.max("reading_ts").alias("last_ts"))
             .select("device_id", F.col("w.start").alias("window_start"),
@@ -161,8 +174,8 @@ def device_arrival_window_avg(spark: SparkSession, base_dir: str,
                               size: str = "20 seconds") -> DataFrame:
     """Average temperature per device over tumbling windows of arrival time."""
     utc_session(spark)
-    recs = sensor_records(spark, base_dir).where(F.col("temperature").isNotNull())
-    return (recs.groupBy("device_id", F.window("arrival_ts", size).alias("w"))
+    recs = _records_by_window(spark, base_dir, "arrival_ts", size).where(F.col("temperature").isNotNull())
+    return (recs.groupBy("device_id", "w")
             .agg(F.count("temperature").alias("readings"),
                  F.avg("temperature").alias("avg_temperature"))
             .select("device_id", F.col("w.start").alias("window_start"),
@@ -328,8 +341,7 @@ def idle_device_window_counts(spark: SparkSession, base_dir: str,
                               size: str = "1 minute") -> DataFrame:
     """Per device and one-minute event-time window, the number of records."""
     utc_session(spark)
-    return (sensor_records(spark, base_dir).groupBy("device_id", F.window("reading_ts", size)
-                                                    .alias("w"))
+    return (_records_by_window(spark, base_dir, "reading_ts", size).groupBy("device_id", "w")
             .agg(F.count(F.lit(1)).alias("readings"))
             .select("device_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "readings"))

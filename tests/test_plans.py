@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from eventkit.plans import actions, files, messages, orders, sensors
+from eventkit.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -46,3 +47,9 @@ def test_native_and_no_pairing_of_all_rows(spark, small_dir, job):
                          "BatchEvalPython"):
         assert python_stage not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_windows_of_devices_take_more_tasks_for_more_readings(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sensors, "ROWS_PER_TASK", 100)
+    rows = read_table(spark, small_dir, "sensor_readings").count()
+    assert sensors.device_window_summary(spark, small_dir).rdd.getNumPartitions() == -(-rows // 100) > 8

@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventkit.functions.registry import register_functions
@@ -123,7 +124,11 @@ def test_very_many_users_take_seconds(spark):
     assert written == 59_999 and seconds < 60
 
 
-def test_redelivered_events_count_once_without_a_state_row_for_each(spark):
+@pytest.mark.parametrize("sessions", [
+    lambda ev: lateness.session_with_lateness(ev, "user_id", "action_ts", "arrival_ts", gap_s=20, unique="event_id"),
+    lambda ev: lateness.session_early_firing(ev, "user_id", "action_ts", unique="event_id").where("is_final"),
+])
+def test_redelivered_events_count_once_without_a_state_row_for_each(spark, sessions):
     # made-up events; each file holds all of the one before it again
     src, out, ckpt = (tempfile.mkdtemp(prefix="stream-") + "/x" for _ in range(3))
     at = F.timestamp_seconds(F.lit(1_772_409_600) + F.col("id") % 15)
@@ -131,8 +136,7 @@ def test_redelivered_events_count_once_without_a_state_row_for_each(spark):
     for n in (3000, 6000):
         events.where(F.col("event_id") < n).coalesce(1).write.mode("append").parquet(src)
     events.limit(1).withColumn("action_ts", F.col("action_ts") + F.expr("INTERVAL 1 DAY")).coalesce(1).write.mode("append").parquet(src)
-    query = write_files(lateness.session_with_lateness(
-        read_stream(spark, src, SCHEMA, 1), "user_id", "action_ts", "arrival_ts", gap_s=20, unique="event_id"), out, ckpt)
+    query = write_files(sessions(read_stream(spark, src, SCHEMA, 1)), out, ckpt)
     run(query)
     assert spark.read.parquet(out).agg(F.sum("events")).first()[0] == 6000
     assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) <= lateness.BUCKETS + 1

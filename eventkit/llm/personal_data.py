@@ -9,6 +9,7 @@ SQL expression, so the search runs inside each row, without a join or shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -203,6 +204,15 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
     return rows.select(*FEATURES, "label", F.inline(halves)).where("weight > 0")
 
 
+def _trees(rows: int) -> GBTClassifier:
+    """Trees that choose their splits among the values of all ``rows``.
+
+    Spark looks for split values in 10,000 rows, or in the square of ``maxBins`` if that is more.
+    """
+    bins = 32 if rows <= 10_000 else math.isqrt(rows) + 1
+    return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins, seed=1, weightCol="weight")
+
+
 def fit_spans(docs: DataFrame) -> SpanModel:
     """Trees fitted on the candidates of all documents.
 
@@ -215,7 +225,7 @@ def fit_spans(docs: DataFrame) -> SpanModel:
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled_candidates(docs)).select("features", "label", "weight", "held").checkpoint()
     if rows.select("label").distinct().count() < 2:
         return SpanModel(None, 1.0)
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight")
+    trees = _trees(rows.count())
     halves = [(rows.where("not held"), rows.where("held")), (rows.where("held"), rows.where("not held"))]
     scored = [trees.fit(seen).transform(unseen) for seen, unseen in halves if not seen.isEmpty()]
     scored = reduce(DataFrame.unionByName, scored).select(F.round(vector_to_array("probability")[1], 2).alias("p"), "label", "weight")

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -224,6 +225,14 @@ def test_every_candidate_counts_for_the_trees(make_docs):
     assert [(r.digits, r.n) for r in rows] == [(8, 10_000)] and rows[0].rows == 2
 
 
+def test_splits_of_trees_are_sought_in_all_rows(spark):
+    # one row in 15,000 is right, which a part of them would likely miss
+    values = [F.when(F.col("id") == 7, 1.0).otherwise(0.0).alias("x"), F.when(F.col("id") == 7, 1.0).otherwise(0.0).alias("label"), F.lit(1.0).alias("weight")]
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.range(15_000).select(values))
+    trees = personal_data._trees(15_000)
+    assert trees.getMaxBins() ** 2 >= 15_000 and trees.fit(rows).transform(rows).where("prediction = 1").count() == 1
+
+
 def test_shards_are_balanced_and_numbered(make_docs):
     texts = [_text(i % 900, 5 + i % 40) for i in range(1200)] + [None, ""]
     rows = kd_shards.assign_shards(make_docs(texts), 6).collect()

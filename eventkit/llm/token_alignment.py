@@ -7,7 +7,9 @@ overlap.  Each document is then scored by how often its links' id pairs occur in
 which shows tokens that the second tokenizer usually renders another way.
 
 Neither tokenizer merges across a blank that follows a visible character, so texts are cut
-there, and each different stretch of a task's texts is tokenised and aligned once.
+there, and each different stretch of a task's texts is tokenised and aligned once.  Texts are
+kept as blocks: numbers of stretches, and what is known of each stretch.  Counting and scoring
+read the blocks, so no text is tokenised twice.
 """
 
 from __future__ import annotations
@@ -33,13 +35,16 @@ PAIRS_AT_ONCE = 8_000_000
 """Id pairs whose corpus counts are sent to the tasks at once (16 bytes each)."""
 KNOWN_STRETCHES = 500_000
 NEW_STRETCHES = 50_000
+BLOCK_BYTES = 8 << 20
+"""Text kept in one block; a longer single text is a block of its own."""
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """How byte-level tokenizers split a text before merging."""
 
 _SPACE_AT_END = re.compile(r"[^\S ](?: |\Z)")
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
-_ROWS = "doc_id bigint, text string, n_best bigint, count_sum bigint, " + ", ".join(f"{c} bigint" for c in _SIZES) + ", groups string"
+_ROWS = "doc_id bigint, " + ", ".join(f"{c} bigint" for c in _SIZES) + ", n_best bigint, count_sum bigint, groups string"
+_BLOCKS = "doc_id array<bigint>, counts binary, numbers binary, sizes binary, links binary, groups binary, scores binary"
 
 
 def group_slices(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
@@ -108,8 +113,8 @@ class Alignments(dict):
     one changes the text.  ``links[first[i] : first[i + 1]]`` are its id pairs.
     """
 
-    def __init__(self, tokens: TokenPair, with_groups: bool):
-        self.tokens, self.with_groups = tokens, with_groups
+    def __init__(self, tokens: TokenPair):
+        self.tokens = tokens
         self.forget()
 
     def forget(self) -> None:
@@ -136,14 +141,13 @@ class Alignments(dict):
         lasts = [np.searchsorted(some, ends, "right") for some in (a_ends, b_ends, group_ends, either)]
         sizes = np.stack([np.diff(last, prepend=0) for last in lasts], axis=1)
         sizes[~same] = -1
-        if self.with_groups:
-            a_names, b_names = [*map(str, a.tolist())], [*map(str, b.tolist())]
-            groups = [
-                f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
-                for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
-            ]
-            cuts = lasts[2].tolist()
-            self.groups += [";".join(groups[i:j]) for i, j in zip([0, *cuts], cuts)]
+        a_names, b_names = [*map(str, a.tolist())], [*map(str, b.tolist())]
+        groups = [
+            f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
+            for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
+        ]
+        cuts = lasts[2].tolist()
+        self.groups += [";".join(groups[i:j]) for i, j in zip([0, *cuts], cuts)]
         self.update(zip(new, range(len(self), len(self) + len(new))))
         self.sizes = np.concatenate([self.sizes, sizes])
         self.first = np.append(self.first, len(self.links) + lasts[3])
@@ -173,69 +177,80 @@ def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - counts]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    for batch in batches:
-        texts = texts_of(batch.column("text"))
-        for i, j in slices(texts):
-            yield batch.slice(i, j - i), [t.decode() for t in texts[i:j]]
+def _pack(values: np.ndarray | bytes) -> bytes:
+    data = values if isinstance(values, bytes) else values.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "lz4", asbytes=True)
+
 
+def _unpack(packed: pa.Scalar, dtype: str = "int64") -> np.ndarray:
+    data = packed.as_buffer()
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), "lz4"), dtype)
 
-def _valid(known: Alignments, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Whether both tokenizers keep all bytes of each text."""
-    return _per_text((known.sizes[numbers, 0] < 0).astype(np.int64), counts) == 0
 
+def _blocks(byte_path: str, piece_path: str):
+    """Tokenise and align all texts; those that a tokenizer changes are kept without stretches."""
 
-def _count_pairs(byte_path: str, piece_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Alignments(token_pair(byte_path, piece_path), with_groups=False)
-        seen = np.zeros(0, np.int64)
-
-        def pairs() -> pa.RecordBatch:
-            weights = np.repeat(seen, np.diff(known.first[: len(seen) + 1]))
-            keys, at = np.unique(known.links[: len(weights)], return_inverse=True)
-            n = np.zeros(len(keys), np.int64)
-            np.add.at(n, at, weights)
-            return pa.RecordBatch.from_arrays([pa.array(keys[n > 0]), pa.array(n[n > 0])], names=["pair", "n"])
-
-        for _, texts in _texts(batches):
-            if len(known) > KNOWN_STRETCHES:
-                yield pairs()
-                known.forget()
-                seen = seen[:0]
-            numbers, counts = known.number(texts)
-            numbers = numbers[np.repeat(_valid(known, numbers, counts), counts)]
-            seen = np.pad(seen, (0, len(known) - len(seen))) + np.bincount(numbers, minlength=len(known))
-        yield pairs()
+        known = Alignments(token_pair(byte_path, piece_path))
+        for batch in batches:
+            texts = texts_of(batch.column("text"))
+            for i, j in slices(texts, BLOCK_BYTES):
+                if len(known) > KNOWN_STRETCHES:
+                    known.forget()
+                numbers, counts = known.number([t.decode() for t in texts[i:j]])
+                valid = _per_text((known.sizes[numbers, 0] < 0).astype(np.int64), counts) == 0
+                numbers, counts = numbers[np.repeat(valid, counts)], counts * valid
+                used = np.flatnonzero(np.bincount(numbers, minlength=len(known)))
+                place = np.zeros(len(known), np.int32)
+                place[used] = np.arange(len(used))
+                sizes = known.sizes[used]
+                n_links = sizes[:, 3]
+                links = known.links[np.repeat(known.first[used] - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())]
+                groups = "\n".join(map(known.groups.__getitem__, used.tolist())).encode()
+                packed = [_pack(v) for v in (counts, place[numbers], sizes, links, groups, np.zeros((len(used), 2), np.int64))]
+                ids = pa.array([batch.column("doc_id").slice(i, j - i).to_pylist()], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array([v]) for v in packed)], names=_names(_BLOCKS))
 
     return run
 
 
-def _score(byte_path: str, piece_path: str, pairs, last: bool):
-    """Add the scores of links among ``pairs``; the last call also writes sizes and groups."""
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for numbers, sizes, links in zip(*map(batch.column, ["numbers", "sizes", "links"])):
+            n_links = _unpack(sizes).reshape(-1, 4)[:, 3]
+            times = np.repeat(np.bincount(_unpack(numbers, "int32"), minlength=len(n_links)), n_links)
+            pairs, at = np.unique(_unpack(links), return_inverse=True)
+            n = np.zeros(len(pairs), np.int64)
+            np.add.at(n, at, times)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+
+def _score(pairs, last: bool):
+    """Add the scores of links among ``pairs`` to each stretch; the last call writes a row for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (keys, values) = Alignments(token_pair(byte_path, piece_path), with_groups=last), pairs.value
-        scores = np.zeros((0, 2), np.int64)
-        for batch, texts in _texts(batches):
-            if len(known) > KNOWN_STRETCHES:
-                known.forget()
-                scores = scores[:0]
-            numbers, counts = known.number(texts)
-            links = known.links[known.first[len(scores)] :]
-            at = np.minimum(np.searchsorted(keys, links), max(len(keys) - 1, 0))
-            found = np.where((keys[at] == links)[:, None], values[at], 0) if len(keys) else np.zeros((len(links), 2), np.int64)
-            scores = np.concatenate([scores, _per_text(found, np.diff(known.first[len(scores) :]))])
-            valid = _valid(known, numbers, counts)
-            score = _per_text(scores[numbers], counts) * valid[:, None]
-            columns = [pa.array(batch.column(name).to_numpy() + score[:, k]) for k, name in enumerate(["n_best", "count_sum"])]
-            sizes = _per_text(known.sizes[numbers], counts) * valid[:, None]
-            groups = [None] * len(texts)
-            if last:
-                ends = np.cumsum(counts).tolist()
+        keys, values = pairs.value
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1)
+                column = lambda name: block.column(name)[0]
+                links, sizes = _unpack(column("links")), _unpack(column("sizes")).reshape(-1, 4)
+                at = np.minimum(np.searchsorted(keys, links), max(len(keys) - 1, 0))
+                found = np.where((keys[at] == links)[:, None], values[at], 0) if len(keys) else np.zeros((len(links), 2), np.int64)
+                scores = _unpack(column("scores")).reshape(-1, 2) + _per_text(found, sizes[:, 3])
+                if not last:
+                    yield pa.RecordBatch.from_arrays([*block.columns[:-1], pa.array([_pack(scores)])], names=_names(_BLOCKS))
+                    continue
+                numbers, counts = _unpack(column("numbers"), "int32"), _unpack(column("counts"))
+                totals = _per_text(np.concatenate([sizes, scores], axis=1)[numbers], counts)
+                stretch_groups, ends = _unpack(column("groups"), "uint8").tobytes().decode().split("\n"), np.cumsum(counts).tolist()
                 numbers = numbers.tolist()
-                groups = [";".join(map(known.groups.__getitem__, numbers[i:j])) if ok else "" for i, j, ok in zip([0, *ends], ends, valid.tolist())]
-            text = pa.nulls(len(texts), pa.string()) if last else batch.column("text")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, *columns, *map(pa.array, sizes.T), pa.array(groups, pa.string())], names=[c.split()[0] for c in _ROWS.split(", ")])
+                groups = [";".join(map(stretch_groups.__getitem__, numbers[i:j])) for i, j in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([column("doc_id").values, *map(pa.array, totals.T), pa.array(groups, pa.string())], names=_names(_ROWS))
 
     return run
 
@@ -252,25 +267,25 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, pai
     tokenizer changes, have no tokens: zeros and an empty string.  Repeated rows count each.
 
     Counts of id pairs grow with the two vocabularies, not with the corpus.  They reach the tasks
-    in parts of at most ``pairs_at_once``; each part beyond the first reads the texts once more.
+    in parts of at most ``pairs_at_once``; each part beyond the first reads the blocks once more.
+    The blocks are written to the checkpoint folder.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = rows.select("text").mapInArrow(_count_pairs(byte_tokenizer, piece_tokenizer), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    blocks = rows.mapInArrow(_blocks(byte_tokenizer, piece_tokenizer), _BLOCKS).checkpoint()
+    counts = blocks.select("numbers", "sizes", "links").mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     counts = counts.withColumn("second", second).checkpoint()
     parts = max(1, -(-counts.count() // pairs_at_once))
-    rows = rows.select("*", F.lit(0).cast("bigint").alias("n_best"), F.lit(0).cast("bigint").alias("count_sum"))
     best = counts.groupBy("second").agg(F.max("n").alias("most"))
     counts = counts.join(best, "second").select("pair", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"), F.pmod(F.xxhash64("pair"), F.lit(parts)).alias("part"))
     for part in range(parts):
         table = counts.where(F.col("part") == part).toArrow().sort_by("pair")
         pairs = spark.sparkContext.broadcast((table["pair"].to_numpy(), np.stack([table["best"].to_numpy(), table["n"].to_numpy()], axis=1)))
-        rows = rows.mapInArrow(_score(byte_tokenizer, piece_tokenizer, pairs, part == parts - 1), _ROWS)
         if part < parts - 1:
-            rows = rows.select("doc_id", "text", "n_best", "count_sum").checkpoint()
-    return rows.select("doc_id", *_SIZES, "n_best", "count_sum", "groups")
+            blocks = blocks.mapInArrow(_score(pairs, False), _BLOCKS).checkpoint()
+    return blocks.mapInArrow(_score(pairs, True), _ROWS)
 
 
 def document_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:

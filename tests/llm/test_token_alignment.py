@@ -80,6 +80,20 @@ def test_counts_that_reach_the_tasks_in_parts_give_the_same_scores(make_docs):
     same_as_brute_force(make_docs, TEXTS, pairs_at_once=40)
 
 
+@pytest.mark.parametrize("options", [{}, {"pairs_at_once": 40}])
+def test_every_text_is_read_once(spark, make_docs, options):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = make_docs(TEXTS)
+    assert align_tokens(docs.mapInArrow(counted, docs.schema), *PATHS, **options).count() == len(TEXTS)
+    assert read.value == len(TEXTS)
+
+
 def test_empty_table(make_docs):
     assert align_tokens(make_docs(["x"]).where("false"), *PATHS).count() == 0
 

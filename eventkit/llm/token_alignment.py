@@ -35,7 +35,7 @@ PAIRS_AT_ONCE = 8_000_000
 """Id pairs whose corpus counts are sent to the tasks at once (16 bytes each)."""
 KNOWN_STRETCHES = 500_000
 NEW_STRETCHES = 50_000
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 """Text kept in one block; a longer single text is a block of its own."""
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """How byte-level tokenizers split a text before merging."""
@@ -179,12 +179,12 @@ def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _pack(values: np.ndarray | bytes) -> bytes:
     data = values if isinstance(values, bytes) else values.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "lz4", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpack(packed: pa.Scalar, dtype: str = "int64") -> np.ndarray:
     data = packed.as_buffer()
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), "lz4"), dtype)
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), "zstd"), dtype)
 
 
 def _blocks(byte_path: str, piece_path: str):
@@ -246,11 +246,11 @@ def _score(pairs, last: bool):
                     yield pa.RecordBatch.from_arrays([*block.columns[:-1], pa.array([_pack(scores)])], names=_names(_BLOCKS))
                     continue
                 numbers, counts = _unpack(column("numbers"), "int32"), _unpack(column("counts"))
-                totals = _per_text(np.concatenate([sizes, scores], axis=1)[numbers], counts)
+                totals = [_per_text(of_stretch[numbers], counts) for of_stretch in (*sizes.T, *scores.T)]
                 stretch_groups, ends = _unpack(column("groups"), "uint8").tobytes().decode().split("\n"), np.cumsum(counts).tolist()
                 numbers = numbers.tolist()
                 groups = [";".join(map(stretch_groups.__getitem__, numbers[i:j])) for i, j in zip([0, *ends], ends)]
-                yield pa.RecordBatch.from_arrays([column("doc_id").values, *map(pa.array, totals.T), pa.array(groups, pa.string())], names=_names(_ROWS))
+                yield pa.RecordBatch.from_arrays([column("doc_id").values, *map(pa.array, totals), pa.array(groups, pa.string())], names=_names(_ROWS))
 
     return run
 

@@ -72,13 +72,13 @@ def _run_stateful(spark: SparkSession, source: str, build, name: str, max_files:
     spark.createDataFrame([], ACTION_LOG_SCHEMA).write.parquet(after)
     events = read_stream(spark, source, ACTION_LOG_SCHEMA, max_files).unionByName(read_stream(spark, after, ACTION_LOG_SCHEMA))
     events = events.where(F.col("user_id").isNotNull())
-    run(write_files(build(events), out, checkpoint))
+    run(write_files(build(events), out, checkpoint, max_state_partitions=lateness.STATE_PARTITIONS))
     later = [(F.max(c) + F.expr("INTERVAL 1 DAY")).alias(c) for c in ("action_ts", "arrival_ts")]
     last = spark.read.schema(ACTION_LOG_SCHEMA).parquet(source).agg(*later).where("action_ts IS NOT NULL")
     event = last.select(F.lit(-1).cast("long").alias("event_id"), F.lit(-1).cast("long").alias("user_id"),
                         *[F.lit(None).cast("string").alias(c) for c in ("action", "page", "region")], "action_ts", "arrival_ts")
     event.write.mode("append").parquet(after)
-    run(write_files(build(events), out, checkpoint))
+    run(write_files(build(events), out, checkpoint, max_state_partitions=lateness.STATE_PARTITIONS))
     return spark.read.parquet(out)
 
 

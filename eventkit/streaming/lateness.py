@@ -32,6 +32,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 MS = 1000
 BUCKETS = 256
 """Groups of keys.  A stream must be restarted with the number that its checkpoint was made with."""
+STATE_PARTITIONS = 32
+"""Enough partitions for the groups: each costs as much in a micro-batch as tens of thousands of rows."""
 
 Tables = list[pd.DataFrame]
 

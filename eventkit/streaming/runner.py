@@ -24,11 +24,14 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str,
 
 def write_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None, output_mode: str = "append",
-                fmt: str = "parquet") -> StreamingQuery:
+                fmt: str = "parquet", max_state_partitions: int | None = None) -> StreamingQuery:
     """Start a file sink that consumes what is available and stops.
 
     The file sink commits files only together with the checkpoint, so a
     restart neither loses nor repeats output.
+
+    State is kept in ``spark.sql.shuffle.partitions`` partitions, each of which writes files in every
+    micro-batch, also without rows.  ``max_state_partitions`` bounds them; a checkpoint keeps the number it began with.
     """
     w = (df.writeStream.format(fmt).outputMode(output_mode)
          .option("checkpointLocation", checkpoint).option("path", path)
@@ -37,7 +40,15 @@ def write_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[st
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
-    return w.start()
+    conf, name = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(name)
+    if max_state_partitions is None or int(partitions) <= max_state_partitions:
+        return w.start()
+    conf.set(name, max_state_partitions)
+    try:
+        return w.start()
+    finally:
+        conf.set(name, partitions)
 
 
 def run(query: StreamingQuery) -> None:

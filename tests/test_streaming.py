@@ -4,6 +4,7 @@ event-time operators fire as specified on fixed micro-batches."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 import time
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventkit.functions.registry import register_functions
 from eventkit.plans import streams
+from eventkit.session import checkpoint_root
 from eventkit.sources.tables import read_table
 from eventkit.streaming import lateness
 from eventkit.streaming.runner import read_stream, run, write_files
@@ -142,6 +144,21 @@ def test_redelivered_events_count_once_without_a_state_row_for_each(spark, sessi
     assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) <= lateness.BUCKETS + 1
 
 
+def test_windows_with_lateness_keep_few_state_partitions(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    src = _batches(spark, [[(1, 1)]])
+    known = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/session-early-checkpoint-*"))
+    spark.conf.set(setting, 40)
+    try:
+        assert streams.session_early_firing(spark, src).where("is_final").count() == 1
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    (checkpoint,) = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/session-early-checkpoint-*")) - known
+    assert len(glob.glob(f"{checkpoint}/state/0/[0-9]*")) == lateness.STATE_PARTITIONS
+
+
 def test_sql_functions_by_name(spark):
     names = register_functions(spark, temporary=True)
     assert "status_label" in names
